@@ -10,13 +10,21 @@ reporting period: sources as they stood at the end of 2024-03-15, report time
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.operators import fraud
-from cardsentry.plans.state import (SPAN_END, WarehouseState, one_shot_state)
-from cardsentry.sources import scans
+from cardsentry import schemas
+from cardsentry.operators import activity, checks, fraud, graph, scoring, sketches
+from cardsentry.functions.cleaning import token_date
+from cardsentry.operators import quality
+from cardsentry.plans import dimensions, incremental, loads
+from cardsentry.plans.warehouse import Warehouse
+from cardsentry.plans.state import (SPAN_END, SPAN_START, WarehouseState, deduplicated_transactions,
+                                    latest_terminals, one_shot_state)
+from cardsentry.session import scratch_path
+from cardsentry.sources import landing, scans, snapshots
 from cardsentry.sources.inputs import read_inputs
 
 REPORT_TIME = dt.datetime(2024, 3, 16)
@@ -53,7 +61,7 @@ def load_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored transaction with city, contract end, passport, name and phone."""
-    return _state(spark, folder).enriched(with_listing=False)
+    return _state(spark, folder).enriched().select(*fraud.ENRICHED_COLUMNS)
 
 
 def _rule(spark: SparkSession, folder: str, rule: str) -> DataFrame:
@@ -87,3 +95,540 @@ def fraud_report(spark: SparkSession, folder: str, report_dt: dt.datetime = REPO
     empty = spark.createDataFrame([], "event_dt timestamp_ntz, passport string, "
                                       "event_type string")
     return fraud.append_events(empty, events, report_dt)
+
+
+def fraud_report_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the full state's events to a report built up to 29 February.
+
+    The stored report keeps its rows; only unseen keys are added, at the new time.
+    """
+    raw = read_inputs(spark, folder)
+    cut = dt.date(2024, 2, 29)
+    early = one_shot_state(raw, day=cut, last_token_day=cut)
+    empty = spark.createDataFrame([], "event_dt timestamp_ntz, passport string, "
+                                      "event_type string")
+    stored = fraud.append_events(empty, early.events(), dt.datetime(2024, 3, 1))
+    added = fraud.append_events(stored, one_shot_state(raw).events(), REPORT_TIME)
+    return stored.unionByName(added)
+
+
+def _states_around(spark: SparkSession, folder: str, cut: dt.date = dt.date(2024, 3, 14)):
+    raw = read_inputs(spark, folder)
+    return one_shot_state(raw, day=cut, last_token_day=cut), one_shot_state(raw)
+
+
+def affected_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards whose rule results may change when 15 March arrives, with the reason."""
+    prev, new = _states_around(spark, folder)
+    return incremental.affected_cards(prev, new)
+
+
+def fraud_report_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows added by 15 March, re-judging only the affected cards."""
+    prev, new = _states_around(spark, folder)
+    return incremental.new_report_rows(prev, new, REPORT_TIME)
+
+
+# ---- sources and landing ----------------------------------------------------------
+
+def source_snapshot(spark: SparkSession, folder: str, day: dt.date = SPAN_END) -> DataFrame:
+    """The source client table as it stood at the end of ``day``."""
+    return snapshots.source_snapshot(read_inputs(spark, folder).clients, "clients", day)
+
+
+def source_incremental(spark: SparkSession, folder: str, day: dt.date = dt.date(2024, 2, 29),
+                       mark: dt.datetime = dt.datetime(2024, 2, 20)) -> DataFrame:
+    """Client rows changed after ``mark`` in the snapshot at ``day``, with the next mark."""
+    snap = snapshots.source_snapshot(read_inputs(spark, folder).clients, "clients", day)
+    rows, nxt = snapshots.source_incremental(snap, mark)
+    return rows.withColumn("next_mark", F.lit(nxt).cast("timestamp_ntz"))
+
+
+def complete_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose three files are all in the landing folder, by calendar date."""
+    return landing.complete_batches(read_inputs(spark, folder).landing).drop("ready_at")
+
+
+def pending_batches(spark: SparkSession, folder: str, loaded: list[str] | None = None) -> DataFrame:
+    """Complete days not yet loaded, given the tokens already loaded.
+
+    By default the days from 15 to 29 February count as loaded.
+    """
+    if loaded is None:
+        loaded = [(dt.date(2024, 2, 15) + dt.timedelta(days=i)).strftime("%d%m%Y")
+                  for i in range(15)]
+    ledger = spark.createDataFrame([(t, "SUCCESS") for t in loaded],
+                                   "file_token string, status string")
+    return landing.pending_batches(read_inputs(spark, folder).landing, ledger)
+
+
+# ---- checks -----------------------------------------------------------------------
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids repeated inside one day's file."""
+    return checks.check_unique(scan_transactions(spark, folder), ["file_token", "trans_id"])
+
+
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Child values naming no parent: accounts→clients, cards→accounts, lines→cards/terminals."""
+    raw = read_inputs(spark, folder)
+    clients = snapshots.source_snapshot(raw.clients, "clients", SPAN_END, rename=False)
+    accounts = snapshots.source_snapshot(raw.accounts, "accounts", SPAN_END, rename=False)
+    cards = snapshots.source_snapshot(raw.cards, "cards", SPAN_END, rename=False)
+    lines = scans.scan_transactions(raw.transactions)
+    terms = scans.scan_terminals(raw.terminals)
+    return (checks.check_references(accounts, "client", clients, "client_id", "accounts_client")
+            .unionByName(checks.check_references(cards, "account", accounts, "account",
+                                                 "cards_account"))
+            .unionByName(checks.check_references(lines, "card_num", cards, "card_num",
+                                                 "transactions_card"))
+            .unionByName(checks.check_references(lines, "terminal", terms, "terminal_id",
+                                                 "transactions_terminal")))
+
+
+def check_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of missing required values and over-long texts per input column."""
+    raw = read_inputs(spark, folder)
+    snap = {s: snapshots.source_snapshot(raw.source(s), s, SPAN_END, rename=False)
+            for s in ("clients", "accounts", "cards")}
+    limit = schemas.DEFAULT_TEXT_LIMIT
+    parts = [
+        checks.column_violations(scans.scan_transactions(raw.transactions), "transactions",
+                                 ["trans_id"],
+                                 {c: limit for c in ("trans_id", "card_num", "oper_type",
+                                                     "oper_result", "terminal", "file_token")}),
+        checks.column_violations(scans.scan_terminals(raw.terminals), "terminals",
+                                 ["terminal_id"],
+                                 {"terminal_id": limit, "terminal_type": limit,
+                                  "terminal_city": 64, "terminal_address": 256,
+                                  "file_token": limit}),
+        checks.column_violations(scans.scan_blacklist(raw.blacklist), "blacklist",
+                                 ["passport_num", "entry_dt"],
+                                 {"passport_num": limit, "file_token": limit}),
+        checks.column_violations(snap["clients"], "clients", ["client_id"],
+                                 {"client_id": 16, "last_name": 64, "first_name": 64,
+                                  "patronymic": 64, "passport_num": limit, "phone": limit}),
+        checks.column_violations(snap["accounts"], "accounts", ["account"],
+                                 {"account": limit, "client": 16}),
+        checks.column_violations(snap["cards"], "cards", ["card_num"],
+                                 {"card_num": limit, "account": limit}),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction lines breaking a column rule, with reasons, kept in their own table."""
+    bad = checks.quarantine_reasons(read_inputs(spark, folder).transactions)
+    path = scratch_path(spark, "quarantine")
+    bad.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---- activity over the deduplicated transactions ------------------------------------
+
+def _dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return deduplicated_transactions(read_inputs(spark, folder))
+
+
+def card_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card and day: transactions, successes, rejects and successful amount."""
+    return activity.card_daily_activity(_dedup(spark, folder))
+
+
+def terminal_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per terminal and day: transactions, distinct cards, rejects, successful amount."""
+    return activity.terminal_daily_volume(_dedup(spark, folder))
+
+
+def city_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and day through the terminals' current city."""
+    raw = read_inputs(spark, folder)
+    terms = latest_terminals(scans.scan_terminals(raw.terminals))
+    return activity.city_daily_volume(deduplicated_transactions(raw), terms)
+
+
+def reject_rate_by_terminal(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals with at least 20 transactions, by share of declines."""
+    return activity.reject_rate_by_terminal(_dedup(spark, folder))
+
+
+def top_terminals_by_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the ten terminals with the largest successful amount."""
+    return activity.top_terminals_by_amount(_dedup(spark, folder))
+
+
+def late_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and lateness: lines dated days before the file's own day."""
+    return activity.late_transactions(scan_transactions(spark, folder))
+
+
+def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Identical transaction lines delivered more than once."""
+    return activity.repeated_deliveries(scan_transactions(spark, folder))
+
+
+def trans_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids delivered with different contents and the amount a first-wins load keeps."""
+    return activity.trans_id_conflicts(scan_transactions(spark, folder))
+
+
+def terminal_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals whose city changed between consecutive workbooks."""
+    return activity.terminal_moves(scan_terminals(spark, folder))
+
+
+def card_last_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source card: transactions and last successful use."""
+    raw = read_inputs(spark, folder)
+    cards = snapshots.source_snapshot(raw.cards, "cards", SPAN_END)
+    return activity.card_last_activity(cards, deduplicated_transactions(raw))
+
+
+def client_card_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client: accounts, open contracts and cards at the end of the span."""
+    raw = read_inputs(spark, folder)
+    return activity.client_card_portfolio(
+        snapshots.source_snapshot(raw.clients, "clients", SPAN_END),
+        snapshots.source_snapshot(raw.accounts, "accounts", SPAN_END),
+        snapshots.source_snapshot(raw.cards, "cards", SPAN_END), SPAN_END)
+
+
+# ---- reports over the one-shot state ------------------------------------------------
+
+def client_fraud_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per passport: events by type, first and last event time."""
+    return activity.client_fraud_summary(fraud_report(spark, folder))
+
+
+def fraud_events_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and distinct passports per day and event type."""
+    return activity.fraud_events_by_day(fraud_report(spark, folder))
+
+
+def blacklist_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per blacklisted passport: its client and transactions on or after listing."""
+    st = _state(spark, folder)
+    return activity.blacklist_hits(st.blacklist, st.clients, st.enriched())
+
+
+def expired_passport_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients who kept transacting after their passport expired."""
+    return activity.expired_passport_activity(_state(spark, folder).enriched())
+
+
+def expired_contract_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose cards were used after the contract ended."""
+    st = _state(spark, folder)
+    with_client = st.enriched().join(
+        st.accounts.select("account_num", "client"), "account_num")
+    return activity.expired_contract_activity(with_client)
+
+
+def near_miss_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount-guessing chains that took between 20 and 30 minutes."""
+    return activity.near_miss_chains(_state(spark, folder).judged())
+
+
+def retro_blacklist_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Passport events raised only by back-dated blacklist entries."""
+    raw = read_inputs(spark, folder)
+    return activity.retro_blacklist_events(one_shot_state(raw).judged(),
+                                           scans.scan_blacklist(raw.blacklist))
+
+
+# ---- sketches and scores ------------------------------------------------------------
+
+def approx_cards_per_terminal(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct cards per terminal."""
+    return sketches.approx_cards_per_terminal(_dedup(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of successful amounts per type."""
+    return sketches.approx_amount_quantiles(_dedup(spark, folder))
+
+
+def approx_heavy_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards holding at least one percent of all transactions."""
+    return sketches.heavy_cards(_dedup(spark, folder))
+
+
+def sample_for_review(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    """A reproducible sample: 1% of successes, 10% of the rest."""
+    return sketches.sample_for_review(_dedup(spark, folder), seed)
+
+
+def amount_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Robust z-score of every amount against its card's successful amounts."""
+    return scoring.amount_anomaly_scores(_dedup(spark, folder))
+
+
+def rule_precision_from_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rule's precision against investigated case outcomes."""
+    raw = read_inputs(spark, folder)
+    return scoring.rule_precision(spark, raw.cases, one_shot_state(raw).judged())
+
+
+def shared_identity_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients linked through shared phones or passports in any row version."""
+    return graph.shared_identity_rings(read_inputs(spark, folder).clients)
+
+
+def card_terminal_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Densely connected groups of cards and terminals."""
+    return graph.card_terminal_communities(_dedup(spark, folder))
+
+
+# ---- the day-by-day warehouse ----------------------------------------------------------
+# Runs are idempotent: a second catch-up over the same warehouse finds every token in
+# the ledger and loads nothing. Within one process each input folder therefore keeps
+# one warehouse per kind of run, and later jobs read it instead of loading again.
+_RUNS: dict[tuple[str, str], tuple[str, loads.RunResult | None]] = {}
+
+
+def _warehouse_root(spark: SparkSession, folder: str, kind: str) -> tuple[str, bool]:
+    key = (os.path.abspath(folder), kind)
+    if key in _RUNS:
+        return _RUNS[key][0], True
+    return scratch_path(spark, f"warehouse-{kind}"), False
+
+
+def caught_up(spark: SparkSession, folder: str) -> tuple[Warehouse, loads.RunResult]:
+    """The warehouse after loading every complete day, oldest first, from empty.
+
+    The catch-up runs once after the span, so every load reads the sources as they
+    stood at the end of 15 March.
+    """
+    root, _ = _warehouse_root(spark, folder, "catch_up")
+    raw = read_inputs(spark, folder)
+    wh = Warehouse(spark, root)
+    run = loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=SPAN_END)
+    _RUNS[(os.path.abspath(folder), "catch_up")] = (root, run)
+    return wh, run
+
+
+def catch_up_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraud report after loading every complete pending day from the landing folder."""
+    wh, _ = caught_up(spark, folder)
+    return wh.read("rep_fraud")
+
+
+def batch_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The processed-batch ledger after the catch-up."""
+    wh, _ = caught_up(spark, folder)
+    return wh.ledger()
+
+
+def batch_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger ordered by token text, as the quality run lists it."""
+    return batch_ledger(spark, folder).orderBy("file_token")
+
+
+def source_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-source high-water marks after the catch-up."""
+    wh, _ = caught_up(spark, folder)
+    return wh.read("meta_source_load").orderBy("source_table")
+
+
+def _tables(wh: Warehouse) -> dict[str, DataFrame]:
+    return {t: wh.read(t) for t in quality.COUNTED_TABLES}
+
+
+def qa_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the dimensions, facts and report after the catch-up."""
+    wh, _ = caught_up(spark, folder)
+    return quality.row_counts(_tables(wh))
+
+
+def qa_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Duplicated keys in both facts and the report after the catch-up."""
+    wh, _ = caught_up(spark, folder)
+    return quality.duplicate_keys(_tables(wh))
+
+
+def qa_fraud_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Report events per event type after the catch-up, largest first."""
+    wh, _ = caught_up(spark, folder)
+    return quality.fraud_breakdown(wh.read("rep_fraud"))
+
+
+def qa_latest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Time of the latest report batch after the catch-up."""
+    wh, _ = caught_up(spark, folder)
+    return quality.latest_report(wh.read("rep_fraud"))
+
+
+def quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    """All six post-load quality queries as one table."""
+    wh, _ = caught_up(spark, folder)
+    return quality.quality_run(_tables(wh), wh.read("meta_source_load"), wh.ledger())
+
+
+def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction fact after the catch-up."""
+    wh, _ = caught_up(spark, folder)
+    return wh.read("dwh_fact_transactions")
+
+
+def dropped_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lines of loaded days that the fact load dropped, and why.
+
+    Dimensions never lose keys and keep each key's first load time, so a card or
+    terminal was known to a day's load exactly when its ``create_dt`` is not after
+    that load's time. One join per dimension replaces a loop over days.
+    """
+    wh, _ = caught_up(spark, folder)
+    ledger = wh.ledger().select("file_token", F.col("processed_dt").alias("_load_ts"))
+    staged = scans.scan_transactions(read_inputs(spark, folder).transactions).join(
+        ledger, "file_token")
+    cards = wh.read("dwh_dim_cards").select("card_num", F.col("create_dt").alias("_card_since"))
+    terms = wh.read("dwh_dim_terminals").select(F.col("terminal_id").alias("terminal"),
+                                                F.col("create_dt").alias("_term_since"))
+    rows = staged.join(cards, "card_num", "left").join(terms, "terminal", "left")
+    card_ok = F.coalesce(F.col("_card_since") <= F.col("_load_ts"), F.lit(False))
+    term_ok = F.coalesce(F.col("_term_since") <= F.col("_load_ts"), F.lit(False))
+    reason = (F.when(~card_ok & ~term_ok, F.lit("unknown_card_and_terminal"))
+              .when(~card_ok, F.lit("unknown_card")).when(~term_ok, F.lit("unknown_terminal")))
+    return (rows.select("trans_id", "file_token", "card_num", "terminal", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def replay_vs_oneshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Report keys found only day by day, or only in a one-shot run over the final state."""
+    keys = ["event_dt", "passport", "event_type"]
+    daily = catch_up_load(spark, folder).select(*keys).withColumn("_a", F.lit(True))
+    once = fraud_report(spark, folder).select(*keys).withColumn("_b", F.lit(True))
+    both = daily.join(once, keys, "full")
+    side = (F.when(F.col("_b").isNull(), F.lit("catch_up_only"))
+            .when(F.col("_a").isNull(), F.lit("one_shot_only")))
+    return both.select(*keys, side.alias("side")).where(F.col("side").isNotNull())
+
+
+def reset_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch up, reset the file-fed tables, and load every retained day again.
+
+    The replay runs on a branch of the caught-up warehouse, which shares its
+    immutable folders and leaves it as it was.
+    """
+    root, done = _warehouse_root(spark, folder, "reset_replay")
+    wh = Warehouse(spark, root)
+    if not done:
+        base, _ = caught_up(spark, folder)
+        wh = base.branch(root)
+        wh.reset()
+        raw = read_inputs(spark, folder)
+        run = loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=SPAN_END)
+        _RUNS[(os.path.abspath(folder), "reset_replay")] = (root, run)
+    return wh.read("rep_fraud")
+
+
+def resume_after_failure(spark: SparkSession, folder: str,
+                         stop_at: tuple[str, str] = ("01032024", "facts")) -> DataFrame:
+    """Stop a catch-up part-way through a day, restart it, and return the report.
+
+    The run up to the interrupted day is the caught-up warehouse's own history (a
+    branch taken just before that day); the day is then stopped after the given
+    step, and a second catch-up finishes the work.
+    """
+    root, done = _warehouse_root(spark, folder, "resume")
+    wh = Warehouse(spark, root)
+    if not done:
+        base, _ = caught_up(spark, folder)
+        raw = read_inputs(spark, folder)
+        wh = base.branch(root, before_token=stop_at[0])
+        loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=SPAN_END,
+                       stop_at=stop_at)
+        wh = Warehouse(spark, root)
+        run = loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=SPAN_END)
+        _RUNS[(os.path.abspath(folder), "resume")] = (root, run)
+        wh = Warehouse(spark, root)
+    return wh.read("rep_fraud")
+
+
+def daily_load(spark: SparkSession, folder: str, token: str = "15022024") -> DataFrame:
+    """Load one day into an empty warehouse; the report afterwards."""
+    root, _ = _warehouse_root(spark, folder, f"daily_{token}")
+    raw = read_inputs(spark, folder)
+    wh = Warehouse(spark, root)
+    loads.DailyLoader(wh, raw).load_day(token)
+    _RUNS[(os.path.abspath(folder), f"daily_{token}")] = (root, None)
+    return wh.read("rep_fraud")
+
+
+def staging_replace(spark: SparkSession, folder: str, token: str = "01032024") -> DataFrame:
+    """Staging after replacing it with one day's batch (a previous day staged first)."""
+    raw = read_inputs(spark, folder)
+    wh = Warehouse(spark, scratch_path(spark, "staging"))
+    loader = loads.DailyLoader(wh, raw)
+    previous = (loads.token_day(token) - dt.timedelta(days=1)).strftime("%d%m%Y")
+    for t in (previous, token):
+        loader.replace_staging(t)
+    return wh.read("stg_transactions")
+
+
+def fact_blacklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct blacklist pair over all workbooks, applied in calendar order."""
+    raw = read_inputs(spark, folder)
+    wh = Warehouse(spark, scratch_path(spark, "blacklist"))
+    loader = loads.DailyLoader(wh, raw)
+    tokens = [r.file_token for r in scans.scan_blacklist(raw.blacklist).select("file_token")
+              .distinct().orderBy(token_date("file_token")).collect()]
+    for t in tokens:
+        loader.append_blacklist(t)
+    return wh.read("dwh_fact_passport_blacklist")
+
+
+def _source_history(spark: SparkSession, folder: str, incremental_batches: bool):
+    kind = "scd1_extract" if incremental_batches else "scd1_snapshot"
+    root, done = _warehouse_root(spark, folder, kind)
+    key = (os.path.abspath(folder), kind)
+    if done:
+        return _RUNS[key][1]
+    history = dimensions.source_history(
+        read_inputs(spark, folder), Warehouse(spark, root),
+        dimensions.days_between(SPAN_START, SPAN_END), incremental=incremental_batches,
+        count=incremental_batches)
+    _RUNS[key] = (root, history)
+    return history
+
+
+def scd1_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """The client dimension after merging each day's source snapshot over the span."""
+    return _source_history(spark, folder, False).final("clients")
+
+
+def scd1_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The account dimension after merging each day's source snapshot over the span."""
+    return _source_history(spark, folder, False).final("accounts")
+
+
+def scd1_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """The card dimension after merging each day's source snapshot over the span."""
+    return _source_history(spark, folder, False).final("cards")
+
+
+def scd1_change_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and day: rows extracted, inserted, updated and left untouched."""
+    return dimensions.change_summary(_source_history(spark, folder, True))
+
+
+def scd1_terminals(spark: SparkSession, folder: str) -> DataFrame:
+    """The terminal dimension after merging every daily workbook in order."""
+    raw = read_inputs(spark, folder)
+    wh = Warehouse(spark, scratch_path(spark, "terminals"))
+    return dimensions.terminal_history(raw, wh).final("terminals")
+
+
+def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
+    """Create an empty warehouse and list its tables with their row counts and columns.
+
+    Running it twice over the same root adds nothing; the three source marks start
+    at 1900-01-01.
+    """
+    wh = Warehouse(spark, scratch_path(spark, "setup"))
+    loads.setup(wh)
+    loads.setup(wh)
+    return quality.table_listing(wh)

@@ -144,3 +144,346 @@ FRAUD_CONTRACT_SQL = ONE_SHOT + "SELECT event_dt, passport, fio, phone, event_ty
 FRAUD_CITY_HOP_SQL = ONE_SHOT + "SELECT event_dt, passport, fio, phone, event_type FROM ev_city"
 FRAUD_AMOUNT_GUESSING_SQL = ONE_SHOT + "SELECT event_dt, passport, fio, phone, event_type FROM ev_amount"
 FRAUD_REPORT_SQL = ONE_SHOT + "SELECT * FROM report"
+
+
+# ---- scans, sources, landing -------------------------------------------------------
+
+LOAD_SUMMARY_SQL = """
+WITH t AS (SELECT file_token, count(*) AS n FROM card_transactions GROUP BY 1),
+     m AS (SELECT file_token, count(*) AS n FROM terminal_snapshots GROUP BY 1),
+     b AS (SELECT file_token, count(*) AS n FROM blacklist_entries GROUP BY 1),
+     k AS (SELECT file_token FROM t UNION SELECT file_token FROM m UNION SELECT file_token FROM b)
+SELECT k.file_token, coalesce(t.n, 0) AS tx, coalesce(m.n, 0) AS terminals,
+       coalesce(b.n, 0) AS passport_blacklist
+FROM k LEFT JOIN t USING (file_token) LEFT JOIN m USING (file_token) LEFT JOIN b USING (file_token)
+"""
+
+SOURCE_SNAPSHOT_SQL = _snapshot("src_clients", "client_id", "2024-03-15")
+
+SOURCE_INCREMENTAL_SQL = f"""
+WITH s AS ({_snapshot('src_clients', 'client_id', '2024-02-29')}),
+m AS (SELECT max(coalesce(update_dt, create_dt))::TIMESTAMP AS latest FROM s)
+SELECT s.*, coalesce(m.latest, TIMESTAMP '2024-02-20 00:00:00') AS next_mark
+FROM s, m
+WHERE m.latest IS NULL OR coalesce(s.update_dt, s.create_dt)::TIMESTAMP > TIMESTAMP '2024-02-20 00:00:00'
+"""
+
+_LANDING_FILES = """
+SELECT file_name, modified_at,
+       CASE WHEN regexp_full_match(file_name, 'transactions_[0-9]{8}\\.txt') THEN 'transactions'
+            WHEN regexp_full_match(file_name, 'terminals_[0-9]{8}\\.xlsx') THEN 'terminals'
+            WHEN regexp_full_match(file_name, 'passport_blacklist_[0-9]{8}\\.xlsx') THEN 'blacklist'
+       END AS kind,
+       regexp_extract(file_name, '_([0-9]{8})\\.[a-z]+$', 1) AS file_token
+FROM landing_files WHERE size_bytes > 0
+"""
+
+COMPLETE_BATCHES_SQL = f"""
+WITH f AS (SELECT * FROM ({_LANDING_FILES}) WHERE kind IS NOT NULL)
+SELECT file_token, strptime(file_token, '%d%m%Y')::DATE AS batch_date,
+       max(file_name) FILTER (WHERE kind = 'transactions') AS transactions_file,
+       max(file_name) FILTER (WHERE kind = 'terminals') AS terminals_file,
+       max(file_name) FILTER (WHERE kind = 'blacklist') AS blacklist_file
+FROM f GROUP BY file_token HAVING count(DISTINCT kind) = 3
+ORDER BY batch_date
+"""
+
+PENDING_BATCHES_SQL = f"""
+WITH f AS (SELECT * FROM ({_LANDING_FILES}) WHERE kind IS NOT NULL),
+c AS (SELECT file_token, max(modified_at) AS ready_at FROM f GROUP BY file_token
+      HAVING count(DISTINCT kind) = 3)
+SELECT file_token, strptime(file_token, '%d%m%Y')::DATE AS batch_date, ready_at
+FROM c WHERE strptime(file_token, '%d%m%Y')::DATE NOT BETWEEN DATE '2024-02-15' AND DATE '2024-02-29'
+ORDER BY batch_date
+"""
+
+# ---- checks -------------------------------------------------------------------------
+
+CHECK_UNIQUE_SQL = f"""
+SELECT file_token, trans_id, count(*) AS rows FROM ({SCAN_TRANSACTIONS_SQL})
+WHERE file_token IS NOT NULL AND trans_id IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+CHECK_REFERENCES_SQL = f"""
+WITH cl AS ({_snapshot('src_clients', 'client_id', '2024-03-15')}),
+ac AS ({_snapshot('src_accounts', 'account', '2024-03-15')}),
+ca AS ({_snapshot('src_cards', 'card_num', '2024-03-15')}),
+tx AS ({SCAN_TRANSACTIONS_SQL}),
+te AS ({SCAN_TERMINALS_SQL})
+SELECT 'accounts_client' AS check_name, client AS value, count(*) AS rows FROM ac
+  WHERE client IS NOT NULL AND client NOT IN (SELECT client_id FROM cl WHERE client_id IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'cards_account', account, count(*) FROM ca
+  WHERE account IS NOT NULL AND account NOT IN (SELECT account FROM ac WHERE account IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'transactions_card', card_num, count(*) FROM tx
+  WHERE card_num IS NOT NULL AND card_num NOT IN (SELECT card_num FROM ca WHERE card_num IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'transactions_terminal', terminal, count(*) FROM tx
+  WHERE terminal IS NOT NULL AND terminal NOT IN (SELECT terminal_id FROM te WHERE terminal_id IS NOT NULL) GROUP BY 2
+"""
+
+
+def _violations(table: str, source: str, required: list[str], limits: dict[str, int]) -> str:
+    parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'required' AS rule, "
+             f"count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {source}" for c in required]
+    parts += [f"SELECT '{table}', '{c}', 'max_length', count(*) FILTER (WHERE length({c}) > {n}) "
+              f"FROM {source}" for c, n in limits.items()]
+    return " UNION ALL ".join(parts)
+
+
+CHECK_COLUMNS_SQL = f"""
+WITH tx AS ({SCAN_TRANSACTIONS_SQL}), te AS ({SCAN_TERMINALS_SQL}), bl AS ({SCAN_BLACKLIST_SQL}),
+cl AS ({_snapshot('src_clients', 'client_id', '2024-03-15')}),
+ac AS ({_snapshot('src_accounts', 'account', '2024-03-15')}),
+ca AS ({_snapshot('src_cards', 'card_num', '2024-03-15')}),
+v AS (
+{_violations('transactions', 'tx', ['trans_id'], {c: 32 for c in ['trans_id', 'card_num', 'oper_type', 'oper_result', 'terminal', 'file_token']})}
+UNION ALL {_violations('terminals', 'te', ['terminal_id'], {'terminal_id': 32, 'terminal_type': 32, 'terminal_city': 64, 'terminal_address': 256, 'file_token': 32})}
+UNION ALL {_violations('blacklist', 'bl', ['passport_num', 'entry_dt'], {'passport_num': 32, 'file_token': 32})}
+UNION ALL {_violations('clients', 'cl', ['client_id'], {'client_id': 16, 'last_name': 64, 'first_name': 64, 'patronymic': 64, 'passport_num': 32, 'phone': 32})}
+UNION ALL {_violations('accounts', 'ac', ['account'], {'account': 32, 'client': 16})}
+UNION ALL {_violations('cards', 'ca', ['card_num'], {'card_num': 32, 'account': 32})})
+SELECT * FROM v WHERE violations > 0
+"""
+
+# ---- deduplicated transactions ---------------------------------------------------------
+
+DEDUP_CTE = f"""
+WITH stx AS (SELECT *, strptime(file_token, '%d%m%Y')::DATE AS token_dt FROM ({SCAN_TRANSACTIONS_SQL})),
+dx AS (
+  SELECT * EXCLUDE (rn, token_dt) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY trans_id
+      ORDER BY token_dt, trans_date NULLS LAST, card_num NULLS LAST, oper_type NULLS LAST,
+               amt NULLS LAST, oper_result NULLS LAST, terminal NULLS LAST) AS rn
+    FROM stx WHERE trans_id IS NOT NULL) WHERE rn = 1)
+"""
+
+CARD_DAILY_ACTIVITY_SQL = DEDUP_CTE + """
+SELECT card_num, trans_date::DATE AS day, count(*) AS tx_count,
+       count(*) FILTER (WHERE oper_result = 'SUCCESS') AS success_count,
+       count(*) FILTER (WHERE oper_result = 'REJECT') AS reject_count,
+       coalesce(sum(amt) FILTER (WHERE oper_result = 'SUCCESS'), 0)::DECIMAL(28,2) AS success_amount
+FROM dx WHERE card_num IS NOT NULL AND trans_date IS NOT NULL GROUP BY 1, 2
+"""
+
+TERMINAL_DAILY_VOLUME_SQL = DEDUP_CTE + """
+SELECT terminal, trans_date::DATE AS day, count(*) AS tx_count, count(DISTINCT card_num) AS cards,
+       count(*) FILTER (WHERE oper_result = 'REJECT') AS reject_count,
+       coalesce(sum(amt) FILTER (WHERE oper_result = 'SUCCESS'), 0)::DECIMAL(28,2) AS success_amount
+FROM dx WHERE terminal IS NOT NULL AND trans_date IS NOT NULL GROUP BY 1, 2
+"""
+
+CITY_DAILY_VOLUME_SQL = DEDUP_CTE.replace("WITH ", f"""WITH
+sterm AS (SELECT *, strptime(file_token, '%d%m%Y')::DATE AS token_dt FROM ({SCAN_TERMINALS_SQL})),
+terms AS (SELECT terminal_id, terminal_city FROM (
+    SELECT *, row_number() OVER (PARTITION BY terminal_id ORDER BY token_dt DESC) AS rn
+    FROM sterm WHERE terminal_id IS NOT NULL) WHERE rn = 1),
+""", 1) + """
+SELECT t.terminal_city, dx.trans_date::DATE AS day, count(*) AS tx_count,
+       count(DISTINCT dx.card_num) AS cards,
+       coalesce(sum(dx.amt) FILTER (WHERE dx.oper_result = 'SUCCESS'), 0)::DECIMAL(28,2) AS success_amount
+FROM dx JOIN terms t ON t.terminal_id = dx.terminal
+WHERE dx.trans_date IS NOT NULL AND t.terminal_city IS NOT NULL GROUP BY 1, 2
+"""
+
+REJECT_RATE_BY_TERMINAL_SQL = DEDUP_CTE + """
+SELECT terminal, count(*) AS tx_count, count(*) FILTER (WHERE oper_result = 'REJECT') AS reject_count,
+       (count(*) FILTER (WHERE oper_result = 'REJECT'))::DOUBLE / count(*) AS reject_rate
+FROM dx WHERE terminal IS NOT NULL GROUP BY 1 HAVING count(*) >= 20
+"""
+
+TOP_TERMINALS_BY_AMOUNT_SQL = DEDUP_CTE + """
+, per AS (SELECT trans_date::DATE AS day, terminal,
+                 sum(amt) FILTER (WHERE oper_result = 'SUCCESS')::DECIMAL(28,2) AS success_amount
+          FROM dx WHERE terminal IS NOT NULL AND trans_date IS NOT NULL GROUP BY 1, 2)
+SELECT day, rank, terminal, success_amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY success_amount DESC, terminal) AS rank
+  FROM per WHERE success_amount IS NOT NULL) WHERE rank <= 10
+"""
+
+CARD_LAST_ACTIVITY_SQL = DEDUP_CTE + f"""
+, ca AS ({_snapshot('src_cards', 'card_num', '2024-03-15')})
+SELECT ca.card_num, count(dx.trans_id) AS tx_count,
+       max(dx.trans_date) FILTER (WHERE dx.oper_result = 'SUCCESS') AS last_success_dt
+FROM ca LEFT JOIN dx ON dx.card_num = ca.card_num GROUP BY 1
+"""
+
+AMOUNT_ANOMALY_SCORES_SQL = DEDUP_CTE + """
+, s AS (SELECT card_num, count(*) AS n, median(amt::DOUBLE) AS med FROM dx
+        WHERE oper_result = 'SUCCESS' AND amt IS NOT NULL AND card_num IS NOT NULL GROUP BY 1),
+m AS (SELECT dx.card_num, median(abs(dx.amt::DOUBLE - s.med)) AS mad FROM dx JOIN s USING (card_num)
+      WHERE dx.oper_result = 'SUCCESS' AND dx.amt IS NOT NULL GROUP BY 1)
+SELECT dx.trans_id, dx.card_num,
+       CASE WHEN s.n >= 5 AND m.mad <> 0 THEN (dx.amt::DOUBLE - s.med) / (1.4826 * m.mad) END AS robust_z
+FROM dx LEFT JOIN s USING (card_num) LEFT JOIN m USING (card_num)
+WHERE dx.card_num IS NOT NULL AND dx.amt IS NOT NULL
+"""
+
+# ---- lines as delivered ------------------------------------------------------------------
+
+LATE_TRANSACTIONS_SQL = f"""
+SELECT file_token, (strptime(file_token, '%d%m%Y')::DATE - trans_date::DATE)::INTEGER AS days_late,
+       count(*) AS rows
+FROM ({SCAN_TRANSACTIONS_SQL})
+WHERE trans_date IS NOT NULL AND strptime(file_token, '%d%m%Y')::DATE - trans_date::DATE >= 1
+GROUP BY 1, 2
+"""
+
+REPEATED_DELIVERIES_SQL = f"""
+SELECT trans_id, trans_date, amt, card_num, oper_type, oper_result, terminal,
+       count(*) AS deliveries, count(DISTINCT file_token) AS tokens
+FROM ({SCAN_TRANSACTIONS_SQL})
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
+TRANS_ID_CONFLICTS_SQL = f"""
+WITH s AS (SELECT *, strptime(file_token, '%d%m%Y')::DATE AS token_dt FROM ({SCAN_TRANSACTIONS_SQL})
+           WHERE trans_id IS NOT NULL),
+v AS (SELECT trans_id, count(*) AS versions FROM (
+        SELECT DISTINCT trans_id, trans_date, amt, card_num, oper_type, oper_result, terminal FROM s)
+      GROUP BY 1),
+k AS (SELECT trans_id, amt AS kept_amt FROM (
+        SELECT *, row_number() OVER (PARTITION BY trans_id ORDER BY token_dt, trans_date NULLS LAST,
+               card_num NULLS LAST, oper_type NULLS LAST, amt NULLS LAST, oper_result NULLS LAST,
+               terminal NULLS LAST) AS rn FROM s) WHERE rn = 1)
+SELECT s.trans_id, v.versions, count(*) AS deliveries,
+       arg_min(s.file_token, s.token_dt) AS first_token, arg_max(s.file_token, s.token_dt) AS last_token,
+       any_value(k.kept_amt) AS kept_amt
+FROM s JOIN v USING (trans_id) JOIN k USING (trans_id)
+WHERE v.versions >= 2 GROUP BY s.trans_id, v.versions
+"""
+
+TERMINAL_MOVES_SQL = f"""
+WITH s AS (SELECT *, strptime(file_token, '%d%m%Y')::DATE AS d FROM ({SCAN_TERMINALS_SQL})
+           WHERE terminal_id IS NOT NULL),
+p AS (SELECT terminal_id, file_token, terminal_city,
+             lag(file_token) OVER w AS from_token, lag(terminal_city) OVER w AS old_city,
+             row_number() OVER w AS rn
+      FROM s WINDOW w AS (PARTITION BY terminal_id ORDER BY d))
+SELECT terminal_id, from_token, file_token AS to_token, old_city, terminal_city AS new_city
+FROM p WHERE rn > 1 AND old_city IS DISTINCT FROM terminal_city
+"""
+
+CLIENT_CARD_PORTFOLIO_SQL = f"""
+WITH cl AS ({_snapshot('src_clients', 'client_id', '2024-03-15')}),
+ac AS ({_snapshot('src_accounts', 'account', '2024-03-15')}),
+ca AS ({_snapshot('src_cards', 'card_num', '2024-03-15')}),
+a AS (SELECT client, count(*) AS accounts,
+             count(*) FILTER (WHERE valid_to IS NULL OR valid_to >= DATE '2024-03-15') AS open_accounts
+      FROM ac GROUP BY 1),
+c AS (SELECT ac.client, count(*) AS cards FROM ca JOIN ac ON ac.account = ca.account GROUP BY 1)
+SELECT cl.client_id, coalesce(a.accounts, 0) AS accounts, coalesce(a.open_accounts, 0) AS open_accounts,
+       coalesce(c.cards, 0) AS cards
+FROM cl LEFT JOIN a ON a.client = cl.client_id LEFT JOIN c ON c.client = cl.client_id
+"""
+
+FACT_BLACKLIST_SQL = f"SELECT DISTINCT passport_num, entry_dt FROM ({SCAN_BLACKLIST_SQL})"
+
+# ---- reports over the one-shot state -------------------------------------------------------
+
+CLIENT_FRAUD_SUMMARY_SQL = ONE_SHOT + """
+SELECT passport, min(fio) AS fio, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'Операция по просроченному или заблокированному паспорту') AS passport_events,
+       count(*) FILTER (WHERE event_type = 'Операция при недействующем договоре') AS contract_events,
+       count(*) FILTER (WHERE event_type = 'Операции в разных городах в течение 1 часа') AS city_events,
+       count(*) FILTER (WHERE event_type = 'Попытка подбора суммы (цепочка за 20 минут)') AS amount_events,
+       min(event_dt) AS first_event_dt, max(event_dt) AS last_event_dt
+FROM report GROUP BY passport
+"""
+
+FRAUD_EVENTS_BY_DAY_SQL = ONE_SHOT + """
+SELECT event_dt::DATE AS day, event_type, count(*) AS events, count(DISTINCT passport) AS passports
+FROM report GROUP BY 1, 2
+"""
+
+BLACKLIST_HITS_SQL = ONE_SHOT + """
+, f AS (SELECT passport_num, min(entry_dt) AS first_entry_dt FROM blacklist GROUP BY 1)
+SELECT f.passport_num, f.first_entry_dt,
+       (SELECT min(client_id) FROM clients c WHERE c.passport_num = f.passport_num) AS client_id,
+       (SELECT count(*) FROM tx WHERE tx.passport_num = f.passport_num
+          AND tx.trans_date::DATE >= f.first_entry_dt) AS transactions
+FROM f
+"""
+
+EXPIRED_PASSPORT_ACTIVITY_SQL = ONE_SHOT + """
+SELECT a.client AS client_id, tx.passport_num, tx.passport_valid_to, count(*) AS transactions,
+       min(tx.trans_date) AS first_after
+FROM tx JOIN cards c ON c.card_num = tx.card_num JOIN accounts a ON a.account_num = c.account_num
+WHERE tx.passport_valid_to IS NOT NULL AND tx.trans_date::DATE > tx.passport_valid_to
+GROUP BY 1, 2, 3
+"""
+
+EXPIRED_CONTRACT_ACTIVITY_SQL = ONE_SHOT + """
+SELECT c.account_num, a.client, tx.valid_to, count(*) AS transactions,
+       coalesce(sum(tx.amt) FILTER (WHERE tx.oper_result = 'SUCCESS'), 0)::DECIMAL(28,2) AS success_amount
+FROM tx JOIN cards c ON c.card_num = tx.card_num JOIN accounts a ON a.account_num = c.account_num
+WHERE tx.valid_to IS NOT NULL AND tx.trans_date::DATE > tx.valid_to
+GROUP BY 1, 2, 3
+"""
+
+NEAR_MISS_CHAINS_SQL = ONE_SHOT + """
+SELECT card_num, trans_id, trans_date AS event_dt,
+       floor(epoch(trans_date) - epoch(t3))::BIGINT AS span_seconds
+FROM chain_hits
+WHERE trans_date - t3 > INTERVAL 20 MINUTE AND trans_date - t3 <= INTERVAL 30 MINUTE
+"""
+
+RETRO_BLACKLIST_EVENTS_SQL = ONE_SHOT + """
+, pub AS (SELECT passport_num, entry_dt, min(strptime(file_token, '%d%m%Y')::DATE) AS published
+          FROM sblack WHERE passport_num IS NOT NULL GROUP BY 1, 2),
+flagged AS (SELECT * FROM tx WHERE trans_date IS NOT NULL
+              AND (passport_valid_to IS NULL OR trans_date::DATE <= passport_valid_to)
+              AND EXISTS (SELECT 1 FROM blacklist b WHERE b.passport_num = tx.passport_num
+                          AND b.entry_dt <= tx.trans_date::DATE))
+SELECT f.trans_id, f.trans_date AS event_dt, f.passport_num AS passport, min(p.published) AS first_listed
+FROM flagged f JOIN pub p ON p.passport_num = f.passport_num AND p.entry_dt <= f.trans_date::DATE
+GROUP BY 1, 2, 3 HAVING min(p.published) > f.trans_date::DATE
+"""
+
+RULE_PRECISION_FROM_CASES_SQL = ONE_SHOT + """
+, flags AS (
+  SELECT trans_id,
+         bool_or(event_type LIKE 'Операция по%') AS passport,
+         bool_or(event_type LIKE 'Операция при%') AS contract,
+         bool_or(event_type LIKE 'Операции в%') AS city_hop,
+         bool_or(event_type LIKE 'Попытка%') AS amount_guessing
+  FROM all_events GROUP BY 1),
+lc AS (SELECT c.case_id, c.is_fraud, f.* EXCLUDE (trans_id)
+       FROM fraud_cases c LEFT JOIN flags f ON f.trans_id = c.transaction_id
+       WHERE c.is_fraud IS NOT NULL),
+r AS (
+  SELECT 'passport' AS rule, case_id, is_fraud FROM lc WHERE passport
+  UNION ALL SELECT 'contract', case_id, is_fraud FROM lc WHERE contract
+  UNION ALL SELECT 'city_hop', case_id, is_fraud FROM lc WHERE city_hop
+  UNION ALL SELECT 'amount_guessing', case_id, is_fraud FROM lc WHERE amount_guessing
+  UNION ALL SELECT 'none', case_id, is_fraud FROM lc
+    WHERE NOT coalesce(passport OR contract OR city_hop OR amount_guessing, false)),
+names AS (SELECT unnest(['passport', 'contract', 'city_hop', 'amount_guessing', 'none']) AS rule)
+SELECT names.rule, count(r.case_id) AS cases, count(r.case_id) FILTER (WHERE r.is_fraud = 1) AS confirmed,
+       CASE WHEN count(r.case_id) > 0
+            THEN (count(r.case_id) FILTER (WHERE r.is_fraud = 1))::DOUBLE / count(r.case_id) END AS precision
+FROM names LEFT JOIN r USING (rule) GROUP BY 1
+"""
+
+_EARLY = one_shot_ctes(day="2024-02-29", last_token="2024-02-29")
+FRAUD_REPORT_APPEND_SQL = f"""
+WITH early AS ({_EARLY} SELECT * REPLACE (TIMESTAMP '2024-03-01 00:00:00' AS report_dt) FROM report),
+full_ AS ({ONE_SHOT} SELECT * FROM report)
+SELECT * FROM early
+UNION ALL
+SELECT * FROM full_ WHERE NOT EXISTS (
+  SELECT 1 FROM early e WHERE e.event_dt = full_.event_dt AND e.passport IS NOT DISTINCT FROM full_.passport
+    AND e.event_type = full_.event_type)
+"""
+
+_PREV = one_shot_ctes(day="2024-03-14", last_token="2024-03-14")
+FRAUD_REPORT_INCREMENTAL_SQL = f"""
+WITH prev AS ({_PREV} SELECT * FROM report),
+new_ AS ({ONE_SHOT} SELECT * FROM report)
+SELECT * FROM new_ WHERE NOT EXISTS (
+  SELECT 1 FROM prev p WHERE p.event_dt = new_.event_dt AND p.passport IS NOT DISTINCT FROM new_.passport
+    AND p.event_type = new_.event_type)
+"""

@@ -67,7 +67,8 @@ def card_profiles(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
 
     Joins the three client-side dimensions once, before any fact is touched, so the
     large fact table meets a single card-keyed table. A card whose account or client
-    is missing (or NULL) has no profile. With ``blacklist`` the earliest listing date
+    is missing (or NULL) has no profile. The card's ``account_num`` and ``client_id``
+    are kept for reports that group by them. With ``blacklist`` the earliest listing date
     of the client's passport is added as ``listed_from``.
     """
     acc = accounts.select("account_num", "valid_to", F.col("client").alias("client_id"))
@@ -78,7 +79,7 @@ def card_profiles(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
             .join(acc, "account_num")
             .join(cli, "client_id")
             .select("card_num", "valid_to", "passport_num", "passport_valid_to", "fio",
-                    "phone"))
+                    "phone", "account_num", "client_id"))
     if blacklist is not None:
         first_listed = (blacklist.groupBy("passport_num")
                         .agg(F.min("entry_dt").alias("listed_from")))
@@ -263,5 +264,6 @@ def append_events(report: DataFrame, events: DataFrame, report_dt) -> DataFrame:
     """
     keys = ["event_dt", "passport", "event_type"]
     fresh = collapse_events(events, report_dt)
-    return (fresh.join(report.select(*keys), keys, "left_anti")
-            .select(*EVENT_COLUMNS, "report_dt"))
+    stored = report.select(*[F.col(k).alias(f"_s_{k}") for k in keys])
+    cond = [fresh[k].eqNullSafe(stored[f"_s_{k}"]) for k in keys]
+    return fresh.join(stored, cond, "left_anti").select(*EVENT_COLUMNS, "report_dt")
