@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry import schemas
-from cardsentry.operators import activity, checks, fraud, graph, scoring, sketches
+from cardsentry.operators import activity, checks, fraud, graph, learning, scoring, sketches
 from cardsentry.functions.cleaning import token_date
 from cardsentry.operators import quality
 from cardsentry.plans import dimensions, incremental, loads
@@ -632,3 +632,22 @@ def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     loads.setup(wh)
     loads.setup(wh)
     return quality.table_listing(wh)
+
+
+# ---- learned views ------------------------------------------------------------------
+
+def fraud_case_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """A fraud score for every investigated case, learned from closed cases."""
+    raw = read_inputs(spark, folder)
+    st = one_shot_state(raw)
+    feats = learning.transaction_features(deduplicated_transactions(raw), st.judged(),
+                                          st.cards, st.terminals)
+    return learning.fraud_case_scores(raw.cases, feats)
+
+
+def spend_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards grouped into spending segments by time of day, amounts, types and cities."""
+    raw = read_inputs(spark, folder)
+    terms = latest_terminals(scans.scan_terminals(raw.terminals))
+    return learning.spend_profile_clusters(
+        learning.spend_profiles(deduplicated_transactions(raw), terms))
