@@ -115,3 +115,75 @@ def new_report_rows(prev: WarehouseState, new: WarehouseState, report_dt,
     prev_side = restrict_to_cards(prev, cards_of_passports(prev, passports))
     prev_keys = fraud.collapse_events(prev_side.events(policy=skew), report_dt)
     return fraud.append_events(prev_keys, new_side.events(policy=skew), report_dt)
+
+
+def hour_of(col: str = "trans_date") -> F.Column:
+    """Whole hours since 1970-01-01 of a TIMESTAMP_NTZ column."""
+    c = F.col(col)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 24 + F.hour(c)
+
+
+def rows_near(facts: DataFrame, new_facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows to judge again after ``new_facts`` arrive, and the hours whose flags count.
+
+    A new row can change the flags only of rows within the next hour (no rule looks
+    back further), so its hour and the next are *target* hours; judging them needs
+    the hour before as well. Returns ``(context_rows, targets)`` with ``targets`` as
+    ``(card_num, hour)``.
+    """
+    touched = (new_facts.where(F.col("trans_date").isNotNull())
+               .select("card_num", hour_of().alias("hour")).distinct())
+    targets = touched.unionByName(
+        touched.select("card_num", (F.col("hour") + 1).alias("hour"))).distinct()
+    context_hours = targets.unionByName(
+        targets.select("card_num", (F.col("hour") - 1).alias("hour"))).distinct()
+    context = (facts.where(F.col("trans_date").isNotNull()).withColumn("hour", hour_of())
+               .join(context_hours, ["card_num", "hour"], "left_semi").drop("hour"))
+    return context, targets
+
+
+def changed_at(dim: DataFrame, key: str, load_ts) -> DataFrame:
+    """Keys a type-1 merge inserted or updated at ``load_ts``."""
+    ts = F.lit(load_ts).cast("timestamp_ntz")
+    return dim.where((F.col("create_dt") == ts) | (F.col("update_dt") == ts)).select(key)
+
+
+def load_events(state: WarehouseState, new_facts: DataFrame, new_pairs: DataFrame, load_ts,
+                skew: fraud.SkewPolicy = fraud.DEFAULT_SKEW) -> DataFrame:
+    """Rule events a load can add, judging only what the load changed.
+
+    ``state`` is the warehouse after the load's merges and appends (all facts), whose
+    dimensions stamp the keys this load changed with ``load_ts``. Cards whose card,
+    account or client row changed, whose passport was newly listed, or that have a
+    fact at a changed terminal are judged over their whole history. Cards with only
+    new facts are judged in the hours those facts can reach. Every other card's
+    events are unchanged, and are therefore already in the report.
+    """
+    prof = fraud.card_profiles(state.cards, state.accounts, state.clients)
+    whole = reduce(lambda a, b: a.unionByName(b), [
+        changed_at(state.cards, "card_num", load_ts),
+        prof.join(changed_at(state.accounts, "account_num", load_ts), "account_num",
+                  "left_semi").select("card_num"),
+        prof.join(changed_at(state.clients, "client_id", load_ts), "client_id",
+                  "left_semi").select("card_num"),
+        prof.join(new_pairs.select("passport_num").distinct(), "passport_num",
+                  "left_semi").select("card_num"),
+        state.facts.select("card_num", "terminal")
+        .join(changed_at(state.terminals, "terminal_id", load_ts)
+              .select(F.col("terminal_id").alias("terminal")), "terminal", "left_semi")
+        .select("card_num"),
+    ]).distinct()
+    full_rows = state.facts.join(whole, "card_num", "left_semi")
+    context, targets = rows_near(state.facts.join(whole, "card_num", "left_anti"),
+                                 new_facts.join(whole, "card_num", "left_anti"))
+    subset = full_rows.unionByName(context)
+    judged = WarehouseState(state.clients, state.accounts, state.cards, state.terminals,
+                            state.blacklist, subset, card_values=subset.select("card_num")
+                            ).judged(skew)
+    keep = (judged.withColumn("hour", hour_of())
+            .join(whole.withColumn("_whole", F.lit(True)), "card_num", "left")
+            .join(targets.withColumn("_target", F.lit(True)), ["card_num", "hour"], "left")
+            .where(F.col("_whole").isNotNull() | F.col("_target").isNotNull())
+            .drop("hour", "_whole", "_target"))
+    return fraud.rule_events(keep)

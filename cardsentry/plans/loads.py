@@ -31,6 +31,7 @@ from cardsentry.operators import fraud
 from cardsentry.operators.checks import (LoadError, check_references, check_unique,
                                          require_none)
 from cardsentry.operators.merge import append_unseen, first_per_key, scd1_merge
+from cardsentry.plans import incremental
 from cardsentry.plans.state import FACT_ORDER, WarehouseState
 from cardsentry.plans.warehouse import Warehouse
 from cardsentry.sources import scans
@@ -99,11 +100,15 @@ class DailyLoader:
     """Loads days of raw inputs into a :class:`Warehouse`."""
 
     def __init__(self, warehouse: Warehouse, inputs: RawInputs,
-                 skew: fraud.SkewPolicy = fraud.DEFAULT_SKEW, count_changes: bool = False):
+                 skew: fraud.SkewPolicy = fraud.DEFAULT_SKEW, count_changes: bool = False,
+                 full_rejudge: bool = False):
         self.wh = warehouse
         self.inputs = inputs
         self.skew = skew
         self.count_changes = count_changes
+        # Judge every stored fact each day instead of only what the day changed. Both
+        # add the same events to a report this loader has kept from the start.
+        self.full_rejudge = full_rejudge
         self._scanned = {
             "transactions": scans.scan_transactions(inputs.transactions),
             "terminals": scans.scan_terminals(inputs.terminals),
@@ -220,7 +225,12 @@ class DailyLoader:
         state = WarehouseState(now("dwh_dim_clients"), now("dwh_dim_accounts"),
                                now("dwh_dim_cards"), now("dwh_dim_terminals"), blacklist,
                                all_facts)
-        events = state.events(policy=self.skew)
+        if self.full_rejudge:
+            events = state.events(policy=self.skew)
+        else:
+            events = incremental.load_events(state, new_facts,
+                                             now("dwh_fact_passport_blacklist"), load_ts,
+                                             self.skew)
         report = self.wh.read("rep_fraud")
         written["rep_fraud"] = self.wh.write(
             "rep_fraud", fraud.append_events(report, events, load_ts), load_id)
