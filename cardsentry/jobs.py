@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry import schemas
-from cardsentry.operators import activity, checks, fraud, graph, learning, scoring, sketches
 from cardsentry.functions.cleaning import token_date
-from cardsentry.operators import quality
+from cardsentry.operators import (activity, checks, fraud, graph, learning, quality, scoring,
+                                  sketches)
 from cardsentry.plans import dimensions, incremental, loads
+from cardsentry.plans.state import (SPAN_END, SPAN_START, WarehouseState,
+                                    deduplicated_transactions, latest_terminals, one_shot_state)
 from cardsentry.plans.warehouse import Warehouse
-from cardsentry.plans.state import (SPAN_END, SPAN_START, WarehouseState, deduplicated_transactions,
-                                    latest_terminals, one_shot_state)
 from cardsentry.session import scratch_path
 from cardsentry.sources import landing, scans, snapshots
 from cardsentry.sources.inputs import read_inputs

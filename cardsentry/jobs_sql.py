@@ -487,3 +487,41 @@ SELECT * FROM new_ WHERE NOT EXISTS (
   SELECT 1 FROM prev p WHERE p.event_dt = new_.event_dt AND p.passport IS NOT DISTINCT FROM new_.passport
     AND p.event_type = new_.event_type)
 """
+
+
+def _not_in(new: str, old: str, key: str, cols: list[str]) -> str:
+    cond = " AND ".join([f"o.{key} = n.{key}"] + [f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in cols])
+    return f"SELECT n.* FROM {new} n WHERE NOT EXISTS (SELECT 1 FROM {old} o WHERE {cond})"
+
+
+_FACT_COLS = ["trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal"]
+_CLIENT_COLS = ["last_name", "first_name", "patronymic", "date_of_birth", "passport_num",
+                "passport_valid_to", "phone", "create_dt", "update_dt"]
+_TERM_COLS = ["terminal_type", "terminal_city", "terminal_address"]
+
+AFFECTED_CARDS_SQL = f"""
+WITH
+pf AS ({_PREV} SELECT * FROM facts), nf AS ({ONE_SHOT} SELECT * FROM facts),
+pc AS ({_PREV} SELECT card_num, account_num FROM cards), nc AS ({ONE_SHOT} SELECT card_num, account_num FROM cards),
+pa AS ({_PREV} SELECT account_num, valid_to, client FROM accounts),
+na AS ({ONE_SHOT} SELECT account_num, valid_to, client FROM accounts),
+pl AS ({_PREV} SELECT * FROM clients), nl AS ({ONE_SHOT} SELECT * FROM clients),
+pb AS ({_PREV} SELECT * FROM blacklist), nb AS ({ONE_SHOT} SELECT * FROM blacklist),
+pt AS ({_PREV} SELECT * FROM terminals), nt AS ({ONE_SHOT} SELECT * FROM terminals),
+changed_acc AS ({_not_in('na', 'pa', 'account_num', ['valid_to', 'client'])}),
+changed_cli AS ({_not_in('nl', 'pl', 'client_id', _CLIENT_COLS)}),
+new_pairs AS (SELECT * FROM nb EXCEPT SELECT * FROM pb),
+changed_term AS ({_not_in('nt', 'pt', 'terminal_id', _TERM_COLS)}),
+r AS (
+  SELECT card_num, 'new_fact' AS reason FROM ({_not_in('nf', 'pf', 'trans_id', _FACT_COLS)})
+  UNION ALL SELECT card_num, 'card_changed' FROM ({_not_in('nc', 'pc', 'card_num', ['account_num'])})
+  UNION ALL SELECT nc.card_num, 'account_changed' FROM nc JOIN changed_acc USING (account_num)
+  UNION ALL SELECT nc.card_num, 'client_changed' FROM nc JOIN na USING (account_num)
+    JOIN changed_cli ON changed_cli.client_id = na.client
+  UNION ALL SELECT nc.card_num, 'blacklist' FROM nc JOIN na USING (account_num)
+    JOIN nl ON nl.client_id = na.client
+    WHERE nl.passport_num IN (SELECT passport_num FROM new_pairs)
+  UNION ALL SELECT nf.card_num, 'terminal_changed' FROM nf
+    WHERE nf.terminal IN (SELECT terminal_id FROM changed_term))
+SELECT DISTINCT card_num, reason FROM r WHERE card_num IN (SELECT card_num FROM nc)
+"""

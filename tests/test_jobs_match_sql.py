@@ -43,6 +43,7 @@ CASES = {
     "rule_precision_from_cases": jobs_sql.RULE_PRECISION_FROM_CASES_SQL,
     "fraud_report_append": jobs_sql.FRAUD_REPORT_APPEND_SQL,
     "fraud_report_incremental": jobs_sql.FRAUD_REPORT_INCREMENTAL_SQL,
+    "affected_cards": jobs_sql.AFFECTED_CARDS_SQL,
 }
 
 
