@@ -56,7 +56,7 @@ def parse_amount(c: Column | str) -> Column:
 def amount_is_bad(c: Column | str) -> Column:
     """True for a non-NULL amount that would fail :func:`parse_amount`."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.isNotNull() & F.try_cast(F.translate(col, ",", "."), "decimal(18,2)").isNull()
+    return col.isNotNull() & F.translate(col, ",", ".").try_cast("decimal(18,2)").isNull()
 
 
 def token_date(c: Column | str) -> Column:

@@ -581,8 +581,10 @@ def fact_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("dwh_fact_passport_blacklist")
 
 
-def _source_history(spark: SparkSession, folder: str, incremental_batches: bool):
-    kind = "scd1_extract" if incremental_batches else "scd1_snapshot"
+def _source_history(spark: SparkSession, folder: str, incremental_batches: bool,
+                    upto: str = "cards"):
+    sources = schemas.SOURCES[:schemas.SOURCES.index(upto) + 1]
+    kind = ("scd1_extract" if incremental_batches else "scd1_snapshot") + "_" + upto
     root, done = _warehouse_root(spark, folder, kind)
     key = (os.path.abspath(folder), kind)
     if done:
@@ -590,24 +592,28 @@ def _source_history(spark: SparkSession, folder: str, incremental_batches: bool)
     history = dimensions.source_history(
         read_inputs(spark, folder), Warehouse(spark, root),
         dimensions.days_between(SPAN_START, SPAN_END), incremental=incremental_batches,
-        count=incremental_batches)
+        count=incremental_batches, sources=sources)
     _RUNS[key] = (root, history)
     return history
 
 
 def scd1_clients(spark: SparkSession, folder: str) -> DataFrame:
     """The client dimension after merging each day's source snapshot over the span."""
-    return _source_history(spark, folder, False).final("clients")
+    return _source_history(spark, folder, False, "clients").final("clients")
 
 
 def scd1_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The account dimension after merging each day's source snapshot over the span."""
-    return _source_history(spark, folder, False).final("accounts")
+    """The account dimension after merging each day's source snapshot over the span.
+
+    Clients are merged first each day, since every account's client is checked
+    against them; a dangling reference fails that day.
+    """
+    return _source_history(spark, folder, False, "accounts").final("accounts")
 
 
 def scd1_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The card dimension after merging each day's source snapshot over the span."""
-    return _source_history(spark, folder, False).final("cards")
+    return _source_history(spark, folder, False, "cards").final("cards")
 
 
 def scd1_change_summary(spark: SparkSession, folder: str) -> DataFrame:

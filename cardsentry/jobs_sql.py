@@ -525,3 +525,56 @@ r AS (
     WHERE nf.terminal IN (SELECT terminal_id FROM changed_term))
 SELECT DISTINCT card_num, reason FROM r WHERE card_num IN (SELECT card_num FROM nc)
 """
+
+
+def _scd1_history(table: str, key: str, tracked: list[str], renames: dict[str, str],
+                  first: str = "2024-02-15", last: str = "2024-03-15") -> str:
+    """A type-1 dimension after merging each day's snapshot, in closed form.
+
+    The snapshot only changes on the day a newer version takes effect, so the
+    dimension row of a key is its last effective version; it was inserted the day
+    after it first appeared and last updated the day after the last effective
+    version whose tracked values differ from the one before.
+    """
+    diff = " OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in tracked)
+    lags = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in tracked)
+    out = ", ".join(f"{c} AS {renames.get(c, c)}" for c in [key, *tracked])
+    return f"""
+WITH v AS (SELECT DISTINCT * FROM {table} WHERE {key} IS NOT NULL),
+e AS (SELECT *, coalesce(update_dt, create_dt) AS eff FROM v),
+base AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY eff IS NULL, eff DESC) AS rn
+    FROM e WHERE eff IS NULL OR eff <= DATE '{first}') WHERE rn = 1),
+seq AS (SELECT *, DATE '{first}' AS day FROM base
+        UNION ALL SELECT *, eff AS day FROM e WHERE eff > DATE '{first}' AND eff <= DATE '{last}'),
+o AS (SELECT *, {lags}, row_number() OVER w AS pos,
+             count(*) OVER (PARTITION BY {key}) AS n, min(day) OVER (PARTITION BY {key}) AS first_day
+      FROM seq WINDOW w AS (PARTITION BY {key} ORDER BY day)),
+upd AS (SELECT {key}, max(day) AS upd_day FROM o WHERE pos > 1 AND ({diff}) GROUP BY {key})
+SELECT {out}, (o.first_day + 1)::TIMESTAMP AS create_dt, (upd.upd_day + 1)::TIMESTAMP AS update_dt
+FROM o LEFT JOIN upd USING ({key}) WHERE o.pos = o.n
+"""
+
+
+SCD1_CLIENTS_SQL = _scd1_history(
+    "src_clients", "client_id",
+    ["last_name", "first_name", "patronymic", "date_of_birth", "passport_num",
+     "passport_valid_to", "phone"], {})
+SCD1_ACCOUNTS_SQL = _scd1_history("src_accounts", "account", ["valid_to", "client"],
+                                  {"account": "account_num"})
+SCD1_CARDS_SQL = _scd1_history("src_cards", "card_num", ["account"], {"account": "account_num"})
+
+SCD1_TERMINALS_SQL = f"""
+WITH s AS (SELECT *, strptime(file_token, '%d%m%Y')::DATE AS d FROM ({SCAN_TERMINALS_SQL})
+           WHERE terminal_id IS NOT NULL),
+o AS (SELECT *, lag(terminal_type) OVER w AS pt, lag(terminal_city) OVER w AS pc,
+             lag(terminal_address) OVER w AS pa, row_number() OVER w AS pos,
+             count(*) OVER (PARTITION BY terminal_id) AS n, min(d) OVER (PARTITION BY terminal_id) AS first_d
+      FROM s WINDOW w AS (PARTITION BY terminal_id ORDER BY d)),
+upd AS (SELECT terminal_id, max(d) AS upd_d FROM o
+        WHERE pos > 1 AND (terminal_type IS DISTINCT FROM pt OR terminal_city IS DISTINCT FROM pc
+                           OR terminal_address IS DISTINCT FROM pa) GROUP BY terminal_id)
+SELECT terminal_id, terminal_type, terminal_city, terminal_address,
+       (first_d + 1)::TIMESTAMP AS create_dt, (upd.upd_d + 1)::TIMESTAMP AS update_dt
+FROM o LEFT JOIN upd USING (terminal_id) WHERE pos = n
+"""

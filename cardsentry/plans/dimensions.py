@@ -38,21 +38,27 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
 
 
 def source_history(inputs: RawInputs, warehouse: Warehouse, days: list[dt.date],
-                   incremental: bool = False, count: bool = False) -> DimensionHistory:
-    """Merge the three sources day by day (clients, then accounts, then cards).
+                   incremental: bool = False, count: bool = False,
+                   sources: tuple[str, ...] = schemas.SOURCES) -> DimensionHistory:
+    """Merge the sources day by day (clients, then accounts, then cards).
+
+    ``sources`` may stop early: accounts need clients, and cards need accounts,
+    because each day's references are checked against the dimension just merged.
 
     With ``incremental`` each day's batch is the extract since the previous day's
-    mark (as a daily load does); otherwise it is the whole snapshot. Each day checks
-    batch keys and references, writes the three new snapshots and commits them.
+    mark (as a daily load does); otherwise it is the snapshot, of which only the keys
+    whose version takes effect that day can change anything after the first day.
+    Each day checks batch keys and references, writes the three new snapshots and
+    commits them.
     """
     history = DimensionHistory(warehouse)
-    marks = {s: schemas.SEED_MARK for s in schemas.SOURCES}
+    marks = {s: schemas.SEED_MARK for s in sources}
     for day in days:
         load_ts = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         load_id = warehouse.next_load_id()
         written: dict[str, str] = {}
         fresh: dict[str, DataFrame] = {}
-        for source in schemas.SOURCES:
+        for source in sources:
             table, key, tracked, _ = DIMENSIONS[source]
             snap = source_snapshot(inputs.source(source), source, day)
             if incremental:
@@ -61,9 +67,17 @@ def source_history(inputs: RawInputs, warehouse: Warehouse, days: list[dt.date],
                 batch = extract_changed(snap, marks[source], latest_ts)
                 if latest_ts is not None:
                     marks[source] = latest_ts
+            elif day != days[0]:
+                # A key's snapshot row only changes on the day a newer version takes
+                # effect; every other row of the snapshot would leave it untouched.
+                batch = snap.where(F.coalesce("update_dt", "create_dt") == F.lit(day))
             else:
                 batch = snap
             batch = batch.select(key, *tracked)
+            if not count and not batch.limit(1).collect():
+                written[table] = warehouse.write(table, warehouse.read(table), load_id)
+                fresh[source] = warehouse.read_path(table, written[table])
+                continue
             require_none(check_unique(batch, [key]), f"{key} twice in the {source} batch")
             if source == "accounts":
                 require_none(check_references(batch, "client", fresh["clients"], "client_id",

@@ -78,15 +78,19 @@ def extract_changed(snapshot: DataFrame, mark: dt.datetime, latest: dt.datetime
     """Rows of ``snapshot`` changed strictly after ``mark``.
 
     ``latest`` is the snapshot's latest change time (None when no row is dated): then
-    every row is extracted. The filter is written so that it can be pushed to the
-    scan: ``update_dt > m OR (update_dt IS NULL AND create_dt > m)``.
+    every row is extracted. At the seed mark nothing has been loaded yet, so the
+    first extract takes the whole snapshot, undated rows included; after that an
+    undated row is never extracted again. The filter is written so that it can be
+    pushed to the scan: ``update_dt > m OR (update_dt IS NULL AND create_dt > m)``.
     """
     if latest is None:
         return snapshot
     m = F.lit(mark)
-    return snapshot.where(
-        (F.col("update_dt").cast("timestamp_ntz") > m)
-        | (F.col("update_dt").isNull() & (F.col("create_dt").cast("timestamp_ntz") > m)))
+    changed = ((F.col("update_dt").cast("timestamp_ntz") > m)
+               | (F.col("update_dt").isNull() & (F.col("create_dt").cast("timestamp_ntz") > m)))
+    if mark <= SEED_MARK:
+        changed = changed | (F.col("update_dt").isNull() & F.col("create_dt").isNull())
+    return snapshot.where(changed)
 
 
 def source_incremental(snapshot: DataFrame, mark: dt.datetime = SEED_MARK

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cardsentry import jobs, jobs_sql
+from cardsentry.operators.checks import LoadError
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -44,6 +45,13 @@ CASES = {
     "fraud_report_append": jobs_sql.FRAUD_REPORT_APPEND_SQL,
     "fraud_report_incremental": jobs_sql.FRAUD_REPORT_INCREMENTAL_SQL,
     "affected_cards": jobs_sql.AFFECTED_CARDS_SQL,
+    "scd1_clients": jobs_sql.SCD1_CLIENTS_SQL,
+    "scd1_terminals": jobs_sql.SCD1_TERMINALS_SQL,
+}
+# Their inputs at the odd scale hold an account naming no client, which fails a day.
+CLEAN_ONLY = {
+    "scd1_accounts": jobs_sql.SCD1_ACCOUNTS_SQL,
+    "scd1_cards": jobs_sql.SCD1_CARDS_SQL,
 }
 
 
@@ -52,3 +60,14 @@ CASES = {
 def test_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     assert_same(getattr(jobs, name)(spark, folder), folder, CASES[name])
+
+
+@pytest.mark.parametrize("name", sorted(CLEAN_ONLY))
+def test_matches_sql_on_clean_inputs(spark, name):
+    folder = data_dir("sf0.001")
+    assert_same(getattr(jobs, name)(spark, folder), folder, CLEAN_ONLY[name])
+
+
+def test_dangling_client_fails_the_account_history(spark):
+    with pytest.raises(LoadError, match="unknown client"):
+        jobs.scd1_accounts(spark, data_dir("odd")).count()
