@@ -10,6 +10,7 @@ full recomputation would add.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -150,18 +151,25 @@ def changed_at(dim: DataFrame, key: str, load_ts) -> DataFrame:
 
 
 def load_events(state: WarehouseState, new_facts: DataFrame, new_pairs: DataFrame, load_ts,
-                skew: fraud.SkewPolicy = fraud.DEFAULT_SKEW) -> DataFrame:
+                skew: fraud.SkewPolicy = fraud.DEFAULT_SKEW,
+                materialize: Callable[[str, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Rule events a load can add, judging only what the load changed.
 
     ``state`` is the warehouse after the load's merges and appends (all facts), whose
     dimensions stamp the keys this load changed with ``load_ts``. Cards whose card,
-    account or client row changed, whose passport was newly listed, or that have a
-    fact at a changed terminal are judged over their whole history. Cards with only
-    new facts are judged in the hours those facts can reach. Every other card's
-    events are unchanged, and are therefore already in the report.
+    account or client row changed, or whose passport was newly listed, are judged
+    over their whole history: any of their events may change key or flag. A new
+    fact, or a fact at a terminal whose row changed, can only change the city-hop
+    and amount-guessing flags of rows within the next hour, so for other cards only
+    the hours such rows reach are judged. Every other event is unchanged, and is
+    therefore already in the report.
+
+    ``materialize(name, df)`` may store the small sets used several times (affected
+    cards, target hours) and return them read back, so they are computed once.
     """
+    keep_once = materialize or (lambda name, df: df)
     prof = fraud.card_profiles(state.cards, state.accounts, state.clients)
-    whole = reduce(lambda a, b: a.unionByName(b), [
+    whole = keep_once("affected_cards", reduce(lambda a, b: a.unionByName(b), [
         changed_at(state.cards, "card_num", load_ts),
         prof.join(changed_at(state.accounts, "account_num", load_ts), "account_num",
                   "left_semi").select("card_num"),
@@ -169,18 +177,20 @@ def load_events(state: WarehouseState, new_facts: DataFrame, new_pairs: DataFram
                   "left_semi").select("card_num"),
         prof.join(new_pairs.select("passport_num").distinct(), "passport_num",
                   "left_semi").select("card_num"),
-        state.facts.select("card_num", "terminal")
-        .join(changed_at(state.terminals, "terminal_id", load_ts)
-              .select(F.col("terminal_id").alias("terminal")), "terminal", "left_semi")
-        .select("card_num"),
-    ]).distinct()
+    ]).distinct())
+    moved = changed_at(state.terminals, "terminal_id", load_ts).select(
+        F.col("terminal_id").alias("terminal"))
+    touched = (new_facts.select("card_num", "trans_date")
+               .unionByName(state.facts.join(moved, "terminal", "left_semi")
+                            .select("card_num", "trans_date")))
     full_rows = state.facts.join(whole, "card_num", "left_semi")
     context, targets = rows_near(state.facts.join(whole, "card_num", "left_anti"),
-                                 new_facts.join(whole, "card_num", "left_anti"))
+                                 touched.join(whole, "card_num", "left_anti"))
+    targets = keep_once("target_hours", targets)
     subset = full_rows.unionByName(context)
     judged = WarehouseState(state.clients, state.accounts, state.cards, state.terminals,
-                            state.blacklist, subset, card_values=subset.select("card_num")
-                            ).judged(skew)
+                            state.blacklist, subset,
+                            card_values=state.facts.select("card_num")).judged(skew)
     keep = (judged.withColumn("hour", hour_of())
             .join(whole.withColumn("_whole", F.lit(True)), "card_num", "left")
             .join(targets.withColumn("_target", F.lit(True)), ["card_num", "hour"], "left")

@@ -228,9 +228,9 @@ class DailyLoader:
         if self.full_rejudge:
             events = state.events(policy=self.skew)
         else:
-            events = incremental.load_events(state, new_facts,
-                                             now("dwh_fact_passport_blacklist"), load_ts,
-                                             self.skew)
+            events = incremental.load_events(
+                state, new_facts, now("dwh_fact_passport_blacklist"), load_ts, self.skew,
+                materialize=lambda name, df: self.wh.write_scratch(name, df, load_id))
         report = self.wh.read("rep_fraud")
         written["rep_fraud"] = self.wh.write(
             "rep_fraud", fraud.append_events(report, events, load_ts), load_id)

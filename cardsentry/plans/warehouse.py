@@ -114,6 +114,16 @@ class Warehouse:
             .write.mode("errorifexists").parquet(path)
         return path
 
+    def write_scratch(self, name: str, df: DataFrame, load_id: int) -> DataFrame:
+        """Store an intermediate result of a load and return it read back.
+
+        Used for small sets a load reads several times; it lies under ``_scratch``
+        and is never part of a commit.
+        """
+        path = f"{self.root}/_scratch/{name}/load={load_id}/attempt={uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def read_path(self, table: str, path: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[table]).parquet(path)
 
