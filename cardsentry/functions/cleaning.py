@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 # White space removed around identifiers and workbook cells: ASCII white space,
 # every Unicode separator (no-break and other wide spaces), NEL and the four
 # information-separator controls, i.e. what a Unicode-aware ``str.strip`` removes.
-_WS_CLASS = r"[\s\p{Z}\x{0085}\x{001C}-\x{001F}]"
-STRIP_PATTERN = rf"^{_WS_CLASS}+|{_WS_CLASS}+$"
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 # Transaction file times: exactly ``yyyy-MM-dd HH:mm:ss``.
 FILE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -22,15 +23,18 @@ TOKEN_FORMAT = "ddMMyyyy"
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove leading and trailing white space, keeping inner spaces and case."""
+    """Remove leading and trailing white space, keeping inner spaces and case.
+
+    ``btrim`` with an explicit character set: a linear scan from both ends, no
+    regular expression.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, STRIP_PATTERN, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def strip_to_null(c: Column | str) -> Column:
     """Strip white space; a value that is then empty becomes NULL."""
-    stripped = strip_text(c)
-    return F.when(stripped == "", F.lit(None).cast("string")).otherwise(stripped)
+    return F.nullif(strip_text(c), F.lit(""))
 
 
 def parse_file_time(c: Column | str) -> Column:

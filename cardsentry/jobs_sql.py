@@ -578,3 +578,48 @@ SELECT terminal_id, terminal_type, terminal_city, terminal_address,
        (first_d + 1)::TIMESTAMP AS create_dt, (upd.upd_d + 1)::TIMESTAMP AS update_dt
 FROM o LEFT JOIN upd USING (terminal_id) WHERE pos = n
 """
+
+
+def _change_counts(name: str, table: str, key: str, tracked: list[str],
+                   first: str = "2024-02-15", last: str = "2024-03-15") -> str:
+    """Per day: rows extracted since the previous day's mark, and how a type-1 merge
+    treats them. The mark after day d-1 is the latest change date up to d-1 (the seed
+    while nothing is dated); the first day, at the seed, extracts everything."""
+    diff = " OR ".join(f"{c} IS DISTINCT FROM prev_{c}" for c in tracked)
+    lags = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in tracked)
+    return f"""
+SELECT '{name}' AS source_table, days.d AS batch_date, count(x.{key}) AS extracted,
+       count(x.{key}) FILTER (WHERE x.pos = 1) AS inserted,
+       count(x.{key}) FILTER (WHERE x.pos > 1 AND x.changed) AS updated,
+       count(x.{key}) FILTER (WHERE x.pos > 1 AND NOT x.changed) AS untouched
+FROM (SELECT d::DATE AS d FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) t(d)) days
+LEFT JOIN (
+  SELECT *, row_number() OVER w AS pos, coalesce({diff}, false) AS changed FROM (
+    SELECT *, {lags} FROM (
+      SELECT s.* FROM (
+        SELECT * EXCLUDE (rn) FROM (
+          SELECT days.d, e.*, row_number() OVER (
+            PARTITION BY days.d, e.{key} ORDER BY e.eff IS NULL, e.eff DESC) AS rn
+          FROM (SELECT d::DATE AS d FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) t(d)) days
+          JOIN (SELECT *, coalesce(update_dt, create_dt) AS eff
+                FROM (SELECT DISTINCT * FROM {table} WHERE {key} IS NOT NULL)) e
+            ON e.eff IS NULL OR e.eff <= days.d) WHERE rn = 1) s
+      JOIN (SELECT d, CASE WHEN d = DATE '{first}' THEN NULL ELSE
+                   (SELECT max(coalesce(update_dt, create_dt)) FROM {table}
+                    WHERE coalesce(update_dt, create_dt) <= g.d - 1) END AS m
+            FROM (SELECT d::DATE AS d FROM generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 DAY) t(d)) g) mk
+        ON mk.d = s.d
+      WHERE mk.m IS NULL OR s.eff > mk.m)
+    WINDOW w AS (PARTITION BY {key} ORDER BY d))
+  WINDOW w AS (PARTITION BY {key} ORDER BY d)) x ON x.d = days.d
+GROUP BY days.d
+"""
+
+
+SCD1_CHANGE_SUMMARY_SQL = " UNION ALL ".join([
+    _change_counts("clients", "src_clients", "client_id",
+                   ["last_name", "first_name", "patronymic", "date_of_birth", "passport_num",
+                    "passport_valid_to", "phone"]),
+    _change_counts("accounts", "src_accounts", "account", ["valid_to", "client"]),
+    _change_counts("cards", "src_cards", "card_num", ["account"]),
+])

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.functions.cleaning import first_by
-
 INSERTED, UPDATED, UNTOUCHED = "inserted", "updated", "untouched"
 
 
@@ -54,9 +52,7 @@ def append_unseen(existing: DataFrame, rows: DataFrame, keys: list[str]) -> Data
 
 def first_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """One row per non-NULL key: the first by ``order`` ascending, NULLs last."""
-    cols = [c for c in rows.columns if c != key]
-    ranked = first_by([F.col(c) for c in order])
-    picked = (rows.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.min(F.struct(ranked.alias("r"),
-                                  F.struct(*[F.col(c) for c in cols]).alias("p"))).alias("_m")))
-    return picked.select(key, *[F.col(f"_m.p.{c}").alias(c) for c in cols])
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return (rows.where(F.col(key).isNotNull())
+            .withColumn("_rank", F.row_number().over(w))
+            .where(F.col("_rank") == 1).drop("_rank"))

@@ -74,9 +74,14 @@ def source_history(inputs: RawInputs, warehouse: Warehouse, days: list[dt.date],
             else:
                 batch = snap
             batch = batch.select(key, *tracked)
-            if not count and not batch.limit(1).collect():
-                written[table] = warehouse.write(table, warehouse.read(table), load_id)
-                fresh[source] = warehouse.read_path(table, written[table])
+            if not batch.limit(1).collect():
+                # Nothing to apply: the dimension stays as it is.
+                if count:
+                    history.counts.append((source, day, 0, 0, 0, 0))
+                    fresh[source] = warehouse.read(table)
+                else:
+                    written[table] = warehouse.write(table, warehouse.read(table), load_id)
+                    fresh[source] = warehouse.read_path(table, written[table])
                 continue
             require_none(check_unique(batch, [key]), f"{key} twice in the {source} batch")
             if source == "accounts":

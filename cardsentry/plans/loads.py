@@ -101,14 +101,19 @@ class DailyLoader:
 
     def __init__(self, warehouse: Warehouse, inputs: RawInputs,
                  skew: fraud.SkewPolicy = fraud.DEFAULT_SKEW, count_changes: bool = False,
-                 full_rejudge: bool = False):
+                 rejudge: str = "auto", full_below: int = 20_000_000):
         self.wh = warehouse
         self.inputs = inputs
         self.skew = skew
         self.count_changes = count_changes
-        # Judge every stored fact each day instead of only what the day changed. Both
-        # add the same events to a report this loader has kept from the start.
-        self.full_rejudge = full_rejudge
+        # How a day's new events are found: "full" judges every stored fact,
+        # "incremental" only what the day changed (see incremental.load_events), and
+        # "auto" judges everything while fewer than ``full_below`` facts are stored,
+        # where one plain pass beats the bookkeeping. All add the same events.
+        if rejudge not in ("auto", "full", "incremental"):
+            raise ValueError(f"unknown rejudge mode {rejudge!r}")
+        self.rejudge = rejudge
+        self.full_below = full_below
         self._scanned = {
             "transactions": scans.scan_transactions(inputs.transactions),
             "terminals": scans.scan_terminals(inputs.terminals),
@@ -225,7 +230,11 @@ class DailyLoader:
         state = WarehouseState(now("dwh_dim_clients"), now("dwh_dim_accounts"),
                                now("dwh_dim_cards"), now("dwh_dim_terminals"), blacklist,
                                all_facts)
-        if self.full_rejudge:
+        mode = self.rejudge
+        if mode == "auto":
+            stored = self.wh.read("dwh_fact_transactions").count()  # Parquet footers only
+            mode = "full" if stored < self.full_below else "incremental"
+        if mode == "full":
             events = state.events(policy=self.skew)
         else:
             events = incremental.load_events(

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.cleaning import first_by, token_date
+from cardsentry.functions.cleaning import token_date
 from cardsentry.operators import fraud
+from cardsentry.operators.merge import first_per_key
 from cardsentry.sources.inputs import RawInputs
 from cardsentry.sources.scans import scan_blacklist, scan_terminals, scan_transactions
 from cardsentry.sources.snapshots import source_snapshot
@@ -69,18 +70,13 @@ def first_delivery(rows: DataFrame, key: str = "trans_id",
                    order: list[str] | None = None) -> DataFrame:
     """One row per non-NULL ``key``: earliest token by date, then by content.
 
-    ``rows`` are scanned transaction lines with ``file_token``. The pick is one
-    aggregation with partial (map-side) combining, so repeated deliveries are
-    collapsed before the shuffle.
+    ``rows`` are scanned transaction lines with ``file_token``. Ids are nearly
+    unique, so a single sort per id (``row_number``) is cheaper than a combining
+    aggregate, and no id is hot enough to skew a partition.
     """
     order = order or FACT_ORDER
-    cols = [c for c in rows.columns if c != key]
-    ranked = first_by([token_date("file_token"), *[F.col(c) for c in order]])
-    payload = F.struct(*[F.col(c) for c in cols])
-    picked = (rows.where(F.col(key).isNotNull())
-              .groupBy(key)
-              .agg(F.min(F.struct(ranked.alias("r"), payload.alias("p"))).alias("_m")))
-    return picked.select(key, *[F.col(f"_m.p.{c}").alias(c) for c in cols])
+    return first_per_key(rows.withColumn("_token_dt", token_date("file_token")), key,
+                         ["_token_dt", *order]).drop("_token_dt")
 
 
 def latest_terminals(scanned_terminals: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ CASES = {
 CLEAN_ONLY = {
     "scd1_accounts": jobs_sql.SCD1_ACCOUNTS_SQL,
     "scd1_cards": jobs_sql.SCD1_CARDS_SQL,
+    "scd1_change_summary": jobs_sql.SCD1_CHANGE_SUMMARY_SQL,
 }
 
 

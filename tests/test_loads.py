@@ -162,10 +162,10 @@ def test_incremental_report_equals_full_rejudge(spark):
              "21022024"]
     listing = raw.landing.where(F.regexp_extract("file_name", r"_([0-9]{8})\.", 1).isin(first))
     reports = []
-    for full in (False, True):
+    for mode in ("incremental", "full"):
         wh = new_warehouse(spark)
         # sources read as of each token's own day, so dimensions change between days
-        loader = loads.DailyLoader(wh, raw, full_rejudge=full)
+        loader = loads.DailyLoader(wh, raw, rejudge=mode)
         for token in loads.complete_tokens(listing):
             loader.load_day(token)
         reports.append(rows_of_spark(Warehouse(spark, wh.root).read("rep_fraud")))
