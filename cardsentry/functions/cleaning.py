@@ -69,12 +69,6 @@ def token_date(c: Column | str) -> Column:
     return F.to_date(col, TOKEN_FORMAT)
 
 
-def day_after(c: Column | str) -> Column:
-    """Midnight of the next day as TIMESTAMP_NTZ: a batch's load time."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.date_add(col, 1).cast("timestamp_ntz")
-
-
 def first_by(order: list[Column | str]) -> Column:
     """A sortable struct that puts NULLs last in each field, for ``min`` picks."""
     fields = []

@@ -17,11 +17,11 @@ from cardsentry import schemas
 from cardsentry.functions.cleaning import token_date
 from cardsentry.operators.checks import check_references, check_unique, require_none
 from cardsentry.operators.merge import INSERTED, UNTOUCHED, UPDATED, scd1_merge
-from cardsentry.plans.loads import DIMENSIONS, load_time_of
+from cardsentry.plans.loads import DIMENSIONS, latest_change, load_time_of
 from cardsentry.plans.warehouse import Warehouse
 from cardsentry.sources.inputs import RawInputs
 from cardsentry.sources.scans import scan_terminals
-from cardsentry.sources.snapshots import extract_changed, source_snapshot
+from cardsentry.sources.snapshots import effective_on, extract_changed, source_snapshot
 
 
 @dataclass
@@ -61,16 +61,16 @@ def source_history(inputs: RawInputs, warehouse: Warehouse, days: list[dt.date],
         for source in sources:
             table, key, tracked, _ = DIMENSIONS[source]
             snap = source_snapshot(inputs.source(source), source, day)
-            if incremental:
-                latest = snap.agg(F.max(F.coalesce("update_dt", "create_dt")).alias("m")).first()["m"]
-                latest_ts = None if latest is None else dt.datetime.combine(latest, dt.time())
+            if not incremental and day != days[0]:
+                # A key's snapshot row only changes on the day a newer version takes
+                # effect, and that version is dated that day; every other row of the
+                # snapshot would leave the dimension untouched.
+                batch = effective_on(inputs.source(source), source, day)
+            elif incremental:
+                latest_ts = latest_change(inputs.source(source), day)
                 batch = extract_changed(snap, marks[source], latest_ts)
                 if latest_ts is not None:
                     marks[source] = latest_ts
-            elif day != days[0]:
-                # A key's snapshot row only changes on the day a newer version takes
-                # effect; every other row of the snapshot would leave it untouched.
-                batch = snap.where(F.coalesce("update_dt", "create_dt") == F.lit(day))
             else:
                 batch = snap
             batch = batch.select(key, *tracked)

@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry import schemas
-from cardsentry.functions.cleaning import token_date
 from cardsentry.operators import fraud
 from cardsentry.operators.checks import (LoadError, check_references, check_unique,
                                          require_none)
@@ -49,7 +48,6 @@ DIMENSIONS = {
     "terminals": ("dwh_dim_terminals", "terminal_id",
                   ["terminal_type", "terminal_city", "terminal_address"], "stg_terminals"),
 }
-STEPS = ("stage", "extract", "merge", "facts", "report", "marks", "commit")
 
 
 class LoadInterrupted(RuntimeError):
@@ -365,8 +363,4 @@ def catch_up(loader: DailyLoader, listing: DataFrame, source_day: dt.date | None
         run.days.append(day)
         if day.loaded:
             run.loaded.append(token)
-    return run
-
-
-def token_order(df: DataFrame) -> DataFrame:
-    return df.orderBy(token_date("file_token"))
+    return run
\ No newline at end of file

@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from cardsentry import schemas
 
 APPEND_TABLES = {"dwh_fact_transactions", "dwh_fact_passport_blacklist", "rep_fraud"}
-SNAPSHOT_TABLES = set(schemas.TABLES) - APPEND_TABLES - {"meta_file_load"}
 # Tables a reset empties: file staging, both facts, terminals, the report, the ledger.
 RESET_TABLES = ("stg_transactions", "stg_terminals", "stg_passport_blacklist",
                 "dwh_fact_transactions", "dwh_fact_passport_blacklist", "dwh_dim_terminals",
@@ -148,17 +147,6 @@ class Warehouse:
     def loaded_tokens(self) -> set[str]:
         return {c.file_token for c in self._since_reset("meta_file_load") if c.kind == "day"}
 
-    def snapshot_at(self, table: str, token: str) -> DataFrame:
-        """``table`` as committed by the load of ``token`` (a snapshot table)."""
-        for c in reversed(self._since_reset(table)):
-            if c.kind == "day" and c.file_token == token and table in c.written:
-                return self.read_path(table, c.written[table])
-        return self.empty(table)
-
-    def loads(self) -> list[Commit]:
-        """Day loads since the last reset of the ledger, oldest first."""
-        return [c for c in self._since_reset("meta_file_load") if c.kind == "day"]
-
     def branch(self, root: str, before_token: str | None = None) -> "Warehouse":
         """A new warehouse at ``root`` that starts from this one's committed state.
 

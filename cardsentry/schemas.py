@@ -82,11 +82,5 @@ TABLES: dict[str, T.StructType] = {
     "stg_clients": STG_CLIENTS,
 }
 
-# Maximum text lengths of the warehouse columns (the rest of the text columns: 32).
-DIM_TEXT_LIMITS = {
-    "client_id": 16, "client": 16, "terminal_city": 64, "last_name": 64, "first_name": 64,
-    "patronymic": 64, "terminal_address": 256, "fio": 255, "event_type": 255,
-    "source_table": 64, "file_token": 8, "status": 16,
-}
-STAGING_TEXT_LIMIT = 128
+# Longest text most warehouse columns accept.
 DEFAULT_TEXT_LIMIT = 32

@@ -63,17 +63,6 @@ def changed_at(df: DataFrame) -> F.Column:
     return _changed(df).cast("timestamp_ntz")
 
 
-def next_mark(snapshot: DataFrame, mark: dt.datetime) -> dt.datetime:
-    """The mark to store after extracting from ``snapshot``.
-
-    It is the latest change time over the whole snapshot, even when lower than the
-    current mark; with no dated row at all the mark stays as it is. Only one value
-    reaches the driver.
-    """
-    latest = snapshot.agg(F.max(changed_at(snapshot)).alias("m")).first()["m"]
-    return mark if latest is None else latest
-
-
 def extract_changed(snapshot: DataFrame, mark: dt.datetime, latest: dt.datetime | None) -> DataFrame:
     """Rows of ``snapshot`` changed strictly after ``mark``.
 
@@ -99,3 +88,18 @@ def source_incremental(snapshot: DataFrame, mark: dt.datetime = SEED_MARK
     latest = snapshot.agg(F.max(changed_at(snapshot)).alias("m")).first()["m"]
     extracted = extract_changed(snapshot, mark, latest)
     return extracted, (mark if latest is None else latest)
+
+
+def effective_on(versions: DataFrame, source: str, day: dt.date) -> DataFrame:
+    """Snapshot rows that changed on ``day``: the versions dated exactly that day.
+
+    A version dated ``day`` is always the latest one not after it (a key's versions
+    have distinct dates), so no per-key aggregation is needed; exact repeats
+    collapse. Renamed to staging columns like :func:`source_snapshot`.
+    """
+    _, columns, renames = SOURCE_LAYOUT[source]
+    rows = (versions.where(_changed(versions) == F.lit(day))
+            .select(*columns).dropDuplicates())
+    for old, new in renames.items():
+        rows = rows.withColumnRenamed(old, new)
+    return rows
