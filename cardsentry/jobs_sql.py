@@ -623,3 +623,23 @@ SCD1_CHANGE_SUMMARY_SQL = " UNION ALL ".join([
     _change_counts("accounts", "src_accounts", "account", ["valid_to", "client"]),
     _change_counts("cards", "src_cards", "card_num", ["account"]),
 ])
+
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT transaction_id, file_token, reasons FROM (
+  SELECT transaction_id, file_token, list_filter([
+    CASE WHEN transaction_id IS NULL OR transaction_id = '' THEN 'null_id' END,
+    CASE WHEN {_strip('transaction_date')} IS NULL THEN 'missing_time' END,
+    CASE WHEN {_strip('transaction_date')} IS NOT NULL AND NOT coalesce(
+           regexp_full_match(transaction_date, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+           AND try_cast(transaction_date AS TIMESTAMP) IS NOT NULL, false) THEN 'bad_time' END,
+    CASE WHEN amount IS NOT NULL AND try_cast(replace(amount, ',', '.') AS DECIMAL(18,2)) IS NULL
+         THEN 'bad_amount' END,
+    CASE WHEN coalesce(length(transaction_id) > 32 OR length(oper_type) > 32
+           OR length(oper_result) > 32 OR length({_strip('card_num')}) > 32
+           OR length({_strip('terminal')}) > 32, false) THEN 'long_value' END,
+    CASE WHEN {_strip('card_num')} IS NULL OR {_strip('terminal')} IS NULL THEN 'missing_ref' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM card_transactions)
+WHERE len(reasons) > 0
+"""

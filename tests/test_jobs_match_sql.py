@@ -47,6 +47,7 @@ CASES = {
     "affected_cards": jobs_sql.AFFECTED_CARDS_SQL,
     "scd1_clients": jobs_sql.SCD1_CLIENTS_SQL,
     "scd1_terminals": jobs_sql.SCD1_TERMINALS_SQL,
+    "quarantine_bad_rows": jobs_sql.QUARANTINE_BAD_ROWS_SQL,
 }
 # Their inputs at the odd scale hold an account naming no client, which fails a day.
 CLEAN_ONLY = {
