@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: ANSI casts (bad amounts fail loudly), a fixed
 # session zone (all stored times are TIMESTAMP_NTZ anyway), and adaptive execution so
@@ -63,6 +63,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint root and return it as read back.
+
+    Cuts the lineage: later steps, and tasks rerun after a lost executor, read the files.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def input_path(base: str, table: str) -> str:
     """Parquet path of one input table inside an input folder."""
     return os.path.join(base, f"{table}.parquet")

@@ -99,3 +99,19 @@ def test_identity_rings_match_union_find(spark):
     got = {r.client_id: (r.ring_id, r.ring_size)
            for r in jobs.shared_identity_rings(spark, folder).collect()}
     assert got == want
+
+
+def test_long_chains_are_one_component(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(130)] + [(500, 501), (501, 500), (7000, 7000)],
+                                  "src long, dst long")
+    got = {r["vertex"]: r["component"] for r in graph.connected_components(edges).collect()}
+    assert got == {i: 0 for i in range(131)} | {500: 500, 501: 500}
+
+
+def test_communities_hold_cards_and_terminals(spark):
+    tx = spark.createDataFrame([("a", "x")] * 3 + [("b", "x")] * 2 + [("c", "z")] * 3 + [("d", "z")],
+                               "card_num string, terminal string")
+    groups: dict = {}
+    for r in graph.card_terminal_communities(tx).collect():
+        groups.setdefault(r["community"], set()).add(r["node"])
+    assert sorted(map(sorted, groups.values())) == [["a", "b", "x"], ["c", "d", "z"]]
