@@ -1,8 +1,8 @@
 """Benchmark passages inside documents, by a prefix-filtered containment join.
 
 A document contains a window of benchmark words only if it contains the window's rarest
-word. So only those words, chosen by how often the documents use them, are looked up.
-Each hit fixes where the item would have to begin in the document; that alignment must
+words. So only those are looked up: the few rarest of the benchmark itself, and of these
+the one that the documents use least. Each hit fixes where the item would have to begin in the document; that alignment must
 then hold for whole windows, word by word.
 """
 
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from cardsentry.session import stored
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+NO_WORD_RANGES = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+NO_WORD = "".join(c for c in map(chr, range(128)) if not (c.isdigit() or c.islower()))
 WINDOW_WORDS = 13
+PREFIX_WORDS = 3
 
 
 def benchmark_words(text: Column) -> Column:
@@ -24,7 +26,11 @@ def benchmark_words(text: Column) -> Column:
     plain = F.length(text) == F.octet_length(text)
     lowered = F.when(plain, F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), F.lit(0))
+    # Splitting is far quicker than extracting each word, but leaves an empty string where
+    # the text begins or ends between words.
+    trimmed = F.btrim(F.coalesce(lowered, F.lit("")), F.lit(NO_WORD))
+    return F.when(trimmed != "", F.split(trimmed, f"[{NO_WORD_RANGES}]+")).otherwise(
+        F.array().cast("array<string>"))
 
 
 def _small(df: DataFrame, rows: int, most: int = 1_000_000) -> DataFrame:
@@ -32,25 +38,22 @@ def _small(df: DataFrame, rows: int, most: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if rows <= most else df
 
 
-def _anchors(items: DataFrame, words: DataFrame) -> DataFrame:
-    """``(word, item, at)``: for every window of every item the place of its rarest word.
+def _prefixes(items: DataFrame) -> DataFrame:
+    """``(item, begin, at, word)``: each window's rarest words by the benchmark's own count.
 
-    ``words`` has one ``word`` per word of the corpus. Neighbouring windows mostly share
-    their rarest word, so an item keeps a few places.
+    ``word`` is hashed. Of equally rare words the longest come first.
     """
-    vocabulary = stored(items.select(F.explode("words").alias("word")).distinct(), "vocabulary")
-    used = (words.join(_small(vocabulary, vocabulary.count()), "word")
-            .groupBy("word").agg(F.count(F.lit(1)).alias("used")))
     begins = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("n")))
     places = (items.select("item", "n", "words", begins.alias("begin"))
               .select("item", "begin", F.posexplode(F.slice("words", F.col("begin") + 1, F.col("n")))
                       .alias("at", "word"))
-              .select("item", (F.col("begin") + F.col("at")).alias("at"), "begin", "word"))
-    return (places.join(used, "word")  # a window with a word that no document has cannot occur
-            .groupBy("item", "begin")
-            .agg(F.min(F.struct("used", "at", "word")).alias("rarest"), F.count(F.lit(1)).alias("found"))
-            .join(items.select("item", "n"), "item").where(F.col("found") == F.col("n"))
-            .select("rarest.word", "item", "rarest.at").distinct())
+              .select("item", "begin", (F.col("begin") + F.col("at")).alias("at"), "word"))
+    used = (items.select(F.explode("words").alias("word")).groupBy("word")
+            .agg(F.count(F.lit(1)).alias("used")))
+    order = F.array_sort(F.collect_list(F.struct("used", -F.length("word"), "at", F.xxhash64("word").alias("word"))))
+    return (places.join(used, "word").groupBy("item", "begin")
+            .agg(F.explode(F.slice(order, 1, PREFIX_WORDS)).alias("p"))
+            .select("item", "begin", "p.at", "p.word"))
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -75,10 +78,18 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
                    .select(F.xxhash64("id", "words").alias("item"), "id", "words",
                            F.least(F.lit(WINDOW_WORDS), F.size("words")).alias("n")), "items")
 
-    exploded = texts.select(F.explode(benchmark_words(F.col("text"))).alias("word"))
-    anchors = stored(_anchors(items, exploded), "anchors")
-    placed = texts.select("key", F.posexplode(benchmark_words(F.col("text"))).alias("place", "word"))
-    aligned = (placed.join(_small(anchors, anchors.count()), "word")
+    prefixes = stored(_prefixes(items), "prefixes")
+    vocabulary = prefixes.select("word").distinct()
+    words = (texts.select("key", F.posexplode(benchmark_words(F.col("text"))).alias("place", "word"))
+             .select("key", "place", F.xxhash64("word").alias("word")))
+    places = stored(words.join(_small(vocabulary, vocabulary.count()), "word"), "places")
+    # Of each window's prefix only the word that the documents use least is needed.
+    # A window with a prefix word that no document has cannot occur.
+    used = places.groupBy("word").agg(F.count(F.lit(1)).alias("used"))
+    anchors = (prefixes.join(used, "word", "left").groupBy("item", "begin")
+               .agg(F.min(F.struct(F.coalesce("used", F.lit(0)).alias("used"), "at", "word")).alias("rarest"))
+               .where("rarest.used > 0").select("item", "rarest.at", "rarest.word").distinct())
+    aligned = (places.join(anchors, "word")
                .select("key", "item", (F.col("place") - F.col("at")).alias("begin")).distinct())
     candidates = (aligned.join(items, "item").groupBy("key")
                   .agg(F.collect_list(F.struct("begin", "id", "n", "words")).alias("tries")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsentry.llm.decontaminate import find_contamination
 from cardsentry.llm.secrets import find_secrets
 from cardsentry.session import input_path
 
@@ -11,3 +12,9 @@ from cardsentry.session import input_path
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, see :func:`find_secrets`."""
     return find_secrets(spark.read.parquet(input_path(folder, "documents")))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark items, see :func:`find_contamination`."""
+    return find_contamination(spark.read.parquet(input_path(folder, "documents")),
+                              spark.read.parquet(input_path(folder, "benchmark")))
