@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.llm.sizes import small
 from cardsentry.session import stored
 
 NO_WORD_RANGES = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
@@ -33,11 +34,6 @@ def benchmark_words(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
-def _small(df: DataFrame, rows: int, most: int = 1_000_000) -> DataFrame:
-    """Broadcast a table of a counted size; beyond ``most`` rows Spark joins as it sees fit."""
-    return F.broadcast(df) if rows <= most else df
-
-
 def _prefixes(items: DataFrame) -> DataFrame:
     """``(item, begin, at, word)``: each window's rarest words by the benchmark's own count.
 
@@ -82,7 +78,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
     vocabulary = prefixes.select("word").distinct()
     words = (texts.select("key", F.posexplode(benchmark_words(F.col("text"))).alias("place", "word"))
              .select("key", "place", F.xxhash64("word").alias("word")))
-    places = stored(words.join(_small(vocabulary, vocabulary.count()), "word"), "places")
+    places = stored(words.join(small(vocabulary, vocabulary.count()), "word"), "places")
     # Of each window's prefix only the word that the documents use least is needed.
     # A window with a prefix word that no document has cannot occur.
     used = places.groupBy("word").agg(F.count(F.lit(1)).alias("used"))
@@ -98,7 +94,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
     rows = (documents.select(F.xxhash64(id_col).alias("_key"), F.col(id_col).alias("_id"),
                              F.struct(*keep, F.lit(0)).alias("_kept"),
                              benchmark_words(F.col(text_col)).alias("_words"))
-            .join(_small(candidates, candidates.count(), 10_000), F.col("_key") == F.col("key"), "left"))
+            .join(small(candidates, candidates.count(), 10_000), F.col("_key") == F.col("key"), "left"))
 
     def occurring(t: Column) -> Column:
         """Places in the document where a whole window of the aligned item stands."""
