@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.llm.decontaminate import find_contamination
+from cardsentry.llm.lines import drop_repeated_lines
 from cardsentry.llm.secrets import find_secrets
+from cardsentry.llm.shards import reshard
 from cardsentry.session import input_path
 
 
@@ -18,3 +20,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark items, see :func:`find_contamination`."""
     return find_contamination(spark.read.parquet(input_path(folder, "documents")),
                               spark.read.parquet(input_path(folder, "benchmark")))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without repeated lines, see :func:`drop_repeated_lines`."""
+    docs = spark.read.parquet(input_path(folder, "documents"))
+    return drop_repeated_lines(docs).select("doc_id", "text", "n_lines", "n_dropped")
+
+
+def even_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents kept by source, spread evenly over 40 shards, see :func:`reshard`."""
+    return reshard(spark.read.parquet(input_path(folder, "documents")), "source", 40)
