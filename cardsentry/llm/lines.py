@@ -3,9 +3,9 @@
 Equal lines meet by their hash. For near copies, each line stands for itself and for all
 its variants with one word left out (its deletion neighbourhood). Two lines that share a
 variant made by leaving out the word at the same place differ in that word only; a line
-that equals a variant of another one lacks one word of it. Only lines that share their
-first or last words with another line of about the same length can have such a partner,
-so only these are spelt out. Groups are reduced to their earliest line and never paired.
+that equals a variant of another one lacks one word of it. A single change leaves the
+first or the second half of a line as it was, so only lines that share a half with another
+line are spelt out. Groups are reduced to their earliest line and never paired.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from cardsentry.session import stored
 
 MIN_WORDS = 3
 NEAR_WORDS = 10
-END_WORDS = 5
 
 
 def _lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -28,14 +27,21 @@ def _lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.withColumn("line", F.btrim("line", F.lit(" \t\r")))
 
 
+def _halves(line: Column, words: Column) -> Column:
+    """Hashes of a line's first and last words, just under half of them each.
+
+    Lines of n and n + 1 words agree in one of the two halvings, whichever n is.
+    """
+    sizes = F.array_distinct(F.array(F.floor(words / 2), F.floor((words + 1) / 2)))
+    return F.flatten(F.transform(sizes, lambda h: F.array(*(
+        F.xxhash64(F.lit(side), h, F.call_function("substring_index", line, F.lit(" "), (side * (h - 1)).cast("int")))
+        for side in (1, -1)))))
+
+
 def _suspects(distinct: DataFrame) -> DataFrame:
-    """Lines sharing their first or last words, and nearly their length, with another one."""
-    half = F.floor(F.col("words") / 2), F.floor((F.col("words") + 1) / 2)
-    ends = F.array(*(F.xxhash64(F.lit(n), end, size) for n, (end, size) in enumerate(
-        (e, h) for e in ("head", "tail") for h in half)))
-    # Lines of n and n + 1 words agree in one of the halves, whichever n is.
-    met = (distinct.where(F.col("words") >= NEAR_WORDS).select("first", F.explode(ends).alias("end"))
-           .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("end"))))
+    """Lines that share a half with another line."""
+    met = (distinct.select("first", F.explode("halves").alias("half"))
+           .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("half"))))
     return met.where("n > 1").select("first").distinct()
 
 
@@ -92,17 +98,15 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id",
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     told = stored(said.select(
         F.struct("id", "key", "no").alias("place"), F.xxhash64("line").alias("hash"), F.hash("line").alias("more"),
-        F.when(near, spaces + 1).alias("words"),
-        F.when(near, F.xxhash64(F.substring_index(line, " ", END_WORDS))).alias("head"),
-        F.when(near, F.xxhash64(F.substring_index(line, " ", -END_WORDS))).alias("tail")), "lines")
+        F.when(near, _halves(line, spaces + 1)).alias("halves")), "lines")
     distinct = stored(told.groupBy("hash", "more").agg(
-        F.min("place").alias("first"), *(F.min(c).alias(c) for c in ("words", "head", "tail"))), "distinct")
+        F.min("place").alias("first"), F.min("halves").alias("halves")), "distinct")
 
     suspects = stored(_suspects(distinct), "suspects")
     spelt = (_lines(documents, id_col, text_col).withColumn("first", F.struct("id", "key", "no"))
              .join(small(suspects, suspects.count()), "first").select("first", "line").distinct())
     near_repeats = _near_repeats(stored(spelt, "spelt")).withColumn("near", F.lit(True))
-    fate = distinct.join(near_repeats, "first", "left").select("hash", "more", "first", "near")
+    fate = distinct.drop("halves").join(near_repeats, "first", "left")
     dropped = (told.join(fate, ["hash", "more"])
                .where(F.col("near") | (F.col("place") != F.col("first")))
                .groupBy(F.col("place.id").alias("_id"), F.col("place.key").alias("_key"))
