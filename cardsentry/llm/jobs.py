@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsentry.llm.decontaminate import find_contamination
 from cardsentry.llm.lines import drop_repeated_lines
+from cardsentry.llm.near_texts import near_duplicates
+from cardsentry.llm.near_vectors import near_vectors
+from cardsentry.llm.pieces import encode_documents
+from cardsentry.llm.quality import score_quality
 from cardsentry.llm.secrets import find_secrets
 from cardsentry.llm.shards import reshard
 from cardsentry.session import input_path
@@ -31,3 +35,24 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents kept by source, spread evenly over 40 shards, see :func:`reshard`."""
     return reshard(spark.read.parquet(input_path(folder, "documents")), "source", 40)
+
+
+def vector_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label, see :func:`near_vectors`."""
+    return near_vectors(spark.read.parquet(input_path(folder, "embeddings")))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, see :func:`score_quality`."""
+    return score_quality(spark.read.parquet(input_path(folder, "documents")),
+                         spark.read.parquet(input_path(folder, "labels")))
+
+
+def text_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of near-duplicate documents, see :func:`near_duplicates`."""
+    return near_duplicates(spark.read.parquet(input_path(folder, "documents")))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as piece ids, see :func:`encode_documents`."""
+    return encode_documents(spark.read.parquet(input_path(folder, "documents")))
