@@ -8,6 +8,7 @@ from cardsentry.llm.decontaminate import find_contamination
 from cardsentry.llm.lines import drop_repeated_lines
 from cardsentry.llm.near_texts import near_duplicates
 from cardsentry.llm.near_vectors import near_vectors
+from cardsentry.llm.personal import find_personal_data
 from cardsentry.llm.pieces import encode_documents
 from cardsentry.llm.quality import score_quality
 from cardsentry.llm.secrets import find_secrets
@@ -56,3 +57,8 @@ def text_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as piece ids, see :func:`encode_documents`."""
     return encode_documents(spark.read.parquet(input_path(folder, "documents")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, see :func:`find_personal_data`."""
+    return find_personal_data(spark.read.parquet(input_path(folder, "documents")))
