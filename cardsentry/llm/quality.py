@@ -16,6 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsentry.llm.sizes import small
 from cardsentry.session import stored
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÄÇÈÉÊËÍÎÏÑÓÔÖÚÛÜ"
@@ -104,11 +105,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame) -> tuple[RuleModel, DataFrame]:
-    """The rule model, and ``(doc_id, stats)`` of every document, stored.
+    """The rule model, and ``(doc_id, key, stats)`` of every document, stored.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0, 1 or null).
+    ``key`` tells texts of one id apart. ``labels`` has ``doc_id`` and ``quality`` (0, 1 or null).
     """
-    stats = stored(documents.select("doc_id", text_stats(F.col("text")).alias("stats")), "stats")
+    stats = stored(documents.select("doc_id", F.xxhash64("text").alias("key"),
+                                    text_stats(F.col("text")).alias("stats")), "stats")
     marked = labels.select("doc_id", F.col("quality").alias("label"))
     return learn_rules(stats.join(marked, "doc_id").where(~held_out(F.col("doc_id")))), stats
 
@@ -128,5 +130,10 @@ def score_quality(documents: DataFrame, labels: DataFrame, least: float = 0.3) -
 
 def keep_good(documents: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """The documents that score at least ``least``, with their columns unchanged."""
-    model, _ = learn_quality(documents, labels)
-    return documents.where(model.score(text_stats(F.col("text"))) >= least)
+    model, stats = learn_quality(documents, labels)
+    # The statistics are stored, so that the rules read them rather than the text again.
+    poor = (stats.where(model.score(F.col("stats")) < least)
+            .select(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).distinct())
+    poor = stored(poor, "poor")
+    return documents.join(small(poor, poor.count()), F.col("doc_id").eqNullSafe(F.col("_id"))
+                          & (F.xxhash64("text") == F.col("_key")), "left_anti")
