@@ -81,52 +81,39 @@ facts AS (
     WHERE trans_id IS NOT NULL
       AND card_num IN (SELECT card_num FROM cards)
       AND terminal IN (SELECT terminal_id FROM terminals)) WHERE rn = 1),
+holders AS (
+  SELECT card_num, valid_to, passport_num, passport_valid_to, phone,
+         array_to_string(list_filter([last_name, first_name, patronymic], lambda x: x IS NOT NULL), ' ') AS fio
+  FROM cards JOIN accounts USING (account_num) JOIN clients ON client_id = client),
 tx AS (
-  SELECT f.trans_id, f.trans_date, f.card_num, f.oper_type, f.amt, f.oper_result, f.terminal,
-         t.terminal_city, a.valid_to, cl.passport_num, cl.passport_valid_to,
-         concat_ws(' ', cl.last_name, cl.first_name, cl.patronymic) AS fio, cl.phone
-  FROM facts f
-  JOIN cards c ON c.card_num = f.card_num
-  JOIN accounts a ON a.account_num = c.account_num
-  JOIN clients cl ON cl.client_id = a.client
-  LEFT JOIN terminals t ON t.terminal_id = f.terminal),
-ev_passport AS (
-  SELECT trans_id, card_num, trans_date AS event_dt, passport_num AS passport, fio, phone,
-         'Операция по просроченному или заблокированному паспорту' AS event_type
-  FROM tx
-  WHERE (passport_valid_to IS NOT NULL AND trans_date::DATE > passport_valid_to)
-     OR EXISTS (SELECT 1 FROM blacklist b
-                WHERE b.passport_num = tx.passport_num AND b.entry_dt <= tx.trans_date::DATE)),
-ev_contract AS (
-  SELECT trans_id, card_num, trans_date AS event_dt, passport_num AS passport, fio, phone,
-         'Операция при недействующем договоре' AS event_type
-  FROM tx WHERE valid_to IS NOT NULL AND trans_date::DATE > valid_to),
-ev_city AS (
-  SELECT trans_id, card_num, trans_date AS event_dt, passport_num AS passport, fio, phone,
-         'Операции в разных городах в течение 1 часа' AS event_type
-  FROM (
-    SELECT *, lag(trans_date) OVER w AS prev_dt, lag(terminal_city) OVER w AS prev_city
-    FROM tx WHERE oper_result = 'SUCCESS' AND trans_date IS NOT NULL
-    WINDOW w AS (PARTITION BY card_num ORDER BY trans_date, trans_id))
-  WHERE prev_dt IS NOT NULL AND prev_city IS NOT NULL AND terminal_city IS NOT NULL
-    AND terminal_city <> prev_city AND trans_date - prev_dt <= INTERVAL 1 HOUR),
-chains AS (
-  SELECT *, lag(oper_result, 1) OVER w AS r1, lag(oper_result, 2) OVER w AS r2,
-         lag(oper_result, 3) OVER w AS r3, lag(amt, 1) OVER w AS a1, lag(amt, 2) OVER w AS a2,
-         lag(amt, 3) OVER w AS a3, lag(trans_date, 3) OVER w AS t3
-  FROM tx WHERE trans_date IS NOT NULL
-  WINDOW w AS (PARTITION BY card_num ORDER BY trans_date, trans_id)),
+  SELECT facts.*, terminal_city, holders.* EXCLUDE (card_num, phone), phone
+  FROM facts JOIN holders USING (card_num) LEFT JOIN terminals ON terminal_id = terminal),
+listings AS (SELECT passport_num, min(entry_dt) AS listed_dt FROM blacklist GROUP BY ALL),
+-- Every dated transaction with the latest success before it and with itself and the three before it.
+told AS (
+  SELECT tx.*, trans_date::DATE AS on_day, listed_dt,
+         last_value(CASE oper_result WHEN 'SUCCESS' THEN {{'at': trans_date, 'city': terminal_city}} END IGNORE NULLS)
+           OVER (so_far ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS success,
+         list({{'said': oper_result, 'amt': amt, 'at': trans_date}})
+           OVER (so_far ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS run
+  FROM tx LEFT JOIN listings USING (passport_num) WHERE trans_date IS NOT NULL
+  WINDOW so_far AS (PARTITION BY card_num ORDER BY trans_date, trans_id)),
 chain_hits AS (
-  SELECT * FROM chains
-  WHERE oper_result = 'SUCCESS' AND r1 = 'REJECT' AND r2 = 'REJECT' AND r3 = 'REJECT'
-    AND amt < a1 AND a1 < a2 AND a2 < a3 AND t3 IS NOT NULL),
-ev_amount AS (
-  SELECT trans_id, card_num, trans_date AS event_dt, passport_num AS passport, fio, phone,
-         'Попытка подбора суммы (цепочка за 20 минут)' AS event_type
-  FROM chain_hits WHERE trans_date - t3 <= INTERVAL 20 MINUTE),
+  SELECT *, run[1].at AS t3 FROM told
+  WHERE list_transform(run, lambda x: x.said) = ['REJECT', 'REJECT', 'REJECT', 'SUCCESS']
+    AND run[1].amt > run[2].amt AND run[2].amt > run[3].amt AND run[3].amt > run[4].amt),
 all_events AS (
-  SELECT * FROM ev_passport UNION ALL SELECT * FROM ev_contract
-  UNION ALL SELECT * FROM ev_city UNION ALL SELECT * FROM ev_amount),
+  SELECT trans_id, card_num, trans_date AS event_dt, passport_num AS passport, fio, phone,
+         unnest(list_filter([
+           CASE WHEN on_day > passport_valid_to OR on_day >= listed_dt
+                THEN 'Операция по просроченному или заблокированному паспорту' END,
+           CASE WHEN on_day > valid_to THEN 'Операция при недействующем договоре' END,
+           CASE WHEN oper_result = 'SUCCESS' AND terminal_city <> success.city
+                 AND trans_date <= success.at + INTERVAL 1 HOUR
+                THEN 'Операции в разных городах в течение 1 часа' END,
+           CASE WHEN trans_id IN (SELECT trans_id FROM chain_hits WHERE trans_date <= t3 + INTERVAL 20 MINUTE)
+                THEN 'Попытка подбора суммы (цепочка за 20 минут)' END], lambda x: x IS NOT NULL)) AS event_type
+  FROM told),
 report AS (
   SELECT event_dt, passport,
          arg_min(fio, (fio IS NULL, fio, phone IS NULL, phone)) AS fio,
@@ -138,11 +125,13 @@ report AS (
 
 ONE_SHOT = one_shot_ctes()
 
-ENRICH_TRANSACTIONS_SQL = ONE_SHOT + "SELECT * FROM tx"
-FRAUD_PASSPORT_SQL = ONE_SHOT + "SELECT event_dt, passport, fio, phone, event_type FROM ev_passport"
-FRAUD_CONTRACT_SQL = ONE_SHOT + "SELECT event_dt, passport, fio, phone, event_type FROM ev_contract"
-FRAUD_CITY_HOP_SQL = ONE_SHOT + "SELECT event_dt, passport, fio, phone, event_type FROM ev_city"
-FRAUD_AMOUNT_GUESSING_SQL = ONE_SHOT + "SELECT event_dt, passport, fio, phone, event_type FROM ev_amount"
+ENRICH_TRANSACTIONS_SQL = ONE_SHOT + """
+SELECT trans_id, trans_date, card_num, oper_type, amt, oper_result, terminal, terminal_city, valid_to,
+       passport_num, passport_valid_to, fio, phone FROM tx"""
+FRAUD_PASSPORT_SQL = ONE_SHOT + "SELECT event_dt, passport, fio, phone, event_type FROM all_events WHERE event_type LIKE '%паспорту'"
+FRAUD_CONTRACT_SQL = ONE_SHOT + "SELECT event_dt, passport, fio, phone, event_type FROM all_events WHERE event_type LIKE '%договоре'"
+FRAUD_CITY_HOP_SQL = ONE_SHOT + "SELECT event_dt, passport, fio, phone, event_type FROM all_events WHERE event_type LIKE '%часа'"
+FRAUD_AMOUNT_GUESSING_SQL = ONE_SHOT + "SELECT event_dt, passport, fio, phone, event_type FROM all_events WHERE event_type LIKE '%минут)'"
 FRAUD_REPORT_SQL = ONE_SHOT + "SELECT * FROM report"
 
 
