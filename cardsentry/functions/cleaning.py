@@ -16,7 +16,7 @@ WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
               "\u2028\u2029\u202f\u205f\u3000")
 
 # Transaction file times: exactly ``yyyy-MM-dd HH:mm:ss``.
-FILE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+FILE_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Batch tokens name a day as DDMMYYYY.
 TOKEN_FORMAT = "ddMMyyyy"

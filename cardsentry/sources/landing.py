@@ -13,9 +13,9 @@ from cardsentry.functions.cleaning import token_date
 
 # File names of a day's delivery; the token is eight ASCII digits, DDMMYYYY.
 FILE_KINDS = {
-    "transactions": r"^transactions_([0-9]{8})\.txt$",
-    "terminals": r"^terminals_([0-9]{8})\.xlsx$",
-    "blacklist": r"^passport_blacklist_([0-9]{8})\.xlsx$",
+    "transactions": r"^transactions_([0-9]{8})\.txt\z",
+    "terminals": r"^terminals_([0-9]{8})\.xlsx\z",
+    "blacklist": r"^passport_blacklist_([0-9]{8})\.xlsx\z",
 }
 
 
