@@ -405,7 +405,7 @@ def caught_up(spark: SparkSession, folder: str) -> tuple[Warehouse, loads.RunRes
     root, _ = _warehouse_root(spark, folder, "catch_up")
     raw = read_inputs(spark, folder)
     wh = Warehouse(spark, root)
-    run = loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=SPAN_END)
+    run = loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=SPAN_END).checked()
     _RUNS[(os.path.abspath(folder), "catch_up")] = (root, run)
     return wh, run
 
@@ -520,7 +520,7 @@ def reset_replay(spark: SparkSession, folder: str) -> DataFrame:
         wh = base.branch(root)
         wh.reset()
         raw = read_inputs(spark, folder)
-        run = loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=SPAN_END)
+        run = loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=SPAN_END).checked()
         _RUNS[(os.path.abspath(folder), "reset_replay")] = (root, run)
     return wh.read("rep_fraud")
 
@@ -533,7 +533,8 @@ def resume_after_failure(spark: SparkSession, folder: str,
     branch taken just before that day); the day is then stopped after the given
     step, and a second catch-up finishes the work.
     """
-    root, done = _warehouse_root(spark, folder, "resume")
+    kind = "resume-" + "-".join(stop_at)
+    root, done = _warehouse_root(spark, folder, kind)
     wh = Warehouse(spark, root)
     if not done:
         base, _ = caught_up(spark, folder)
@@ -542,8 +543,8 @@ def resume_after_failure(spark: SparkSession, folder: str,
         loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=SPAN_END,
                        stop_at=stop_at)
         wh = Warehouse(spark, root)
-        run = loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=SPAN_END)
-        _RUNS[(os.path.abspath(folder), "resume")] = (root, run)
+        run = loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=SPAN_END).checked()
+        _RUNS[(os.path.abspath(folder), kind)] = (root, run)
         wh = Warehouse(spark, root)
     return wh.read("rep_fraud")
 

@@ -7,12 +7,12 @@ All four rules are evaluated in one pass over the enriched transactions:
   sequence, so they share one window ordered by ``(trans_date, trans_id)``.
 
 A card's sequence is normally one window partition. Cards that hold a large share of
-all rows (a settlement card may hold a tenth of them) are split into fixed time
-buckets instead, and each bucket also receives a *halo*: the rows of the hour before
-it. Every rule looks back at most one hour, so each row of a bucket sees exactly the
-predecessors it needs; halo rows only serve as predecessors and are dropped after the
-window. The set of such hot cards has a fixed maximum size, which is what makes
-broadcasting it safe.
+all rows (a settlement card may hold a tenth of them) are split into time buckets
+instead, the narrower the more rows they have. Each bucket also receives a *halo*: the
+rows of the hour before it. Every rule looks back at most one hour, so each row of a
+bucket sees exactly the predecessors it needs; halo rows only serve as predecessors and
+are dropped after the window. The bucket width travels with the card's profile, so
+splitting adds no join to the facts.
 """
 
 from __future__ import annotations
@@ -39,23 +39,19 @@ CHAIN_LENGTH = 3
 
 @dataclass(frozen=True)
 class SkewPolicy:
-    """How to split the sequences of very busy cards.
+    """How to split the sequences of busy cards.
 
-    A card is hot when it has at least ``hot_min_rows`` rows; at most
-    ``max_hot_cards`` of the busiest are treated so. Hot cards are cut into ``bucket_seconds`` buckets,
-    each with a halo of ``halo_seconds`` (at least the longest rule horizon).
+    Every card with more than ``task_rows`` rows is cut into time buckets of about that
+    many rows. A bucket is never shorter than its halo of ``halo_seconds``, which covers
+    the longest rule horizon.
     """
 
-    hot_min_rows: int = 200_000
-    max_hot_cards: int = 10_000
-    bucket_seconds: int = 6 * 3600
+    task_rows: int = 200_000
     halo_seconds: int = 3600
 
     def __post_init__(self) -> None:
         if self.halo_seconds < CITY_HOP_SECONDS:
             raise ValueError("halo must cover the one-hour city-hop horizon")
-        if self.bucket_seconds < self.halo_seconds:
-            raise ValueError("buckets must be at least as long as the halo")
 
 
 DEFAULT_SKEW = SkewPolicy()
@@ -87,17 +83,19 @@ def card_profiles(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
     return prof
 
 
-def enrich(facts: DataFrame, profiles: DataFrame, terminals: DataFrame) -> DataFrame:
+def enrich(facts: DataFrame, profiles: DataFrame, terminals: DataFrame,
+           keep: tuple[str, ...] = ()) -> DataFrame:
     """Attach the card profile and the terminal's city to every fact.
 
     Facts without a profile are dropped (inner join); an unknown terminal gives a
-    NULL city (left join). Extra profile columns such as ``listed_from`` pass through.
+    NULL city (left join). Extra profile columns such as ``listed_from`` pass through,
+    and so do the fact columns named in ``keep``.
     """
     term = terminals.select(F.col("terminal_id").alias("terminal"), "terminal_city")
     extra = [c for c in profiles.columns if c not in ENRICHED_COLUMNS]
     return (facts.join(profiles, "card_num")
             .join(term, "terminal", "left")
-            .select(*ENRICHED_COLUMNS, *extra))
+            .select(*ENRICHED_COLUMNS, *extra, *keep))
 
 
 def _epoch_seconds(ts: Column) -> Column:
@@ -111,49 +109,44 @@ def _micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def hot_cards(card_values: DataFrame, policy: SkewPolicy) -> DataFrame:
-    """The busiest cards: at least ``hot_min_rows`` rows, at most ``max_hot_cards``.
+def bucket_widths(rows: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+    """``(card_num, seq_seconds)``: the bucket width of every card that is split.
 
-    ``card_values`` is any cheap column of card numbers with the judged rows'
-    distribution (for example the fact table's ``card_num``). Counting is a
-    map-side-combined aggregation and the top-K cut makes the result's size a
-    constant, so it may be broadcast. Which cards are split never changes results,
-    only how evenly the work spreads.
+    ``rows`` are any rows with ``card_num`` and ``trans_date`` that are spread like those to
+    judge. Which cards are split never changes results, only how evenly the work spreads.
     """
-    counts = card_values.groupBy("card_num").agg(F.count(F.lit(1)).alias("n"))
-    return (counts.where(F.col("n") >= F.lit(policy.hot_min_rows))
-            .orderBy(F.desc("n"), "card_num")
-            .limit(policy.max_hot_cards)
-            .select("card_num"))
+    seconds = _epoch_seconds(F.col("trans_date")).cast("double")
+    per_card = (rows.where(F.col("trans_date").isNotNull()).groupBy("card_num")
+                .agg(F.count(F.lit(1)).alias("_n"), F.stddev_pop(seconds).alias("_spread")))
+    # Evenly spread times cover sqrt(12) standard deviations; a few odd dates hardly count.
+    width = F.col("_spread") * F.lit(12 ** 0.5 * policy.task_rows) / F.col("_n")
+    return (per_card.where(F.col("_n") > F.lit(policy.task_rows))
+            .select("card_num", F.greatest(F.ceil(width), F.lit(policy.halo_seconds))
+                    .cast("long").alias("seq_seconds")))
 
 
-def with_sequence_buckets(rows: DataFrame, policy: SkewPolicy = DEFAULT_SKEW,
-                          hot: DataFrame | None = None) -> DataFrame:
+def with_sequence_buckets(rows: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
     """Assign each row to a sequence partition ``(card_num, seq_bucket)``.
 
-    Rows of ordinary cards get bucket 0. Rows of hot cards get their time bucket,
-    and rows within ``halo_seconds`` of the next bucket's start are copied into that
-    bucket with ``seq_halo`` set. Only rows with a time are expected here.
+    Rows of ordinary cards get bucket 0. Rows of split cards get their time bucket, and
+    rows within ``halo_seconds`` of the next bucket's start are copied into that bucket
+    with ``seq_halo`` set. Widths are looked up unless ``rows`` carry ``seq_seconds``.
+    Only rows with a time are expected here.
     """
-    if hot is None:
-        hot = hot_cards(rows.select("card_num"), policy)
-    tagged = rows.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "card_num", "left")
-    sec = _epoch_seconds(F.col("trans_date"))
-    width = F.lit(policy.bucket_seconds).cast("long")
+    if "seq_seconds" not in rows.columns:
+        rows = rows.join(bucket_widths(rows, policy), "card_num", "left")
+    sec, width = _epoch_seconds(F.col("trans_date")), F.col("seq_seconds")
     base = F.floor(sec / width)
     near_next = (base + 1) * width - sec <= F.lit(policy.halo_seconds)
-    offsets = F.when(F.col("_hot") & near_next, F.array(F.lit(0), F.lit(1))) \
-        .otherwise(F.array(F.lit(0)))
-    return (tagged
+    offsets = F.when(near_next, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    return (rows
             .withColumn("_off", F.explode(offsets))
-            .withColumn("seq_bucket", F.when(F.col("_hot"), base + F.col("_off"))
-                        .otherwise(F.lit(0).cast("long")))
+            .withColumn("seq_bucket", F.coalesce(base + F.col("_off"), F.lit(0).cast("long")))
             .withColumn("seq_halo", F.col("_off") == 1)
-            .drop("_hot", "_off"))
+            .drop("_off"))
 
 
-def judge(enriched: DataFrame, policy: SkewPolicy = DEFAULT_SKEW,
-          hot: DataFrame | None = None) -> DataFrame:
+def judge(enriched: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
     """Evaluate the four rules; one row per enriched transaction with a time.
 
     Adds boolean ``is_passport``, ``is_contract``, ``is_city_hop`` and
@@ -164,7 +157,7 @@ def judge(enriched: DataFrame, policy: SkewPolicy = DEFAULT_SKEW,
     Rows without a time raise no event and are left out.
     """
     rows = enriched.where(F.col("trans_date").isNotNull())
-    seq = with_sequence_buckets(rows, policy, hot)
+    seq = with_sequence_buckets(rows, policy)
     w = Window.partitionBy("card_num", "seq_bucket").orderBy("trans_date", "trans_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -211,7 +204,7 @@ def judge(enriched: DataFrame, policy: SkewPolicy = DEFAULT_SKEW,
     span_seconds = span.cast("double") / F.lit(1e6)
     guess = chain & (span <= F.lit(AMOUNT_CHAIN_SECONDS * 1_000_000))
 
-    base_cols = [c for c in enriched.columns]
+    base_cols = [c for c in enriched.columns if c != "seq_seconds"]
     return windowed.select(
         *base_cols,
         F.coalesce(is_passport, F.lit(False)).alias("is_passport"),

@@ -88,7 +88,7 @@ def restrict_to_cards(state: WarehouseState, cards: DataFrame) -> WarehouseState
     """The same state with facts only of ``cards`` (``card_num`` column)."""
     facts = state.facts.join(cards.select("card_num").distinct(), "card_num", "left_semi")
     return WarehouseState(state.clients, state.accounts, state.cards, state.terminals,
-                          state.blacklist, facts, card_values=facts.select("card_num"))
+                          state.blacklist, facts)
 
 
 def cards_of_passports(state: WarehouseState, passports: DataFrame) -> DataFrame:
@@ -125,23 +125,17 @@ def hour_of(col: str = "trans_date") -> F.Column:
     return days * 24 + F.hour(c)
 
 
-def rows_near(facts: DataFrame, new_facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows to judge again after ``new_facts`` arrive, and the hours whose flags count.
+def reached_hours(touched: DataFrame) -> DataFrame:
+    """``(card_num, hour, target)``: the hours to judge again after ``touched`` rows changed.
 
-    A new row can change the flags only of rows within the next hour (no rule looks
-    back further), so its hour and the next are *target* hours; judging them needs
-    the hour before as well. Returns ``(context_rows, targets)`` with ``targets`` as
-    ``(card_num, hour)``.
+    A row can change the flags only of rows within the next hour (no rule looks back
+    further), so its hour and the next are *targets*; judging them also needs the hour
+    before, whose own flags stay as they are.
     """
-    touched = (new_facts.where(F.col("trans_date").isNotNull())
-               .select("card_num", hour_of().alias("hour")).distinct())
-    targets = touched.unionByName(
-        touched.select("card_num", (F.col("hour") + 1).alias("hour"))).distinct()
-    context_hours = targets.unionByName(
-        targets.select("card_num", (F.col("hour") - 1).alias("hour"))).distinct()
-    context = (facts.where(F.col("trans_date").isNotNull()).withColumn("hour", hour_of())
-               .join(context_hours, ["card_num", "hour"], "left_semi").drop("hour"))
-    return context, targets
+    near = F.explode(F.array(*(F.struct((hour_of() + F.lit(k)).alias("hour"), F.lit(k >= 0).alias("target"))
+                               for k in (-1, 0, 1))))
+    return (touched.where(F.col("trans_date").isNotNull()).select("card_num", near.alias("_h"))
+            .groupBy("card_num", F.col("_h.hour").alias("hour")).agg(F.max("_h.target").alias("target")))
 
 
 def changed_at(dim: DataFrame, key: str, load_ts) -> DataFrame:
@@ -164,36 +158,34 @@ def load_events(state: WarehouseState, new_facts: DataFrame, new_pairs: DataFram
     the hours such rows reach are judged. Every other event is unchanged, and is
     therefore already in the report.
 
-    ``materialize(name, df)`` may store the small sets used several times (affected
-    cards, target hours) and return them read back, so they are computed once.
+    ``materialize(name, df)`` may store the two small sets used several times (card
+    profiles, reached hours) and return them read back, so they are computed once.
     """
     keep_once = materialize or (lambda name, df: df)
-    prof = fraud.card_profiles(state.cards, state.accounts, state.clients)
-    whole = keep_once("affected_cards", reduce(lambda a, b: a.unionByName(b), [
-        changed_at(state.cards, "card_num", load_ts),
-        prof.join(changed_at(state.accounts, "account_num", load_ts), "account_num",
-                  "left_semi").select("card_num"),
-        prof.join(changed_at(state.clients, "client_id", load_ts), "client_id",
-                  "left_semi").select("card_num"),
-        prof.join(new_pairs.select("passport_num").distinct(), "passport_num",
-                  "left_semi").select("card_num"),
-    ]).distinct())
-    moved = changed_at(state.terminals, "terminal_id", load_ts).select(
-        F.col("terminal_id").alias("terminal"))
-    touched = (new_facts.select("card_num", "trans_date")
-               .unionByName(state.facts.join(moved, "terminal", "left_semi")
-                            .select("card_num", "trans_date")))
-    full_rows = state.facts.join(whole, "card_num", "left_semi")
-    context, targets = rows_near(state.facts.join(whole, "card_num", "left_anti"),
-                                 touched.join(whole, "card_num", "left_anti"))
-    targets = keep_once("target_hours", targets)
-    subset = full_rows.unionByName(context)
-    judged = WarehouseState(state.clients, state.accounts, state.cards, state.terminals,
-                            state.blacklist, subset,
-                            card_values=state.facts.select("card_num")).judged(skew)
-    keep = (judged.withColumn("hour", hour_of())
-            .join(whole.withColumn("_whole", F.lit(True)), "card_num", "left")
-            .join(targets.withColumn("_target", F.lit(True)), ["card_num", "hour"], "left")
-            .where(F.col("_whole").isNotNull() | F.col("_target").isNotNull())
-            .drop("hour", "_whole", "_target"))
-    return fraud.rule_events(keep)
+    changed = {
+        "card_num": changed_at(state.cards, "card_num", load_ts),
+        "account_num": changed_at(state.accounts, "account_num", load_ts),
+        "client_id": changed_at(state.clients, "client_id", load_ts),
+        "passport_num": new_pairs.select("passport_num").distinct(),
+    }
+    profiles = state.profiles()
+    for key, keys in changed.items():
+        profiles = profiles.join(keys.withColumn(f"_by_{key}", F.lit(True)), key, "left")
+    whole = F.coalesce(*(F.col(f"_by_{key}") for key in changed), F.lit(False))
+    profiles = keep_once("profiles", profiles.withColumn("whole", whole)
+                         .drop(*(f"_by_{key}" for key in changed)))
+
+    moved = changed_at(state.terminals, "terminal_id", load_ts).withColumnRenamed("terminal_id", "terminal")
+    hours = keep_once("hours", reached_hours(
+        new_facts.select("card_num", "trans_date").unionByName(
+            state.facts.join(moved, "terminal", "left_semi").select("card_num", "trans_date"))))
+
+    rows = (state.facts.where(F.col("trans_date").isNotNull()).withColumn("hour", hour_of())
+            .join(profiles.where("whole").select("card_num", F.lit(True).alias("_whole")), "card_num", "left")
+            .join(hours, ["card_num", "hour"], "left")
+            .where(F.col("_whole").isNotNull() | F.col("target").isNotNull())
+            .withColumn("counts", F.coalesce("_whole", "target")))
+    widths = fraud.bucket_widths(state.facts, skew)
+    enriched = fraud.enrich(rows, profiles.drop("whole").join(widths, "card_num", "left"),
+                            state.terminals, keep=("counts",))
+    return fraud.rule_events(fraud.judge(enriched, skew).where("counts"))

@@ -99,19 +99,17 @@ class DailyLoader:
 
     def __init__(self, warehouse: Warehouse, inputs: RawInputs,
                  skew: fraud.SkewPolicy = fraud.DEFAULT_SKEW, count_changes: bool = False,
-                 rejudge: str = "auto", full_below: int = 20_000_000):
+                 judge_all: bool = False, live_source: bool = False):
         self.wh = warehouse
         self.inputs = inputs
         self.skew = skew
         self.count_changes = count_changes
-        # How a day's new events are found: "full" judges every stored fact,
-        # "incremental" only what the day changed (see incremental.load_events), and
-        # "auto" judges everything while fewer than ``full_below`` facts are stored,
-        # where one plain pass beats the bookkeeping. All add the same events.
-        if rejudge not in ("auto", "full", "incremental"):
-            raise ValueError(f"unknown rejudge mode {rejudge!r}")
-        self.rejudge = rejudge
-        self.full_below = full_below
+        # A load judges what it changed (see incremental.load_events); ``judge_all`` goes
+        # through every stored fact instead, for example after a rule has changed.
+        self.judge_all = judge_all
+        # Read the sources as they are now, not as they stood at the end of a day.
+        self.live_source = live_source
+        self._latest: dict[tuple[str, dt.date | None], dt.datetime | None] = {}
         self._scanned = {
             "transactions": scans.scan_transactions(inputs.transactions),
             "terminals": scans.scan_terminals(inputs.terminals),
@@ -142,23 +140,23 @@ class DailyLoader:
         marks = {r.source_table: r.last_update_dt
                  for r in self.wh.read("meta_source_load").collect()}
 
-        def one(source: str) -> tuple[str, dt.datetime]:
+        def one(source: str) -> tuple[str | None, dt.datetime]:
             versions = self.inputs.source(source)
             mark = marks.get(source, schemas.SEED_MARK)
-            latest = latest_change(versions, source_day)
+            if self.live_source or (source, source_day) not in self._latest:
+                self._latest[source, source_day] = latest_change(versions, source_day)
+            latest = self._latest[source, source_day]
             if latest is not None and latest <= mark:
-                # No row can be newer than the mark: nothing to scan.
-                rows = self.wh.empty(DIMENSIONS[source][3])
-            else:
-                rows = extract_changed(source_snapshot(versions, source, source_day), mark,
-                                       latest)
+                return None, latest  # no row can be newer than the mark: nothing to stage
+            rows = extract_changed(source_snapshot(versions, source, source_day), mark, latest)
             return self.wh.write(DIMENSIONS[source][3], rows, load_id), \
                 (mark if latest is None else latest)
 
         done = in_parallel([(lambda s=source: one(s)) for source in schemas.SOURCES])
         new_marks: dict[str, dt.datetime] = {}
         for source, (path, mark) in zip(schemas.SOURCES, done):
-            written[DIMENSIONS[source][3]] = path
+            if path:
+                written[DIMENSIONS[source][3]] = path
             new_marks[source] = mark
         return new_marks
 
@@ -167,25 +165,27 @@ class DailyLoader:
         dims: dict[str, DataFrame] = {}
         for name in ("clients", "accounts", "cards", "terminals"):
             table, key, tracked, stg = DIMENSIONS[name]
-            batch = self.wh.read_path(stg, written[stg])
-            if not batch.limit(1).collect():
+            if stg not in written:
                 # Nothing to apply: the dimension stays as the last load committed it.
                 dims[name] = self.wh.read(table)
                 if self.count_changes:
                     result.changes[name], result.extracted[name] = {}, 0
                 continue
-            require_none(check_unique(batch, [key]), f"{key} twice in the {name} batch")
+            batch = self.wh.read_path(stg, written[stg])
+            checks = [(check_unique(batch, [key]), f"{key} twice in the {name} batch")]
             if name == "accounts":
-                require_none(check_references(batch, "client", dims["clients"], "client_id",
-                                              "accounts_client"), "account names unknown client")
+                checks.append((check_references(batch, "client", dims["clients"], "client_id",
+                                                "accounts_client"), "account names unknown client"))
             if name == "cards":
-                require_none(check_references(batch, "account_num", dims["accounts"],
-                                              "account_num", "cards_account"),
-                             "card names unknown account")
+                checks.append((check_references(batch, "account_num", dims["accounts"], "account_num",
+                                                "cards_account"), "card names unknown account"))
             current = self.wh.read(table)
             merged, outcomes = scd1_merge(current, batch.select(key, *tracked), key, tracked,
                                           load_ts)
-            written[table] = self.wh.write(table, merged, load_id)
+            # The rows written beside the checks stay unpublished if one of them fails.
+            *_, written[table] = in_parallel(
+                [(lambda c=check: require_none(*c)) for check in checks]
+                + [lambda: self.wh.write(table, merged, load_id)])
             dims[name] = self.wh.read_path(table, written[table])
             if self.count_changes:
                 counts = {r.status: r["n"] for r in
@@ -205,7 +205,6 @@ class DailyLoader:
             append_unseen(stored, pairs, ["passport_num", "entry_dt"]), load_id)
 
     def _facts(self, load_id: int, written: dict[str, str]) -> None:
-        self._append_blacklist(load_id, written)
         staged = self.wh.read_path("stg_transactions", written["stg_transactions"])
         cards = self._current("dwh_dim_cards", written)
         terms = self._current("dwh_dim_terminals", written)
@@ -213,9 +212,11 @@ class DailyLoader:
                  .join(terms.select(F.col("terminal_id").alias("terminal")), "terminal",
                        "left_semi"))
         first = first_per_key(known, "trans_id", FACT_ORDER)
-        facts = self.wh.read("dwh_fact_transactions")
+        # Of all stored ids only those the day names again are compared.
+        again = self.wh.read("dwh_fact_transactions").select("trans_id").join(
+            staged.select("trans_id"), "trans_id", "left_semi")
         written["dwh_fact_transactions"] = self.wh.write(
-            "dwh_fact_transactions", append_unseen(facts, first, ["trans_id"]), load_id)
+            "dwh_fact_transactions", append_unseen(again, first, ["trans_id"]), load_id)
 
     def _report(self, load_ts: dt.datetime, load_id: int, written: dict[str, str]) -> None:
         def now(table: str) -> DataFrame:
@@ -228,11 +229,7 @@ class DailyLoader:
         state = WarehouseState(now("dwh_dim_clients"), now("dwh_dim_accounts"),
                                now("dwh_dim_cards"), now("dwh_dim_terminals"), blacklist,
                                all_facts)
-        mode = self.rejudge
-        if mode == "auto":
-            stored = self.wh.read("dwh_fact_transactions").count()  # Parquet footers only
-            mode = "full" if stored < self.full_below else "incremental"
-        if mode == "full":
+        if self.judge_all:
             events = state.events(policy=self.skew)
         else:
             events = incremental.load_events(
@@ -258,10 +255,8 @@ class DailyLoader:
         load_id = self.wh.next_load_id()
         written: dict[str, str] = {}
         self._stage(token, load_id, written)
-        for source in schemas.SOURCES:
-            table = DIMENSIONS[source][3]
-            written[table] = self.wh.write(table, self.wh.empty(table), load_id)
-        self.wh.commit(load_id, "stage", written, file_token=token)
+        self.wh.commit(load_id, "stage", written, file_token=token,
+                       cleared=[DIMENSIONS[s][3] for s in schemas.SOURCES])
 
     def append_blacklist(self, token: str) -> None:
         """Stage ``token``'s blacklist workbook and append its unseen pairs."""
@@ -285,7 +280,7 @@ class DailyLoader:
         if token in self.wh.loaded_tokens():
             return result
         load_ts = load_ts or load_time_of(token)
-        source_day = source_day or token_day(token)
+        source_day = None if self.live_source else source_day or token_day(token)
         load_id = self.wh.next_load_id()
         written: dict[str, str] = {}
 
@@ -299,13 +294,14 @@ class DailyLoader:
         step("extract")
         self._merge(load_ts, load_id, written, result)
         step("merge")
-        self._facts(load_id, written)
+        in_parallel([lambda: self._append_blacklist(load_id, written), lambda: self._facts(load_id, written)])
         step("facts")
         self._report(load_ts, load_id, written)
         step("report")
         self._marks(marks, load_ts, load_id, written)
         step("marks")
-        self.wh.commit(load_id, "day", written, file_token=token, processed_dt=load_ts)
+        unchanged = [DIMENSIONS[s][3] for s in schemas.SOURCES if DIMENSIONS[s][3] not in written]
+        self.wh.commit(load_id, "day", written, file_token=token, processed_dt=load_ts, cleared=unchanged)
         result.loaded = True
         return result
 
@@ -340,10 +336,19 @@ class RunResult:
     error: str | None = None
     days: list[DayResult] = field(default_factory=list)
 
+    def checked(self) -> RunResult:
+        """This run, if no day failed."""
+        if self.failed:
+            raise LoadError(f"{self.failed}: {self.error}")
+        return self
+
 
 def catch_up(loader: DailyLoader, listing: DataFrame, source_day: dt.date | None = None,
              stop_at: tuple[str, str] | None = None) -> RunResult:
-    """Load every complete pending day, oldest first; stop at the first failure.
+    """Load every complete pending day, oldest first; stop at the first day that fails a check.
+
+    Errors of Spark itself, such as an amount that does not parse, are raised. Days
+    loaded before one stay, and a second call goes on from there.
 
     ``source_day`` fixes the day the sources are read as of for every load (the
     catch-up runs once, after the span). ``stop_at = (token, step)`` interrupts that
@@ -357,9 +362,6 @@ def catch_up(loader: DailyLoader, listing: DataFrame, source_day: dt.date | None
         except (LoadError, LoadInterrupted) as exc:
             run.failed, run.error = token, str(exc)
             break
-        except Exception as exc:  # a Spark job failed (for example, an amount that does not parse)
-            run.failed, run.error = token, f"{type(exc).__name__}: {exc}"[:2000]
-            break
         run.days.append(day)
         if day.loaded:
             run.loaded.append(token)

@@ -39,15 +39,15 @@ class WarehouseState:
     terminals: DataFrame
     blacklist: DataFrame
     facts: DataFrame
-    # A cheap column of card numbers distributed like the facts, used to find the
-    # busiest cards; defaults to the facts themselves.
-    card_values: DataFrame | None = None
+    # Card numbers and times spread like the facts but cheaper to read, used to split
+    # busy cards; defaults to the facts themselves.
+    card_times: DataFrame | None = None
 
     def judged(self, policy: fraud.SkewPolicy = fraud.DEFAULT_SKEW) -> DataFrame:
         """Enriched facts with the four rule flags (see :func:`fraud.judge`)."""
-        source = self.card_values if self.card_values is not None else self.facts
-        hot = fraud.hot_cards(source.select("card_num"), policy)
-        return fraud.judge(self.enriched(), policy, hot)
+        times = self.card_times if self.card_times is not None else self.facts
+        profiles = self.profiles().join(fraud.bucket_widths(times, policy), "card_num", "left")
+        return fraud.judge(fraud.enrich(self.facts, profiles, self.terminals), policy)
 
     def events(self, rules: list[str] | None = None,
                policy: fraud.SkewPolicy = fraud.DEFAULT_SKEW) -> DataFrame:
@@ -125,7 +125,7 @@ def one_shot_state(inputs: RawInputs, day: dt.date = SPAN_END,
     blacklist = distinct_blacklist(black)
     facts = first_delivery(known_lines(tx, cards, terminals)).select(*FACT_COLUMNS)
     return WarehouseState(clients, accounts, cards, terminals, blacklist, facts,
-                          card_values=tx.select("card_num"))
+                          card_times=tx.select("card_num", "trans_date"))
 
 
 def deduplicated_transactions(inputs: RawInputs) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from cardsentry.operators.checks import LoadError
 from cardsentry.plans import loads
 from cardsentry.plans.warehouse import Warehouse
 from cardsentry.sources.inputs import read_inputs
+from cardsentry.streaming.landing import LISTING, catch_up_stream
 from tests.compare import rows_of_spark
 
 D = dt.date
@@ -147,6 +149,50 @@ def test_reset_keeps_client_side_tables_and_marks(spark, inputs):
     assert wh.read("stg_clients").where(F.lit(True)).count() == 0   # marks kept: nothing re-extracted
 
 
+def test_bad_amount_is_raised_and_earlier_days_stay(spark):
+    folder = tempfile.mkdtemp()
+    raw = build_inputs(spark, folder)
+    # A broken amount, made up for this test.
+    bad = raw.transactions.withColumn("amount", F.when(
+        F.col("file_token") == "02032024", F.lit("12x")).otherwise(F.col("amount")))
+    wh = new_warehouse(spark)
+    with pytest.raises(Exception, match="12x"):
+        loads.catch_up(loads.DailyLoader(wh, replace(raw, transactions=bad)), raw.landing,
+                       source_day=D(2024, 3, 2))
+    assert Warehouse(spark, wh.root).loaded_tokens() == {"01032024"}
+    run = loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=D(2024, 3, 2))
+    assert run.loaded == ["02032024"]
+
+
+def test_landing_stream_resumes_after_a_failed_day(spark):
+    raw = build_inputs(spark, tempfile.mkdtemp())
+    root = tempfile.mkdtemp()
+    raw.landing.select(*LISTING.fieldNames()).write.parquet(f"{root}/arrivals")
+    # A broken amount, made up for this test.
+    bad = replace(raw, transactions=raw.transactions.withColumn("amount", F.when(
+        F.col("file_token") == "02032024", F.lit("12x")).otherwise(F.col("amount"))))
+
+    def run(inputs):
+        query = catch_up_stream(spark, f"{root}/arrivals", inputs, Warehouse(spark, f"{root}/wh"),
+                                f"{root}/state")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    with pytest.raises(Exception, match="12x"):
+        run(bad)
+    assert Warehouse(spark, f"{root}/wh").loaded_tokens() == {"01032024"}
+    run(raw)
+    wh = Warehouse(spark, f"{root}/wh")
+    ledger = sorted((r.file_token, r.processed_dt) for r in wh.ledger().collect())
+    # Each day's last file, the blacklist workbook, arrives at three o'clock on the next day.
+    assert ledger == [("01032024", dt.datetime(2024, 3, 2, 3)), ("02032024", dt.datetime(2024, 3, 3, 3))]
+    before = snapshot(wh)
+    run(raw)
+    assert snapshot(wh) == before
+
+
 def test_setup_is_repeatable(spark):
     wh = new_warehouse(spark)
     assert loads.setup(wh) is True
@@ -162,10 +208,10 @@ def test_incremental_report_equals_full_rejudge(spark):
              "21022024"]
     listing = raw.landing.where(F.regexp_extract("file_name", r"_([0-9]{8})\.", 1).isin(first))
     reports = []
-    for mode in ("incremental", "full"):
+    for judge_all in (False, True):
         wh = new_warehouse(spark)
         # sources read as of each token's own day, so dimensions change between days
-        loader = loads.DailyLoader(wh, raw, rejudge=mode)
+        loader = loads.DailyLoader(wh, raw, judge_all=judge_all)
         for token in loads.complete_tokens(listing):
             loader.load_day(token)
         reports.append(rows_of_spark(Warehouse(spark, wh.root).read("rep_fraud")))

@@ -19,8 +19,7 @@ SCHEMA = ("trans_id string, trans_date timestamp_ntz, card_num string, oper_type
           "valid_to date, passport_num string, passport_valid_to date, fio string, "
           "phone string, listed_from date")
 
-SPLIT_ALL = fraud.SkewPolicy(hot_min_rows=1, max_hot_cards=1000, bucket_seconds=3600,
-                             halo_seconds=3600)
+SPLIT_ALL = fraud.SkewPolicy(task_rows=1)
 POLICIES = {"plain": fraud.DEFAULT_SKEW, "split": SPLIT_ALL}
 
 

@@ -12,13 +12,16 @@ from tests.conftest import data_dir
 def test_forced_split_matches_plain_sequences(spark):
     state = one_shot_state(read_inputs(spark, data_dir("sf0.001")))
     plain = state.events(policy=fraud.DEFAULT_SKEW)
-    for width in (3600, 4 * 3600):
-        split = fraud.SkewPolicy(hot_min_rows=1, max_hot_cards=100_000,
-                                 bucket_seconds=width, halo_seconds=3600)
+    for rows in (1, 5):
+        split = fraud.SkewPolicy(task_rows=rows)
         assert rows_of_spark(state.events(policy=split)) == rows_of_spark(plain)
 
 
-def test_hot_card_set_is_bounded(spark):
-    df = spark.createDataFrame([(f"C{i % 50}",) for i in range(5000)], "card_num string")
-    policy = fraud.SkewPolicy(hot_min_rows=1, max_hot_cards=7)
-    assert fraud.hot_cards(df, policy).count() == 7
+def test_every_busy_card_is_split_the_finer_the_more_rows_it_has(spark):
+    rows = spark.range(6000).selectExpr(
+        "if(id < 4000, 'A', if(id < 5990, 'B', 'C')) as card_num",
+        "timestamp_ntz'2024-03-01' + make_dt_interval(0, 0, 0, (id % 1000) * 2000) as trans_date")
+    widths = {r.card_num: r.seq_seconds for r in
+              fraud.bucket_widths(rows, fraud.SkewPolicy(task_rows=500)).collect()}
+    assert set(widths) == {"A", "B"}
+    assert abs(widths["A"] - 2_000_000 / 8) < 2500 and abs(widths["B"] - 2_000_000 / 4) < 5000
