@@ -336,7 +336,7 @@ v AS (SELECT trans_id, count(*) AS versions FROM (
       GROUP BY 1),
 k AS (SELECT trans_id, amt AS kept_amt FROM (
         SELECT *, row_number() OVER (PARTITION BY trans_id ORDER BY token_dt, trans_date NULLS LAST,
-               card_num NULLS LAST, oper_type NULLS LAST, amt NULLS LAST, oper_result NULLS LAST,
+               amt NULLS LAST, card_num NULLS LAST, oper_type NULLS LAST, oper_result NULLS LAST,
                terminal NULLS LAST) AS rn FROM s) WHERE rn = 1)
 SELECT s.trans_id, v.versions, count(*) AS deliveries,
        arg_min(s.file_token, s.token_dt) AS first_token, arg_max(s.file_token, s.token_dt) AS last_token,

@@ -258,7 +258,7 @@ def trans_id_conflicts(scanned: DataFrame) -> DataFrame:
                    .groupBy("trans_id", *CONTENT)
                    .agg(F.count(F.lit(1)).alias("n"),
                         F.min(tok).alias("first_tok"), F.max(tok).alias("last_tok")))
-    order = ["trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal"]
+    order = ["trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal"]
     kept = F.struct(first_by([F.col("first_tok.d"), *[F.col(c) for c in order]]).alias("k"),
                     F.col("amt").alias("amt"))
     per_id = (per_content.groupBy("trans_id")
