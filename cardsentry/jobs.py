@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from cardsentry import schemas
 from cardsentry.functions.cleaning import token_date
 from cardsentry.operators import (activity, checks, fraud, graph, learning, quality, scoring,
-                                  sketches)
-from cardsentry.plans import dimensions, incremental, loads
+                                  sketches, tuning)
+from cardsentry.plans import dimensions, hindsight, incremental, loads
 from cardsentry.plans.state import (SPAN_END, SPAN_START, WarehouseState,
                                     deduplicated_transactions, latest_terminals, one_shot_state)
 from cardsentry.plans.warehouse import Warehouse
@@ -339,6 +339,22 @@ def retro_blacklist_events(spark: SparkSession, folder: str) -> DataFrame:
                                            scans.scan_blacklist(raw.blacklist))
 
 
+def chain_length_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount-guessing events that each chain length from 2 to 5 would raise."""
+    return tuning.chain_length_events(_state(spark, folder).sequenced())
+
+
+def terminal_fraud_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals whose share of flagged transactions stands out from other terminals."""
+    return tuning.terminal_hotspots(_state(spark, folder).judged(untimed=True))
+
+
+def hindsight_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that exist, or are missing, only because today's data judge old transactions."""
+    raw = read_inputs(spark, folder)
+    return hindsight.hindsight_events(raw, one_shot_state(raw))
+
+
 # ---- sketches and scores ------------------------------------------------------------
 
 def approx_cards_per_terminal(spark: SparkSession, folder: str) -> DataFrame:

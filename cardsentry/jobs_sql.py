@@ -420,6 +420,34 @@ FROM chain_hits
 WHERE trans_date - t3 > INTERVAL 20 MINUTE AND trans_date - t3 <= INTERVAL 30 MINUTE
 """
 
+CHAIN_LENGTH_SENSITIVITY_SQL = ONE_SHOT + """
+, numbered AS (SELECT *, row_number() OVER (PARTITION BY card_num ORDER BY trans_date, trans_id) AS place
+               FROM tx WHERE trans_date IS NOT NULL),
+-- For every success: the attempts up to five places before it, nearest first.
+attempts AS (
+  SELECT s.trans_id, s.place - a.place AS back, a.trans_date,
+         a.oper_result = 'REJECT' AND a.amt > n.amt AS falls
+  FROM numbered s JOIN numbered a ON a.card_num = s.card_num AND a.place BETWEEN s.place - 5 AND s.place - 1
+  JOIN numbered n ON n.card_num = a.card_num AND n.place = a.place + 1
+  WHERE s.oper_result = 'SUCCESS'),
+hits AS (
+  SELECT l.n, a.trans_id FROM range(2, 6) l(n) JOIN attempts a ON a.back <= l.n JOIN tx USING (trans_id)
+  GROUP BY l.n, a.trans_id, tx.trans_date
+  HAVING count(*) FILTER (WHERE falls) = l.n AND tx.trans_date - min(a.trans_date) <= INTERVAL 20 MINUTE)
+SELECT l.n::INT AS chain_length, count(trans_id) AS events FROM range(2, 6) l(n) LEFT JOIN hits USING (n) GROUP BY 1
+"""
+
+TERMINAL_FRAUD_HOTSPOTS_SQL = ONE_SHOT + """
+, shares AS (
+  SELECT terminal, count(*) AS tx_count, count(*) FILTER (WHERE hit) AS flagged_count,
+         count(DISTINCT card_num) FILTER (WHERE hit) AS flagged_cards,
+         count(*) FILTER (WHERE hit) / count(*) AS flagged_share
+  FROM (SELECT *, trans_id IN (SELECT trans_id FROM all_events) AS hit FROM tx)
+  GROUP BY terminal HAVING count(*) >= 20)
+SELECT * FROM shares
+WHERE flagged_share > (SELECT 2.5 * quantile_cont(flagged_share, 0.75) - 1.5 * quantile_cont(flagged_share, 0.25) FROM shares)
+"""
+
 RETRO_BLACKLIST_EVENTS_SQL = ONE_SHOT + """
 , pub AS (SELECT passport_num, entry_dt, min(strptime(file_token, '%d%m%Y')::DATE) AS published
           FROM sblack WHERE passport_num IS NOT NULL GROUP BY 1, 2),

@@ -131,7 +131,8 @@ def with_sequence_buckets(rows: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) ->
     Rows of ordinary cards get bucket 0. Rows of split cards get their time bucket, and
     rows within ``halo_seconds`` of the next bucket's start are copied into that bucket
     with ``seq_halo`` set. Widths are looked up unless ``rows`` carry ``seq_seconds``.
-    Only rows with a time are expected here.
+    Rows without a time have no place in a sequence; they are spread over partitions of
+    their own.
     """
     if "seq_seconds" not in rows.columns:
         rows = rows.join(bucket_widths(rows, policy), "card_num", "left")
@@ -141,12 +142,13 @@ def with_sequence_buckets(rows: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) ->
     offsets = F.when(near_next, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     return (rows
             .withColumn("_off", F.explode(offsets))
-            .withColumn("seq_bucket", F.coalesce(base + F.col("_off"), F.lit(0).cast("long")))
+            .withColumn("seq_bucket", F.when(F.col("trans_date").isNull(), -1 - F.pmod(F.xxhash64("trans_id"), F.lit(64)))
+                        .otherwise(F.coalesce(base + F.col("_off"), F.lit(0))))
             .withColumn("seq_halo", F.col("_off") == 1)
             .drop("_off"))
 
 
-def judge(enriched: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+def judge(enriched: DataFrame, policy: SkewPolicy = DEFAULT_SKEW, untimed: bool = False) -> DataFrame:
     """Evaluate the four rules; one row per enriched transaction with a time.
 
     Adds boolean ``is_passport``, ``is_contract``, ``is_city_hop`` and
@@ -154,9 +156,9 @@ def judge(enriched: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
     with strictly falling amounts, the seconds from the oldest reject to it (NULL
     otherwise). ``enriched`` may carry ``listed_from`` (earliest blacklist date of
     the passport); without it the blacklist part of the passport rule is skipped.
-    Rows without a time raise no event and are left out.
+    Rows without a time raise no event and are left out unless ``untimed`` is set.
     """
-    rows = enriched.where(F.col("trans_date").isNotNull())
+    rows = enriched if untimed else enriched.where(F.col("trans_date").isNotNull())
     seq = with_sequence_buckets(rows, policy)
     w = Window.partitionBy("card_num", "seq_bucket").orderBy("trans_date", "trans_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -223,16 +225,19 @@ RULE_FLAGS = {
 }
 
 
+def event_labels(rules: list[str] | None = None) -> Column:
+    """The labels of all ``rules`` (default: every rule) that flag a judged row."""
+    return F.filter(F.array(*[F.when(F.col(RULE_FLAGS[r][0]), F.lit(RULE_FLAGS[r][1]))
+                              for r in rules or RULE_FLAGS]), lambda x: x.isNotNull())
+
+
 def rule_events(judged: DataFrame, rules: list[str] | None = None) -> DataFrame:
     """One event row per (flagged transaction, rule), all rules in one pass."""
-    names = rules or list(RULE_FLAGS)
-    labels = F.filter(F.array(*[F.when(F.col(RULE_FLAGS[r][0]), F.lit(RULE_FLAGS[r][1]))
-                                for r in names]), lambda x: x.isNotNull())
     return judged.select(
         F.col("trans_date").alias("event_dt"),
         F.col("passport_num").alias("passport"),
         "fio", "phone",
-        F.explode(labels).alias("event_type"))
+        F.explode(event_labels(rules)).alias("event_type"))
 
 
 def collapse_events(events: DataFrame, report_dt) -> DataFrame:

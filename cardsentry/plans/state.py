@@ -43,11 +43,15 @@ class WarehouseState:
     # busy cards; defaults to the facts themselves.
     card_times: DataFrame | None = None
 
-    def judged(self, policy: fraud.SkewPolicy = fraud.DEFAULT_SKEW) -> DataFrame:
-        """Enriched facts with the four rule flags (see :func:`fraud.judge`)."""
+    def sequenced(self, policy: fraud.SkewPolicy = fraud.DEFAULT_SKEW) -> DataFrame:
+        """Enriched facts that carry the bucket width of their card, if it is split."""
         times = self.card_times if self.card_times is not None else self.facts
         profiles = self.profiles().join(fraud.bucket_widths(times, policy), "card_num", "left")
-        return fraud.judge(fraud.enrich(self.facts, profiles, self.terminals), policy)
+        return fraud.enrich(self.facts, profiles, self.terminals)
+
+    def judged(self, policy: fraud.SkewPolicy = fraud.DEFAULT_SKEW, untimed: bool = False) -> DataFrame:
+        """Enriched facts with the four rule flags (see :func:`fraud.judge`)."""
+        return fraud.judge(self.sequenced(policy), policy, untimed)
 
     def events(self, rules: list[str] | None = None,
                policy: fraud.SkewPolicy = fraud.DEFAULT_SKEW) -> DataFrame:

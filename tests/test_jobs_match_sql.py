@@ -41,6 +41,8 @@ CASES = {
     "expired_contract_activity": jobs_sql.EXPIRED_CONTRACT_ACTIVITY_SQL,
     "near_miss_chains": jobs_sql.NEAR_MISS_CHAINS_SQL,
     "retro_blacklist_events": jobs_sql.RETRO_BLACKLIST_EVENTS_SQL,
+    "chain_length_sensitivity": jobs_sql.CHAIN_LENGTH_SENSITIVITY_SQL,
+    "terminal_fraud_hotspots": jobs_sql.TERMINAL_FRAUD_HOTSPOTS_SQL,
     "rule_precision_from_cases": jobs_sql.RULE_PRECISION_FROM_CASES_SQL,
     "fraud_report_append": jobs_sql.FRAUD_REPORT_APPEND_SQL,
     "fraud_report_incremental": jobs_sql.FRAUD_REPORT_INCREMENTAL_SQL,
