@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,12 @@ from cardsentry import schemas
 from cardsentry.functions.cleaning import token_date
 from cardsentry.operators import (activity, checks, fraud, graph, learning, quality, scoring,
                                   sketches, tuning)
-from cardsentry.plans import dimensions, hindsight, incremental, loads
+from cardsentry.plans import costs, dimensions, hindsight, incremental, loads
 from cardsentry.plans.state import (SPAN_END, SPAN_START, WarehouseState,
                                     deduplicated_transactions, latest_terminals, one_shot_state)
 from cardsentry.plans.warehouse import Warehouse
-from cardsentry.session import scratch_path
-from cardsentry.sources import landing, scans, snapshots
+from cardsentry.session import input_path, scratch_path, stored
+from cardsentry.sources import deliveries, landing, scans, snapshots
 from cardsentry.sources.inputs import read_inputs
 
 REPORT_TIME = dt.datetime(2024, 3, 16)
@@ -189,34 +190,12 @@ def check_references(spark: SparkSession, folder: str) -> DataFrame:
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of missing required values and over-long texts per input column."""
     raw = read_inputs(spark, folder)
-    snap = {s: snapshots.source_snapshot(raw.source(s), s, SPAN_END, rename=False)
-            for s in ("clients", "accounts", "cards")}
-    limit = schemas.DEFAULT_TEXT_LIMIT
-    parts = [
-        checks.column_violations(scans.scan_transactions(raw.transactions), "transactions",
-                                 ["trans_id"],
-                                 {c: limit for c in ("trans_id", "card_num", "oper_type",
-                                                     "oper_result", "terminal", "file_token")}),
-        checks.column_violations(scans.scan_terminals(raw.terminals), "terminals",
-                                 ["terminal_id"],
-                                 {"terminal_id": limit, "terminal_type": limit,
-                                  "terminal_city": 64, "terminal_address": 256,
-                                  "file_token": limit}),
-        checks.column_violations(scans.scan_blacklist(raw.blacklist), "blacklist",
-                                 ["passport_num", "entry_dt"],
-                                 {"passport_num": limit, "file_token": limit}),
-        checks.column_violations(snap["clients"], "clients", ["client_id"],
-                                 {"client_id": 16, "last_name": 64, "first_name": 64,
-                                  "patronymic": 64, "passport_num": limit, "phone": limit}),
-        checks.column_violations(snap["accounts"], "accounts", ["account"],
-                                 {"account": limit, "client": 16}),
-        checks.column_violations(snap["cards"], "cards", ["card_num"],
-                                 {"card_num": limit, "account": limit}),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = {s: snapshots.source_snapshot(raw.source(s), s, SPAN_END, rename=False) for s in schemas.SOURCES}
+    rows |= {"transactions": scans.scan_transactions(raw.transactions),
+             "terminals": scans.scan_terminals(raw.terminals),
+             "blacklist": scans.scan_blacklist(raw.blacklist)}
+    return reduce(DataFrame.unionByName, (checks.column_violations(rows[table], table, *rules)
+                                          for table, rules in schemas.COLUMN_RULES.items()))
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -512,6 +491,12 @@ def dropped_transactions(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def load_cost_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per loaded day: cards and hours stored, appended, and judged again by the report."""
+    wh, _ = caught_up(spark, folder)
+    return costs.load_costs(wh)
+
+
 def replay_vs_oneshot(spark: SparkSession, folder: str) -> DataFrame:
     """Report keys found only day by day, or only in a one-shot run over the final state."""
     keys = ["event_dt", "passport", "event_type"]
@@ -565,6 +550,26 @@ def resume_after_failure(spark: SparkSession, folder: str,
     return wh.read("rep_fraud")
 
 
+def load_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load complete days from the delivered files themselves; the report afterwards.
+
+    The first day with an unreadable file or a broken column rule ends the run.
+    """
+    wh = Warehouse(spark, scratch_path(spark, "delivered"))
+    sources = {s: spark.read.parquet(input_path(folder, f"src_{s}")) for s in schemas.SOURCES}
+    loads.load_files(wh, _delivered(spark, folder), sources)
+    return wh.read("rep_fraud")
+
+
+def check_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered day file: its rows, and how many values break the load's rules."""
+    return deliveries.check_files(stored(deliveries.decode_files(_delivered(spark, folder)), "decoded"))
+
+
+def _delivered(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(input_path(folder, "delivered_files"))
+
+
 def daily_load(spark: SparkSession, folder: str, token: str = "15022024") -> DataFrame:
     """Load one day into an empty warehouse; the report afterwards."""
     root, _ = _warehouse_root(spark, folder, f"daily_{token}")

@@ -76,11 +76,13 @@ def card_profiles(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
             .join(cli, "client_id")
             .select("card_num", "valid_to", "passport_num", "passport_valid_to", "fio",
                     "phone", "account_num", "client_id"))
-    if blacklist is not None:
-        first_listed = (blacklist.groupBy("passport_num")
-                        .agg(F.min("entry_dt").alias("listed_from")))
-        prof = prof.join(first_listed, "passport_num", "left")
-    return prof
+    return prof if blacklist is None else with_listing(prof, blacklist)
+
+
+def with_listing(profiles: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Add ``listed_from``, the earliest listing date of each profile's passport."""
+    first_listed = blacklist.groupBy("passport_num").agg(F.min("entry_dt").alias("listed_from"))
+    return profiles.join(first_listed, "passport_num", "left")
 
 
 def enrich(facts: DataFrame, profiles: DataFrame, terminals: DataFrame,

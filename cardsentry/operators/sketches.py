@@ -1,7 +1,8 @@
 """Approximate and sampled views of the transactions.
 
 These use Spark's mergeable sketches (HyperLogLog++ for distinct counts, the
-Greenwald-Khanna summary behind ``percentile_approx`` for quantiles), so each task
+Greenwald-Khanna summary behind ``percentile_approx`` for quantiles, frequent items for
+heavy cards), so each task
 keeps a fixed-size summary however many rows a terminal or operation type has.
 """
 
@@ -32,20 +33,20 @@ def approx_amount_quantiles(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[2].alias("p99")))
 
 
-def heavy_cards(tx: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Cards holding at least ``min_share`` of all transactions, with their share.
+def heavy_cards(tx: DataFrame, min_share: float = 0.01, tracked: int = 16_384) -> DataFrame:
+    """Cards holding at least ``min_share`` of all transactions, with their estimated share.
 
-    Counts per card are combined map-side, so the shuffle carries at most one row per
-    card and task; only the total count reaches the driver. Shares are exact.
+    One pass with a frequent-items sketch of at most ``tracked`` cards per task. Its error
+    stays below four rows in ``tracked``, and cards that miss the share by no more than that
+    may be reported too.
     """
-    rows = tx.where(F.col("card_num").isNotNull())
-    counts = rows.groupBy("card_num").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("t")).first()["t"] or 0
-    if total == 0:
-        return counts.select("card_num", F.lit(0.0).alias("est_share")).limit(0)
-    share = F.col("n").cast("double") / F.lit(float(total))
-    return counts.select("card_num", share.alias("est_share")).where(
-        F.col("est_share") >= F.lit(min_share))
+    slack = 4 / tracked
+    most = int(1 / (min_share - slack)) + 1
+    top = (tx.where(F.col("card_num").isNotNull())
+           .agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(card_num, {most}, {tracked})").alias("top")))
+    return (top.select("n", F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("card_num"), (F.col("t.count") / F.col("n")).alias("est_share"))
+            .where(F.col("est_share") >= min_share - slack))
 
 
 def uniform_draw(seed: int, key: str):

@@ -146,7 +146,8 @@ def changed_at(dim: DataFrame, key: str, load_ts) -> DataFrame:
 
 def load_events(state: WarehouseState, new_facts: DataFrame, new_pairs: DataFrame, load_ts,
                 skew: fraud.SkewPolicy = fraud.DEFAULT_SKEW,
-                materialize: Callable[[str, DataFrame], DataFrame] | None = None) -> DataFrame:
+                materialize: Callable[[str, DataFrame], DataFrame] | None = None,
+                profiles: DataFrame | None = None, clients_changed: bool = True) -> DataFrame:
     """Rule events a load can add, judging only what the load changed.
 
     ``state`` is the warehouse after the load's merges and appends (all facts), whose
@@ -158,34 +159,32 @@ def load_events(state: WarehouseState, new_facts: DataFrame, new_pairs: DataFram
     the hours such rows reach are judged. Every other event is unchanged, and is
     therefore already in the report.
 
-    ``materialize(name, df)`` may store the two small sets used several times (card
-    profiles, reached hours) and return them read back, so they are computed once.
+    ``materialize(name, df)`` may store the rows to judge and return them read back, so
+    the stored facts are gone through once. ``profiles`` may hold the state's card profiles
+    without listing dates, and ``clients_changed=False`` says that the load changed no
+    card, account or client.
     """
-    keep_once = materialize or (lambda name, df: df)
-    changed = {
-        "card_num": changed_at(state.cards, "card_num", load_ts),
-        "account_num": changed_at(state.accounts, "account_num", load_ts),
-        "client_id": changed_at(state.clients, "client_id", load_ts),
-        "passport_num": new_pairs.select("passport_num").distinct(),
-    }
-    profiles = state.profiles()
-    for key, keys in changed.items():
-        profiles = profiles.join(keys.withColumn(f"_by_{key}", F.lit(True)), key, "left")
-    whole = F.coalesce(*(F.col(f"_by_{key}") for key in changed), F.lit(False))
-    profiles = keep_once("profiles", profiles.withColumn("whole", whole)
-                         .drop(*(f"_by_{key}" for key in changed)))
+    if profiles is None:
+        profiles = fraud.card_profiles(state.cards, state.accounts, state.clients)
+    changed = {"passport_num": new_pairs.select("passport_num")}
+    if clients_changed:
+        changed |= {key: changed_at(dim, key, load_ts) for key, dim in (
+            ("card_num", state.cards), ("account_num", state.accounts), ("client_id", state.clients))}
+    whole = reduce(DataFrame.unionByName, (
+        profiles.join(keys, key, "left_semi").select("card_num") for key, keys in changed.items())).distinct()
 
     moved = changed_at(state.terminals, "terminal_id", load_ts).withColumnRenamed("terminal_id", "terminal")
-    hours = keep_once("hours", reached_hours(
+    hours = reached_hours(
         new_facts.select("card_num", "trans_date").unionByName(
-            state.facts.join(moved, "terminal", "left_semi").select("card_num", "trans_date"))))
+            state.facts.join(moved, "terminal", "left_semi").select("card_num", "trans_date")))
 
     rows = (state.facts.where(F.col("trans_date").isNotNull()).withColumn("hour", hour_of())
-            .join(profiles.where("whole").select("card_num", F.lit(True).alias("_whole")), "card_num", "left")
+            .join(whole.withColumn("_whole", F.lit(True)), "card_num", "left")
             .join(hours, ["card_num", "hour"], "left")
             .where(F.col("_whole").isNotNull() | F.col("target").isNotNull())
-            .withColumn("counts", F.coalesce("_whole", "target")))
-    widths = fraud.bucket_widths(state.facts, skew)
-    enriched = fraud.enrich(rows, profiles.drop("whole").join(widths, "card_num", "left"),
-                            state.terminals, keep=("counts",))
+            .withColumn("counts", F.coalesce("_whole", "target")).drop("_whole", "target"))
+    if materialize:
+        rows = materialize("judged_rows", rows)
+    listed = fraud.with_listing(profiles, state.blacklist).join(fraud.bucket_widths(rows, skew), "card_num", "left")
+    enriched = fraud.enrich(rows, listed, state.terminals, keep=("counts",))
     return fraud.rule_events(fraud.judge(enriched, skew).where("counts"))

@@ -19,6 +19,7 @@ because each day's report depends on the dimensions as that day left them.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -28,15 +29,18 @@ from pyspark.sql import functions as F
 from cardsentry import schemas
 from cardsentry.operators import fraud
 from cardsentry.operators.checks import (LoadError, check_references, check_unique,
-                                         require_none)
+                                         column_violations, require_none)
 from cardsentry.operators.merge import append_unseen, first_per_key, scd1_merge
 from cardsentry.plans import incremental
 from cardsentry.plans.state import FACT_ORDER, WarehouseState
 from cardsentry.plans.warehouse import Warehouse
-from cardsentry.sources import scans
+from cardsentry.session import stored
+from cardsentry.sources import deliveries, scans
 from cardsentry.sources.inputs import RawInputs
 from cardsentry.sources.landing import complete_batches
-from cardsentry.sources.snapshots import extract_changed, source_snapshot
+from cardsentry.sources.snapshots import SOURCE_LAYOUT, extract_changed, source_snapshot
+
+log = logging.getLogger(__name__)
 
 # Dimension layout: key, tracked columns, staging table.
 DIMENSIONS = {
@@ -48,6 +52,7 @@ DIMENSIONS = {
     "terminals": ("dwh_dim_terminals", "terminal_id",
                   ["terminal_type", "terminal_city", "terminal_address"], "stg_terminals"),
 }
+CLIENT_SIDE = ("dwh_dim_clients", "dwh_dim_accounts", "dwh_dim_cards")
 
 
 class LoadInterrupted(RuntimeError):
@@ -99,7 +104,7 @@ class DailyLoader:
 
     def __init__(self, warehouse: Warehouse, inputs: RawInputs,
                  skew: fraud.SkewPolicy = fraud.DEFAULT_SKEW, count_changes: bool = False,
-                 judge_all: bool = False, live_source: bool = False):
+                 judge_all: bool = False, live_source: bool = False, checked_files: DataFrame | None = None):
         self.wh = warehouse
         self.inputs = inputs
         self.skew = skew
@@ -109,6 +114,10 @@ class DailyLoader:
         self.judge_all = judge_all
         # Read the sources as they are now, not as they stood at the end of a day.
         self.live_source = live_source
+        # Outcome of deliveries.check_files: a day with a file not accepted fails before
+        # anything is written, and extracted source rows must keep the column rules too.
+        self.checked_files = checked_files
+        self._profiles: tuple[list[str | None], DataFrame] | None = None
         self._latest: dict[tuple[str, dt.date | None], dt.datetime | None] = {}
         self._scanned = {
             "transactions": scans.scan_transactions(inputs.transactions),
@@ -149,6 +158,12 @@ class DailyLoader:
             if latest is not None and latest <= mark:
                 return None, latest  # no row can be newer than the mark: nothing to stage
             rows = extract_changed(source_snapshot(versions, source, source_day), mark, latest)
+            if self.checked_files is not None:
+                renamed = SOURCE_LAYOUT[source][2]
+                required, limits = schemas.COLUMN_RULES[source]
+                require_none(column_violations(rows, source, [renamed.get(c, c) for c in required],
+                                               {renamed.get(c, c): n for c, n in limits.items()}),
+                             "source rows break a column rule")
             return self.wh.write(DIMENSIONS[source][3], rows, load_id), \
                 (mark if latest is None else latest)
 
@@ -218,6 +233,14 @@ class DailyLoader:
         written["dwh_fact_transactions"] = self.wh.write(
             "dwh_fact_transactions", append_unseen(again, first, ["trans_id"]), load_id)
 
+    def _card_profiles(self, state: WarehouseState, load_id: int, written: dict[str, str]) -> DataFrame:
+        """Card profiles, stored once for as long as their three tables stay the same."""
+        versions = [written.get(t) or self.wh.folder_of(t) for t in CLIENT_SIDE]
+        if self._profiles is None or self._profiles[0] != versions:
+            profiles = fraud.card_profiles(state.cards, state.accounts, state.clients)
+            self._profiles = versions, self.wh.write_scratch("profiles", profiles, load_id)
+        return self._profiles[1]
+
     def _report(self, load_ts: dt.datetime, load_id: int, written: dict[str, str]) -> None:
         def now(table: str) -> DataFrame:
             return self._current(table, written)
@@ -234,7 +257,8 @@ class DailyLoader:
         else:
             events = incremental.load_events(
                 state, new_facts, now("dwh_fact_passport_blacklist"), load_ts, self.skew,
-                materialize=lambda name, df: self.wh.write_scratch(name, df, load_id))
+                lambda name, df: self.wh.write_scratch(name, df, load_id, written),
+                self._card_profiles(state, load_id, written), any(t in written for t in CLIENT_SIDE))
         report = self.wh.read("rep_fraud")
         written["rep_fraud"] = self.wh.write(
             "rep_fraud", fraud.append_events(report, events, load_ts), load_id)
@@ -279,6 +303,9 @@ class DailyLoader:
         result = DayResult(token, False)
         if token in self.wh.loaded_tokens():
             return result
+        if self.checked_files is not None:
+            require_none(self.checked_files.where((F.col("file_token") == token) & ~F.col("accepted")),
+                         "delivered file not accepted")
         load_ts = load_ts or load_time_of(token)
         source_day = None if self.live_source else source_day or token_day(token)
         load_id = self.wh.next_load_id()
@@ -365,4 +392,20 @@ def catch_up(loader: DailyLoader, listing: DataFrame, source_day: dt.date | None
         run.days.append(day)
         if day.loaded:
             run.loaded.append(token)
-    return run
\ No newline at end of file
+    return run
+
+
+def load_files(wh: Warehouse, files: DataFrame, sources: dict[str, DataFrame]) -> RunResult:
+    """Load every complete pending day from a table of delivered files, oldest first.
+
+    ``sources`` holds the client, account and card tables as they are now. The result names
+    the day that failed, if any, and why; it is logged as well.
+    """
+    decoded = stored(deliveries.decode_files(files), "decoded")
+    checked = stored(deliveries.check_files(decoded), "checked-files")
+    inputs = RawInputs(**{kind: deliveries.raw_rows(decoded, kind) for kind in deliveries.COLUMNS}, **sources)
+    loader = DailyLoader(wh, inputs, live_source=True, checked_files=checked)
+    run = catch_up(loader, deliveries.listing_of(files))
+    if run.failed:
+        log.warning("day %s was not loaded: %s", run.failed, run.error)
+    return run

@@ -113,16 +113,23 @@ class Warehouse:
             .write.mode("errorifexists").parquet(path)
         return path
 
-    def write_scratch(self, name: str, df: DataFrame, load_id: int) -> DataFrame:
+    def write_scratch(self, name: str, df: DataFrame, load_id: int,
+                      written: dict[str, str] | None = None) -> DataFrame:
         """Store an intermediate result of a load and return it read back.
 
-        Used for small sets a load reads several times; it lies under ``_scratch``
-        and is never part of a commit.
+        It lies under ``_scratch``. With ``written`` its folder is noted there under its name.
         """
         path = f"{self.root}/_scratch/{name}/load={load_id}/attempt={uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        if written is not None:
+            written[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def folder_of(self, table: str) -> str | None:
+        """Folder of the committed version of a snapshot table; None while it is empty."""
+        history = self._since_reset(table)
+        return history[-1].written[table] if history else None
+
     def read_path(self, table: str, path: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[table]).parquet(path)
 
@@ -141,11 +148,15 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         """``meta_file_load``: one SUCCESS row per token loaded since the last reset."""
         rows = [(c.file_token, c.processed_dt, "SUCCESS")
-                for c in self._since_reset("meta_file_load") if c.kind == "day"]
+                for c in self.day_loads()]
         return self.spark.createDataFrame(rows, schemas.META_FILE_LOAD)
 
     def loaded_tokens(self) -> set[str]:
-        return {c.file_token for c in self._since_reset("meta_file_load") if c.kind == "day"}
+        return {c.file_token for c in self.day_loads()}
+
+    def day_loads(self) -> list[Commit]:
+        """Commits of the days loaded since the last reset."""
+        return [c for c in self._since_reset("meta_file_load") if c.kind == "day"]
 
     def branch(self, root: str, before_token: str | None = None) -> "Warehouse":
         """A new warehouse at ``root`` that starts from this one's committed state.

@@ -84,3 +84,18 @@ TABLES: dict[str, T.StructType] = {
 
 # Longest text most warehouse columns accept.
 DEFAULT_TEXT_LIMIT = 32
+
+# Column rules of each input: required columns, and the longest text each column accepts.
+COLUMN_RULES: dict[str, tuple[list[str], dict[str, int]]] = {
+    "transactions": (["trans_id"], dict.fromkeys(
+        ("trans_id", "card_num", "oper_type", "oper_result", "terminal", "file_token"), DEFAULT_TEXT_LIMIT)),
+    "terminals": (["terminal_id"], {
+        "terminal_id": DEFAULT_TEXT_LIMIT, "terminal_type": DEFAULT_TEXT_LIMIT, "terminal_city": 64,
+        "terminal_address": 256, "file_token": DEFAULT_TEXT_LIMIT}),
+    "blacklist": (["passport_num", "entry_dt"], dict.fromkeys(("passport_num", "file_token"), DEFAULT_TEXT_LIMIT)),
+    "clients": (["client_id"], {
+        "client_id": 16, "last_name": 64, "first_name": 64, "patronymic": 64,
+        "passport_num": DEFAULT_TEXT_LIMIT, "phone": DEFAULT_TEXT_LIMIT}),
+    "accounts": (["account"], {"account": DEFAULT_TEXT_LIMIT, "client": 16}),
+    "cards": (["card_num"], {"card_num": DEFAULT_TEXT_LIMIT, "account": DEFAULT_TEXT_LIMIT}),
+}

@@ -6,7 +6,7 @@ blacklist workbook) are all present and non-empty under exactly these names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions.cleaning import token_date
@@ -33,14 +33,17 @@ def list_landing(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
 
 
+def name_parts(name: Column) -> tuple[Column, Column]:
+    """Kind and token of a day file's name; both NULL for any other name."""
+    kind = F.coalesce(*(F.when(name.rlike(pattern), F.lit(k)) for k, pattern in FILE_KINDS.items()))
+    token = F.coalesce(*(F.when(name.rlike(pattern), F.regexp_extract(name, pattern, 1))
+                         for pattern in FILE_KINDS.values()))
+    return kind, token
+
+
 def classify_files(listing: DataFrame) -> DataFrame:
     """Non-empty files that belong to a daily delivery: ``kind``, ``file_token``."""
-    kind = F.lit(None).cast("string")
-    token = F.lit(None).cast("string")
-    for name, pattern in reversed(FILE_KINDS.items()):
-        hit = F.col("file_name").rlike(pattern)
-        kind = F.when(hit, F.lit(name)).otherwise(kind)
-        token = F.when(hit, F.regexp_extract("file_name", pattern, 1)).otherwise(token)
+    kind, token = name_parts(F.col("file_name"))
     return (listing.where(F.col("size_bytes") > 0)
             .select("file_name", "modified_at", kind.alias("kind"), token.alias("file_token"))
             .where(F.col("kind").isNotNull()))

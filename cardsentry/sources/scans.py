@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.cleaning import (parse_amount, parse_file_time, strip_to_null,
-                                           token_date)
+from cardsentry.functions.cleaning import (parse_amount, parse_file_time, strip_to_null)
 
 # Header names of the transaction file and the staging names they load into.
 TRANSACTION_FILE_COLUMNS = ("transaction_id", "transaction_date", "amount", "card_num",
@@ -19,13 +18,14 @@ TERMINAL_FILE_COLUMNS = ("terminal_id", "terminal_type", "terminal_city", "termi
 BLACKLIST_FILE_COLUMNS = ("date", "passport")
 
 
-def scan_transactions(raw: DataFrame) -> DataFrame:
+def scan_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Transaction file lines → staging rows.
 
     Columns are taken by header name. The time must be exactly
     ``yyyy-MM-dd HH:mm:ss`` (anything else is NULL), the amount's decimal comma
     becomes a point (text that still does not parse fails the job), and only
-    ``card_num`` and ``terminal`` are stripped, blanks becoming NULL.
+    ``card_num`` and ``terminal`` are stripped, blanks becoming NULL. Columns named in
+    ``keep`` pass through.
     """
     return raw.select(
         F.col("transaction_id").alias("trans_id"),
@@ -36,32 +36,30 @@ def scan_transactions(raw: DataFrame) -> DataFrame:
         F.col("oper_result"),
         strip_to_null("terminal").alias("terminal"),
         F.col("file_token"),
+        *keep,
     )
 
 
-def scan_terminals(raw: DataFrame) -> DataFrame:
+def scan_terminals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Terminal workbook rows → staging rows, every cell stripped, blanks as NULL."""
     return raw.select(
         *[strip_to_null(c).alias(c) for c in TERMINAL_FILE_COLUMNS],
         F.col("file_token"),
+        *keep,
     )
 
 
-def scan_blacklist(raw: DataFrame) -> DataFrame:
+def scan_blacklist(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Blacklist workbook rows → staging rows: stripped passport, listing date."""
     date_col = "entry_date" if "entry_date" in raw.columns else "date"
     return raw.select(
         strip_to_null("passport").alias("passport_num"),
         F.col(date_col).cast("date").alias("entry_dt"),
         F.col("file_token"),
+        *keep,
     )
 
 
-def with_token_date(df: DataFrame, name: str = "token_dt") -> DataFrame:
-    """Add the calendar date named by ``file_token``."""
-    return df.withColumn(name, token_date("file_token"))
-
-
 def load_summary(transactions: DataFrame, terminals: DataFrame,
                  blacklist: DataFrame) -> DataFrame:
     """Rows read from each day's three files, before anything is dropped.

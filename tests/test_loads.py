@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsentry.operators.checks import LoadError
-from cardsentry.plans import loads
+from cardsentry.plans import costs, loads
 from cardsentry.plans.warehouse import Warehouse
 from cardsentry.sources.inputs import read_inputs
 from cardsentry.streaming.landing import LISTING, catch_up_stream
@@ -108,6 +108,13 @@ def test_catch_up_then_rerun_changes_nothing(spark, inputs):
     ledger = sorted((r.file_token, r.processed_dt) for r in wh.ledger().collect())
     assert ledger == [("01032024", dt.datetime(2024, 3, 2)), ("02032024", dt.datetime(2024, 3, 3))]
 
+    first, second = costs.load_costs(wh).orderBy("file_token").collect()
+    assert first.stored_cards == first.new_cards == first.rejudged_cards > 0
+    assert first.stored_hours == first.new_hours == first.rejudged_hours > 0
+    assert second.new_hours <= second.rejudged_hours <= second.stored_hours
+    held = wh.read("dwh_fact_transactions").where("trans_date is not null")
+    assert second.stored_cards == held.select("card_num").distinct().count()
+
 
 @pytest.mark.parametrize("step", ["stage", "merge", "facts", "report", "marks"])
 def test_interrupted_day_is_invisible_and_retried(spark, inputs, step):

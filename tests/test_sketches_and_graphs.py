@@ -41,7 +41,7 @@ def test_quantiles_within_rank_error(spark):
             assert abs(share - q) <= 0.01 + 1e-9 or abs(v - exact) <= 0.05 * abs(exact)
 
 
-def test_heavy_cards_exact_share(spark):
+def test_heavy_cards_are_all_found(spark):
     folder = data_dir("sf0.01")
     tx = deduplicated_transactions(read_inputs(spark, folder)).where(F.col("card_num").isNotNull())
     n = tx.count()
