@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from cardsentry.llm.sizes import small
 from cardsentry.session import stored
 
-MIN_WORDS = 3
-NEAR_WORDS = 10
+SHARED_WORDS = 3
 
 
 def _lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(id, key, no, line)`` for every line; ``key`` tells documents of one id apart."""
     rows = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"),
                             F.posexplode(F.split(text_col, "\n")).alias("no", "line"))
-    return rows.withColumn("line", F.btrim("line", F.lit(" \t\r")))
+    line = F.btrim("line", F.lit(" \t\r"))
+    return rows.withColumn("line", F.when(F.contains(line, F.lit("  ")), F.regexp_replace(line, " +", " "))
+                           .otherwise(line))
 
 
 def _halves(line: Column, words: Column) -> Column:
@@ -52,16 +53,20 @@ def _without(words: Column, at: Column) -> Column:
 
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
-    """Of distinct lines ``(first, line)`` those with an earlier one at most a word away."""
-    words = lines.select("first", F.posexplode(F.split("line", " ")).alias("at", "word"))
+    """Of distinct lines ``(first, line)`` those with an earlier one at most a word away.
+
+    A variant too short to hold the words that near copies must share is left out.
+    """
+    words = lines.select("first", F.size(F.split("line", " ")).alias("n"),
+                         F.posexplode(F.split("line", " ")).alias("at", "word"))
     order = Window.partitionBy("first").orderBy("at")
     line = Window.partitionBy("first")
     here, moved = F.xxhash64("word", "at"), F.xxhash64("word", F.col("at") - 1)
     # A variant's hash joins the words before the gap with those after it, one place down.
-    hashed = (words.select("first", (F.col("at") + 1).alias("at"), here.alias("here"), moved.alias("moved"))
+    hashed = (words.select("first", "n", (F.col("at") + 1).alias("at"), here.alias("here"), moved.alias("moved"))
               .withColumn("before", F.bit_xor("here").over(order).bitwiseXOR(F.col("here")))
               .withColumn("after", F.bit_xor("moved").over(line).bitwiseXOR(F.bit_xor("moved").over(order))))
-    variants = hashed.select("first", "at", F.col("before").bitwiseXOR(F.col("after")).alias("variant"))
+    variants = hashed.where(F.col("n") > SHARED_WORDS).select("first", "at", F.col("before").bitwiseXOR(F.col("after")).alias("variant"))
     whole = hashed.groupBy("first").agg(F.lit(0).alias("at"), F.bit_xor("here").alias("variant"))
     rows = variants.unionByName(whole)
 
@@ -84,17 +89,17 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """The documents without lines that an earlier line already says.
 
-    Lines are compared without surrounding blanks. A line of three words or more goes if
-    an earlier one (by id, then place) is equal; one of ten words or more also if an
-    earlier one differs by at most one word replaced, added or left out. Shorter lines,
-    such as blank lines and single marks, stay.
+    Lines are compared without surrounding blanks; several blanks in a row count as one. A
+    line goes if an earlier one (by id, then place) is equal, or differs by one word
+    replaced, added or left out and shares at least three others. Only blank lines stay
+    whatever came before.
 
     Keeps all columns and adds ``n_lines`` and ``n_dropped`` (0 for null texts, which
     stay null). Repeated rows count as one document, so they keep their lines.
     """
     line = F.col("line")
-    said = _lines(documents, id_col, text_col).where(F.substring_index(line, " ", MIN_WORDS - 1) != line)
-    near = F.substring_index(line, " ", NEAR_WORDS - 1) != line
+    said = _lines(documents, id_col, text_col).where(line != "")
+    near = F.substring_index(line, " ", SHARED_WORDS - 1) != line
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     told = stored(said.select(
         F.struct("id", "key", "no").alias("place"), F.xxhash64("line").alias("hash"), F.hash("line").alias("more"),
