@@ -34,7 +34,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def even_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents kept by source, spread evenly over 40 shards, see :func:`reshard`."""
+    """Documents kept by source, written anew as 40 even shards, see :func:`reshard`."""
     return reshard(spark.read.parquet(input_path(folder, "documents")), "source", 40)
 
 

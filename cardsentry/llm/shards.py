@@ -4,7 +4,7 @@ Rows of one old shard and about one size form a block. The old shards' counts, t
 shards' capacities and the bytes that each move costs make a minimum-cost flow problem
 over the blocks, small enough to solve in one place: its size depends on the number of
 shards, never on the rows. Spark then gives every row its place within its block, which
-decides the row's new shard and slot.
+decides the row's new shard and slot, and writes the shards that change.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsentry.session import stored
+from cardsentry.session import scratch_path, stored
 
-ROWS_PER_PART = 200_000
+ROWS_PER_FILE = 200_000
+PART_BYTES = 64 << 20
 
 
 def min_cost_flow(edges: list[tuple], source, sink) -> dict[tuple, int]:
@@ -84,41 +85,47 @@ def plan_moves(blocks: dict[tuple[int, int], tuple[int, int]], shards: int) -> d
     return plan
 
 
-def reshard(documents: DataFrame, old_col: str, shards: int, id_col: str = "doc_id",
-            text_col: str = "text") -> DataFrame:
+def reshard(documents: DataFrame, old_col: str, shards: int, folder: str | None = None,
+            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spread the documents evenly over ``shards``, moving the fewest bytes.
 
     ``old_col`` names the present shard of each row; null is a shard of its own. The
     fullest old shards keep a place among the new ones. Row counts of the new shards
     differ by one at most.
 
+    Shards that gain or lose rows are written under ``folder``, by default a new one under
+    the shared checkpoint root: a ``shard=<n>`` folder each, of Parquet files in slot order,
+    with the documents' columns, ``slot`` and ``old_shard``. Documents' own columns of these
+    three names are replaced. Shards whose rows all stay are not written.
+
     Returns the id, ``size`` (UTF-8 bytes of the text plus 16), ``text_crc32`` (a null
     text counts as empty), ``law`` (``rows``), ``shard``, ``slot`` (from 0 without gaps in
     each shard), ``grown_shard`` (null: this law says nothing about later growth) and
-    ``old_shard`` (the number of the old shard, by rows; as new shard if below ``shards``).
+    ``old_shard`` (the number of the old shard, by rows; as new shard if below ``shards``),
+    for written shards as read back from their files.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    size = F.octet_length(text).cast("long") + 16
-    rows = documents.select(F.col(id_col).alias("id"), F.col(old_col).cast("string").alias("old"),
-                            size.alias("size"), F.crc32(F.encode(text, "utf-8")).alias("crc"))
-    rows = rows.withColumn("class", F.floor(2 * F.log2("size")).cast("int"))
-    rows = stored(rows, "sizes")
     spark = documents.sparkSession
+    size = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))).cast("long") + 16
+    kind = F.floor(2 * F.log2(size)).cast("int")
+    old = F.col(old_col).cast("string")
 
-    by_block = rows.groupBy("old", "class").agg(F.count(F.lit(1)).alias("n"), F.avg("size").alias("mean")).collect()
+    by_block = (documents.select(old.alias("old"), kind.alias("class"), size.alias("size")).groupBy("old", "class")
+                .agg(F.count(F.lit(1)).alias("n"), F.avg("size").alias("mean")).collect())
     filled: dict = defaultdict(int)
     for b in by_block:
         filled[b["old"]] += b["n"]
     number = {old: i for i, old in enumerate(sorted(filled, key=lambda o: (-filled[o], o is not None, o or "")))}
     plan = plan_moves({(number[b["old"]], b["class"]): (b["n"], round(b["mean"])) for b in by_block}, shards)
+    names = {i: old for old, i in number.items()}
+    changed = {s for (block, shard) in plan if block[0] != shard for s in (block[0], shard)}
+    whole = [names[i] for i in names if i < shards and i not in changed]
 
     # Each block's rows, in order, go to its shards in turn; each shard's slots fill in turn.
     begin, slot, ranges = defaultdict(int), defaultdict(int), []
-    names = {i: old for old, i in number.items()}
-    for ((old, kind), shard), n in sorted(plan.items()):
-        at = begin[old, kind]
-        ranges.append((names[old], old, kind, at, at + n, shard, slot[shard]))
-        begin[old, kind] += n
+    for ((i, k), shard), n in sorted(plan.items()):
+        at = begin[i, k]
+        ranges.append((names[i], i, k, at, at + n, shard, slot[shard]))
+        begin[i, k] += n
         slot[shard] += n
     moves = spark.createDataFrame(ranges, "old string, old_shard int, class int, begin long, end long, "
                                           "shard int, slot long")
@@ -126,35 +133,41 @@ def reshard(documents: DataFrame, old_col: str, shards: int, id_col: str = "doc_
         F.first("old_shard").alias("old_shard"), F.collect_list(F.struct("begin", "end", "shard", "slot")).alias("moves"))
 
     # A large block is ranked in parts, so that no task orders more than a part of it.
-    parts = max(1, -(-sum(filled.values()) // ROWS_PER_PART))
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "crc"), F.lit(parts)))
+    parts = max(1, -(-round(sum(b["n"] * b["mean"] for b in by_block)) // PART_BYTES))
+    # Rows are told apart by all columns that can be hashed, so that a repeated task ranks them alike.
+    row = F.xxhash64(*(c for c, t in documents.dtypes if "map<" not in t and "variant" not in t))
+    rows = documents.select(F.struct(*documents.columns).alias("doc"), old.alias("old"), kind.alias("class"),
+                            size.alias("size"), row.alias("row"))
+    rows = rows.withColumn("part", F.pmod("row", F.lit(parts)))
     part = ["old", "class", "part"]
     before = Window.partitionBy("old", "class").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy(part).agg(F.count(F.lit(1)).alias("n"))
                .select(*part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
-    ranked = rows.withColumn("rank", F.row_number().over(
-        Window.partitionBy(part).orderBy("size", "id", "crc")) - 1).alias("r")
-    placed = (ranked.join(F.broadcast(moves).alias("m"), F.expr("r.old <=> m.old and r.class = m.class"))
-              .join(offsets.alias("o"), F.expr("r.old <=> o.old and r.class = o.class and r.part = o.part")))
+    offsets = stored(offsets, "offsets")
     rank = F.col("rank") + F.col("offset")
     move = F.filter("moves", lambda m: (m["begin"] <= rank) & (rank < m["end"]))[0]
-    return placed.select(
-        F.col("id").alias(id_col), "size", F.col("crc").alias("text_crc32"), F.lit("rows").alias("law"),
-        move["shard"].alias("shard"), (move["slot"] + rank - move["begin"]).alias("slot"),
-        F.lit(None).cast("int").alias("grown_shard"), "old_shard")
 
-
-def write_moved_shards(documents: DataFrame, placement: DataFrame, folder: str,
-                       id_col: str = "doc_id") -> list[int]:
-    """Write the shards that gained or lost rows under ``folder``; return their numbers.
-
-    Each is a ``shard=<n>`` folder of Parquet files in slot order. Shards whose rows all
-    stay are not touched. Ids must be unique.
-    """
-    moved = placement.where(F.col("shard") != F.col("old_shard"))
-    changed = sorted({r[0] for c in ("shard", "old_shard") for r in moved.select(c).distinct().collect()}
-                     & {r[0] for r in placement.select("shard").distinct().collect()})
-    (documents.join(placement.where(F.col("shard").isin(changed)).select(id_col, "shard", "slot"), id_col)
-     .repartition("shard", F.floor(F.col("slot") / ROWS_PER_PART)).sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(folder))
-    return changed
+    def place(some: DataFrame) -> DataFrame:
+        ranked = some.withColumn("rank", F.row_number().over(Window.partitionBy(part).orderBy("size", "row")) - 1)
+        placed = (ranked.alias("r").join(F.broadcast(moves).alias("m"), F.expr("r.old <=> m.old and r.class = m.class"))
+                  .join(F.broadcast(offsets).alias("o"),
+                        F.expr("r.old <=> o.old and r.class = o.class and r.part = o.part"))
+                  .select("doc", "old_shard", rank.alias("place"), move.alias("move")))
+        return placed.select(
+            *(F.col("doc")[c].alias(c) for c in documents.columns if c not in ("shard", "slot", "old_shard")),
+            "old_shard", (F.col("move.slot") + F.col("place") - F.col("move.begin")).alias("slot"), "move.shard")
+
+    stays = F.when(F.col("old").isNull(), F.lit(None in whole)).otherwise(
+        F.col("old").isin([o for o in whole if o is not None]))
+    out = place(rows.where(stays))
+    if changed:
+        folder = folder or scratch_path(spark, "shards")
+        moved = place(rows.where(~stays))
+        (moved.repartition("shard", F.floor(F.col("slot") / ROWS_PER_FILE)).sortWithinPartitions("shard", "slot")
+         .write.partitionBy("shard").parquet(folder))
+        back = spark.read.schema(moved.schema).parquet(folder)
+        out = out.unionByName(back) if whole else back
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return out.select(
+        id_col, size.alias("size"), F.crc32(F.encode(text, "utf-8")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard")

@@ -9,7 +9,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cardsentry.llm.shards import plan_moves, reshard, write_moved_shards
+from cardsentry.llm import shards
+from cardsentry.llm.shards import plan_moves, reshard
 
 
 def moved_bytes(blocks, plan):
@@ -46,11 +47,31 @@ def test_rows_are_spread_evenly(spark, documents, tmp_path):
         data = (texts[r["doc_id"]] or "").encode()
         assert (r["size"], r["text_crc32"]) == (len(data) + 16, zlib.crc32(data))
 
-    placement = reshard(docs, "source", 7)
-    changed = write_moved_shards(docs, placement, str(tmp_path / "out"))
+    placement = reshard(docs, "source", 7, str(tmp_path / "out")).collect()
+    changed = {s for r in placement if r["shard"] != r["old_shard"] for s in (r["shard"], r["old_shard"])}
     back = spark.read.parquet(str(tmp_path / "out"))
-    assert {r[0] for r in back.select("shard").distinct().collect()} == set(changed)
-    assert back.count() == sum(counts[s] for s in changed)
+    assert {r[0] for r in back.select("shard").distinct().collect()} == changed & set(counts)
+    assert back.count() == sum(counts[s] for s in changed & set(counts))
+
+
+def test_moved_shards_hold_every_row_in_slot_order(spark, documents, tmp_path):
+    moved = documents([(None if i % 5 == 0 else i // 2, f"text {i // 3}") for i in range(20)])
+    stay = documents([(i, "b") for i in range(10)])
+    docs = moved.withColumn("shard", F.lit("a")).unionByName(stay.withColumn("shard", F.lit(None).cast("string")))
+    got = reshard(docs, "shard", 3, str(tmp_path / "out"))
+    back = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(r["shard"] for r in back.select("shard").distinct().collect()) == [0, 2]
+    assert Counter(r["text"] for r in back.collect()) == Counter(f"text {i // 3}" for i in range(20))
+    assert back.where("doc_id is null").count() == 4
+    assert back.where(F.col("_metadata.row_index") != F.col("slot")).count() == 0
+    assert sorted((r["shard"], r["slot"]) for r in got.collect()) == [(s, i) for s in range(3) for i in range(10)]
+    assert got.where("shard = 1 and old_shard = 1 and size = 17").count() == 10
+
+
+def test_blocks_ranked_in_parts(documents, monkeypatch):
+    monkeypatch.setattr(shards, "PART_BYTES", 500)
+    got = reshard(documents(["same size"] * 300), "source", 4).collect()
+    assert sorted((r["shard"], r["slot"]) for r in got) == [(s, i) for s in range(4) for i in range(75)]
 
 
 def test_few_repeated_and_no_rows(documents):
