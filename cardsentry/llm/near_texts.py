@@ -14,12 +14,12 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.llm.shingles import by_bytes, mix, shingles
 from cardsentry.llm.sizes import small
-from cardsentry.llm.tiles import compare_tiles, spanning
+from cardsentry.llm.tiles import classes, compare_tiles, spanning
 from cardsentry.operators.graph import connected_components
 from cardsentry.session import stored
 
@@ -79,20 +79,14 @@ def _jaccard(texts: pa.Array) -> np.ndarray:
     return common / np.maximum(sizes[:, None] + sizes[None, :] - common, 1)
 
 
-def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float = 0.999,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its class and how many documents it is linked with.
+def _key(text_col: str) -> Column:
+    """The hash by which texts that differ in case only are one."""
+    return F.xxhash64(F.coalesce(F.lower(text_col), F.lit("")))
 
-    Two documents are linked if the Jaccard similarity of their sets of five-word
-    shingles, in lower case, is at least ``similarity``. Candidates are found with the
-    given ``recall`` at that very similarity, and more surely above it. A class holds all
-    documents that links join, directly or through others.
 
-    Returns the id, ``class_id`` (the smallest id of the class), ``n_links`` (other
-    documents linked directly) and ``kept`` (whether it is the class's first). Texts
-    without words, null ones too, are linked with none. Rows without an id are classes of
-    their own, with a null ``class_id``. Rows that share an id are compared separately.
-    """
+def _compared(documents: DataFrame, similarity: float, recall: float, id_col: str,
+              text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(id, key)`` of every row, ``(key, copies)`` of every text, and the texts' links."""
     bands, rows = choose_bands(similarity, recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +99,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists], ["id", "key", "bands"])
 
     text = F.coalesce(F.lower(text_col), F.lit(""))
-    source = documents.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("key"), text.alias("text"))
+    source = documents.select(F.col(id_col).alias("id"), _key(text_col).alias("key"), text.alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     signed = stored(source.mapInArrow(sign, f"id {kind}, key long, bands array<long>"), "signed")
 
@@ -125,4 +119,49 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
         return _jaccard(table.column("text").combine_chunks()) >= similarity - 1e-6
 
     compared = stored(compare_tiles(spelt, link, TILE_TEXTS), "links")
-    return spanning(signed.select("id", "key"), texts.select("key", "copies"), compared, id_col, "class_id")
+    return signed.select("id", "key"), texts.select("key", "copies"), compared
+
+
+def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float = 0.999,
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its class and how many documents it is linked with.
+
+    Two documents are linked if the Jaccard similarity of their sets of five-word
+    shingles, in lower case, is at least ``similarity``. Candidates are found with the
+    given ``recall`` at that very similarity, and more surely above it. A class holds all
+    documents that links join, directly or through others.
+
+    Returns the id, ``class_id`` (the smallest id of the class), ``n_links`` (other
+    documents linked directly) and ``kept`` (whether it is the class's first). Texts
+    without words, null ones too, are linked with none. Rows without an id are classes of
+    their own, with a null ``class_id``. Rows that share an id are compared separately.
+    """
+    rows, texts, compared = _compared(documents, similarity, recall, id_col, text_col)
+    return spanning(rows, texts, compared, id_col, "class_id")
+
+
+def keep_first(documents: DataFrame, similarity: float = 0.8, recall: float = 0.999,
+               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with a single row of each class, see :func:`near_duplicates`.
+
+    The row with the smallest id stays; one without an id only if the whole class has
+    none. Rows are told apart by id and text, so shared and missing ids do no harm.
+    """
+    rows, texts, compared = _compared(documents, similarity, recall, id_col, text_col)
+    told = stored(classes(texts, compared).select("key", "class"), "classes")
+    me = F.struct(F.col("id").isNull().alias("none"), "id", "key")
+    found = stored(rows.join(small(told, told.count()), "key").groupBy("class", "id", "key")
+                   .agg(F.count(F.lit(1)).alias("n")), "found")
+    first = found.groupBy("class").agg(F.min(me).alias("first"))
+    judged = found.join(first, "class").select(
+        F.col("id").alias("_id"), F.col("key").alias("_key"), "n", me.eqNullSafe(F.col("first")).alias("kept"))
+    judged = stored(judged.where(~F.col("kept") | (F.col("n") > 1)), "judged")
+
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (_key(text_col) == F.col("_key"))
+    left = documents.join(small(judged, judged.count()), same, "left_anti")
+    repeated = judged.where("kept").select("_id", "_key")
+    n = repeated.count()
+    if n:
+        once = documents.join(small(repeated, n), same).dropDuplicates(["_id", "_key"])
+        left = left.unionByName(once.select(documents.columns))
+    return left

@@ -57,18 +57,26 @@ def compare_tiles(items: DataFrame, link: Callable[[pa.Table], np.ndarray], tile
     return dealt.groupBy("cell", "low", "high").applyInArrow(compare, "key long, links long, other long")
 
 
-def spanning(rows: DataFrame, texts: DataFrame, compared: DataFrame, id_col: str, class_col: str) -> DataFrame:
-    """Classes of linked rows: the id, ``class_col``, ``n_links`` and ``kept``.
+def classes(texts: DataFrame, compared: DataFrame) -> DataFrame:
+    """``(key, class, n_links)`` of every text that has copies or links.
 
-    ``rows`` have ``id`` and ``key`` (null or unknown: linked with none), ``texts`` the
-    ``copies`` of each ``key``, ``compared`` comes from :func:`compare_tiles`.
+    ``texts`` have the ``copies`` of each ``key``, ``compared`` comes from :func:`compare_tiles`.
     """
     joined = connected_components(compared.select(F.col("key").alias("src"), F.col("other").alias("dst")))
     links = compared.groupBy("key").agg(F.sum("links").alias("links"))
-    told = (texts.join(links, "key", "left").join(joined.withColumnRenamed("vertex", "key"), "key", "left")
+    return (texts.join(links, "key", "left").join(joined.withColumnRenamed("vertex", "key"), "key", "left")
             .where((F.col("copies") > 1) | F.col("component").isNotNull())
             .select("key", F.coalesce("component", "key").alias("class"),
                     (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+
+
+def spanning(rows: DataFrame, texts: DataFrame, compared: DataFrame, id_col: str, class_col: str) -> DataFrame:
+    """Classes of linked rows: the id, ``class_col``, ``n_links`` and ``kept``.
+
+    ``rows`` have ``id`` and ``key`` (null or unknown: linked with none), ``texts`` the
+    ``copies`` of each ``key``, ``compared`` comes from :func:`compare_tiles`.
+    """
+    told = classes(texts, compared)
     told = small(told, told.count())
     placed = rows.join(told, "key", "left")
     first = placed.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("id").alias("first"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.decontaminate import find_contamination
 from cardsentry.llm.lines import drop_repeated_lines
-from cardsentry.llm.near_texts import near_duplicates
+from cardsentry.llm.near_texts import keep_first
 from cardsentry.llm.pieces import encode_documents
 from cardsentry.llm.quality import keep_good
 from cardsentry.session import input_path, stored
@@ -27,8 +27,7 @@ def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each class of near-duplicates."""
-    spare = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    return keep_first(docs)
 
 
 def benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

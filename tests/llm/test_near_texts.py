@@ -7,6 +7,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardsentry.llm import near_texts
 from cardsentry.llm.shingles import shingles
 
@@ -64,3 +65,12 @@ def test_odd_rows(documents):
     got = sorted((str(r["doc_id"]), r["n_links"], r["kept"]) for r in near_texts.near_duplicates(docs).collect())
     assert got == [("1", 0, True), ("1", 2, True), ("1", 2, True), ("2", 0, True), ("None", 2, True)]
     assert near_texts.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_class_stays(spark, documents):
+    docs = documents([(1, "a b c"), (1, "A b c"), (2, "a b c"), (2, "x y z"), (None, "a b c"), (None, "p q"),
+                      (None, "p q"), (3, None), (3, None), (4, "only one")])
+    got = corpus_pipeline.near_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted((str(r["doc_id"]), (r["text"] or "").lower()) for r in got.collect()) == [
+        ("1", "a b c"), ("2", "x y z"), ("3", ""), ("3", ""), ("4", "only one"), ("None", "p q")]
