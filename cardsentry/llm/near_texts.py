@@ -14,7 +14,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.llm.shingles import by_bytes, mix, shingles
@@ -107,8 +107,10 @@ def _compared(documents: DataFrame, similarity: float, recall: float, id_col: st
     texts = stored(signed.where(F.col("bands")[0] != 0).groupBy("key").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")), "texts")
     met = texts.select("key", F.posexplode("bands").alias("band", "hash"))
-    hub = F.min("key").over(Window.partitionBy("band", "hash"))
-    clusters = connected_components(met.select(F.col("key").alias("src"), hub.alias("dst")))
+    hubs = (met.groupBy("band", "hash").agg(F.min("key").alias("hub"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1"))
+    pairs = met.join(hubs, ["band", "hash"]).select(F.col("key").alias("src"), F.col("hub").alias("dst"))
+    clusters = connected_components(pairs)
     clusters = clusters.select(F.col("vertex").alias("key"), F.col("component").alias("cell"))
     members = stored(clusters.join(texts.select("key", "id", "copies"), "key"), "members")
     wanted = small(members, members.count()).alias("m")
