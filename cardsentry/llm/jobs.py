@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsentry.llm.decontaminate import find_contamination
 from cardsentry.llm.lines import drop_repeated_lines
 from cardsentry.llm.near_texts import near_duplicates
 from cardsentry.llm.near_vectors import near_vectors
+from cardsentry.llm.packing import pack_documents
 from cardsentry.llm.personal import find_personal_data
 from cardsentry.llm.pieces import encode_documents
 from cardsentry.llm.quality import score_quality
@@ -62,3 +64,10 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, see :func:`find_personal_data`."""
     return find_personal_data(spark.read.parquet(input_path(folder, "documents")))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in sequences of 2048 tokens, see :func:`pack_documents`."""
+    pieces = pack_documents(spark.read.parquet(input_path(folder, "documents")))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
