@@ -603,25 +603,16 @@ def fact_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("dwh_fact_passport_blacklist")
 
 
-def _source_history(spark: SparkSession, folder: str, incremental_batches: bool,
-                    upto: str = "cards"):
-    sources = schemas.SOURCES[:schemas.SOURCES.index(upto) + 1]
-    kind = ("scd1_extract" if incremental_batches else "scd1_snapshot") + "_" + upto
-    root, done = _warehouse_root(spark, folder, kind)
-    key = (os.path.abspath(folder), kind)
-    if done:
-        return _RUNS[key][1]
-    history = dimensions.source_history(
-        read_inputs(spark, folder), Warehouse(spark, root),
-        dimensions.days_between(SPAN_START, SPAN_END), incremental=incremental_batches,
-        count=incremental_batches, sources=sources)
-    _RUNS[key] = (root, history)
-    return history
+def _source_history(spark: SparkSession, folder: str, upto: str = "cards") -> dimensions.DimensionHistory:
+    warehouse = Warehouse(spark, scratch_path(spark, f"history-{upto}"))
+    return dimensions.source_history(
+        read_inputs(spark, folder), warehouse, dimensions.days_between(SPAN_START, SPAN_END),
+        schemas.SOURCES[:schemas.SOURCES.index(upto) + 1])
 
 
 def scd1_clients(spark: SparkSession, folder: str) -> DataFrame:
     """The client dimension after merging each day's source snapshot over the span."""
-    return _source_history(spark, folder, False, "clients").final("clients")
+    return _source_history(spark, folder, "clients").final("clients")
 
 
 def scd1_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -630,17 +621,17 @@ def scd1_accounts(spark: SparkSession, folder: str) -> DataFrame:
     Clients are merged first each day, since every account's client is checked
     against them; a dangling reference fails that day.
     """
-    return _source_history(spark, folder, False, "accounts").final("accounts")
+    return _source_history(spark, folder, "accounts").final("accounts")
 
 
 def scd1_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The card dimension after merging each day's source snapshot over the span."""
-    return _source_history(spark, folder, False, "cards").final("cards")
+    return _source_history(spark, folder, "cards").final("cards")
 
 
 def scd1_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per source and day: rows extracted, inserted, updated and left untouched."""
-    return dimensions.change_summary(_source_history(spark, folder, True))
+    return dimensions.change_summary(_source_history(spark, folder))
 
 
 def scd1_terminals(spark: SparkSession, folder: str) -> DataFrame:

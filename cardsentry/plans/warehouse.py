@@ -93,21 +93,28 @@ class Warehouse:
                file_token: str | None = None, processed_dt: dt.datetime | None = None,
                cleared: list[str] | None = None) -> None:
         """Publish a load: after this single small write its tables become visible."""
-        row = (load_id, kind, file_token, processed_dt, written, cleared or [])
-        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
+        self.commit_all([Commit(load_id, kind, file_token, processed_dt, dict(written), list(cleared or []))])
+
+    def commit_all(self, loads: list[Commit]) -> None:
+        """Publish several loads at once, with a single small write."""
+        rows = [(c.load_id, c.kind, c.file_token, c.processed_dt, c.written, c.cleared) for c in loads]
+        (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("errorifexists")
-         .parquet(f"{self.root}/_commits/load={load_id}/attempt={uuid.uuid4().hex}"))
+         .parquet(f"{self.root}/_commits/load={loads[0].load_id}/attempt={uuid.uuid4().hex}"))
         if self._commits is not None:
-            self._commits = self._commits + [Commit(load_id, kind, file_token, processed_dt,
-                                                    dict(written), list(cleared or []))]
+            self._commits = self._commits + loads
 
     # ---- tables --------------------------------------------------------------------
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], schemas.TABLES[table])
 
+    def new_folder(self, table: str, name: str) -> str:
+        """A folder of ``table`` that nothing has been written to."""
+        return f"{self.root}/{table}/{name}/attempt={uuid.uuid4().hex}"
+
     def write(self, table: str, df: DataFrame, load_id: int) -> str:
         """Write ``df`` as this load's version of ``table``; returns the folder."""
-        path = f"{self.root}/{table}/load={load_id}/attempt={uuid.uuid4().hex}"
+        path = self.new_folder(table, f"load={load_id}")
         schema = schemas.TABLES[table]
         df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
             .write.mode("errorifexists").parquet(path)
