@@ -13,11 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators import fraud
 from cardsentry.plans.state import FACT_COLUMNS, WarehouseState
+from cardsentry.plans.warehouse import card_part
+from cardsentry.session import stored
 
 REASONS = ("new_fact", "card_changed", "account_changed", "client_changed", "blacklist",
            "terminal_changed")
@@ -138,53 +140,74 @@ def reached_hours(touched: DataFrame) -> DataFrame:
             .groupBy("card_num", F.col("_h.hour").alias("hour")).agg(F.max("_h.target").alias("target")))
 
 
-def changed_at(dim: DataFrame, key: str, load_ts) -> DataFrame:
-    """Keys a type-1 merge inserted or updated at ``load_ts``."""
-    ts = F.lit(load_ts).cast("timestamp_ntz")
-    return dim.where((F.col("create_dt") == ts) | (F.col("update_dt") == ts)).select(key)
+def changed_keys(now: DataFrame, before: DataFrame, key: str, columns: list[str], load_ts) -> DataFrame:
+    """Keys that a type-1 merge at ``load_ts`` gave another value in one of ``columns``."""
+    fresh = now.where(F.col("update_dt") == F.lit(load_ts).cast("timestamp_ntz")).select(
+        key, *(F.col(c).alias(f"_{c}") for c in columns))
+    differs = reduce(Column.__or__, (~F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns))
+    return before.join(fresh, key).where(differs).select(key)
 
 
-def load_events(state: WarehouseState, new_facts: DataFrame, new_pairs: DataFrame, load_ts,
-                skew: fraud.SkewPolicy = fraud.DEFAULT_SKEW,
-                materialize: Callable[[str, DataFrame], DataFrame] | None = None,
-                profiles: DataFrame | None = None, clients_changed: bool = True) -> DataFrame:
+def on_days(days: list) -> Column:
+    """A condition on the partition column ``trans_day``; None stands for unknown times."""
+    known = F.col("trans_day").isin([d for d in days if d is not None])
+    return known | F.col("trans_day").isNull() if None in days else known
+
+
+# What the rules read of each client-side row, and so what can change old events. Events keep
+# the name and phone they were first reported with.
+JUDGED_COLUMNS = {"cards": ("card_num", ["account_num"]), "accounts": ("account_num", ["valid_to", "client"]),
+                  "clients": ("client_id", ["passport_num", "passport_valid_to"])}
+
+
+def load_events(state: WarehouseState, before: dict[str, DataFrame], history: Callable[[Column], DataFrame],
+                terminal_days: DataFrame, new_facts: DataFrame, new_pairs: DataFrame, load_ts,
+                profiles: DataFrame, skew: fraud.SkewPolicy = fraud.DEFAULT_SKEW,
+                materialize: Callable[[str, DataFrame], DataFrame] = lambda name, df: stored(df, name)) -> DataFrame:
     """Rule events a load can add, judging only what the load changed.
 
-    ``state`` is the warehouse after the load's merges and appends (all facts), whose
-    dimensions stamp the keys this load changed with ``load_ts``. Cards whose card,
-    account or client row changed, or whose passport was newly listed, are judged
-    over their whole history: any of their events may change key or flag. A new
-    fact, or a fact at a terminal whose row changed, can only change the city-hop
-    and amount-guessing flags of rows within the next hour, so for other cards only
-    the hours such rows reach are judged. Every other event is unchanged, and is
-    therefore already in the report.
-
-    ``materialize(name, df)`` may store the rows to judge and return them read back, so
-    the stored facts are gone through once. ``profiles`` may hold the state's card profiles
-    without listing dates, and ``clients_changed=False`` says that the load changed no
-    card, account or client.
+    ``state`` has the dimensions after the load's merges, stamped with ``load_ts`` where they
+    changed, and ``before`` those that it changed as they were (``clients``, ``accounts``,
+    ``cards``, ``terminals``). Cards whose passport, expiry, contract, account or client
+    changed, or whose passport was newly listed, are judged over their whole history: any
+    of their events may change key or flag. A new fact, or a fact at a terminal whose city
+    changed, can only change the city-hop and amount-guessing flags of rows within the next
+    hour, so for other cards only the hours such rows reach are judged. Every other event
+    is unchanged, and is therefore already in the report.
+
+    ``history(where)`` reads all facts, the new ones included, of the partitions that a
+    condition on ``trans_day`` and ``card_part`` selects. ``terminal_days`` tells on which
+    ``trans_day`` each ``terminal`` has facts. So facts are read only on the days reached,
+    and in the parts of cards judged as a whole. Only days and parts reach the driver.
+    ``materialize(name, df)`` stores rows and returns them read back; ``profiles`` are the
+    state's card profiles without listing dates.
     """
-    if profiles is None:
-        profiles = fraud.card_profiles(state.cards, state.accounts, state.clients)
-    changed = {"passport_num": new_pairs.select("passport_num")}
-    if clients_changed:
-        changed |= {key: changed_at(dim, key, load_ts) for key, dim in (
-            ("card_num", state.cards), ("account_num", state.accounts), ("client_id", state.clients))}
-    whole = reduce(DataFrame.unionByName, (
-        profiles.join(keys, key, "left_semi").select("card_num") for key, keys in changed.items())).distinct()
-
-    moved = changed_at(state.terminals, "terminal_id", load_ts).withColumnRenamed("terminal_id", "terminal")
-    hours = reached_hours(
-        new_facts.select("card_num", "trans_date").unionByName(
-            state.facts.join(moved, "terminal", "left_semi").select("card_num", "trans_date")))
-
-    rows = (state.facts.where(F.col("trans_date").isNotNull()).withColumn("hour", hour_of())
+    changed = {"passport_num": new_pairs.select("passport_num")} | {
+        key: changed_keys(getattr(state, name), before[name], key, columns, load_ts)
+        for name, (key, columns) in JUDGED_COLUMNS.items() if name in before}
+    whole = materialize("whole_cards", reduce(DataFrame.unionByName, (
+        profiles.join(keys, key, "left_semi").select("card_num") for key, keys in changed.items())).distinct())
+    parts = [r[0] for r in whole.select(card_part()).distinct().collect()]
+
+    touched = new_facts.select("card_num", "trans_date")
+    if "terminals" in before:
+        moved = changed_keys(state.terminals, before["terminals"], "terminal_id", ["terminal_city"], load_ts)
+        moved = moved.withColumnRenamed("terminal_id", "terminal")
+        days = [r[0] for r in terminal_days.join(moved, "terminal", "left_semi").select("trans_day").distinct().collect()]
+        if days:
+            touched = touched.unionByName(history(on_days(days)).join(moved, "terminal", "left_semi")
+                                          .select("card_num", "trans_date"))
+    hours = materialize("hours", reached_hours(touched))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("hour") / 24).cast("int"))
+    days = [r[0] for r in hours.select(day).distinct().collect()]
+
+    rows = (history(on_days(days) | F.col("card_part").isin(parts))
+            .where(F.col("trans_date").isNotNull()).withColumn("hour", hour_of())
             .join(whole.withColumn("_whole", F.lit(True)), "card_num", "left")
             .join(hours, ["card_num", "hour"], "left")
             .where(F.col("_whole").isNotNull() | F.col("target").isNotNull())
             .withColumn("counts", F.coalesce("_whole", "target")).drop("_whole", "target"))
-    if materialize:
-        rows = materialize("judged_rows", rows)
+    rows = materialize("judged_rows", rows)
     listed = fraud.with_listing(profiles, state.blacklist).join(fraud.bucket_widths(rows, skew), "card_num", "left")
     enriched = fraud.enrich(rows, listed, state.terminals, keep=("counts",))
     return fraud.rule_events(fraud.judge(enriched, skew).where("counts"))

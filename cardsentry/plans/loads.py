@@ -22,8 +22,9 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry import schemas
@@ -33,7 +34,7 @@ from cardsentry.operators.checks import (LoadError, check_references, check_uniq
 from cardsentry.operators.merge import append_unseen, first_per_key, scd1_merge
 from cardsentry.plans import incremental
 from cardsentry.plans.state import FACT_ORDER, WarehouseState
-from cardsentry.plans.warehouse import Warehouse
+from cardsentry.plans.warehouse import FACTS, Warehouse
 from cardsentry.session import stored
 from cardsentry.sources import deliveries, scans
 from cardsentry.sources.inputs import RawInputs
@@ -52,6 +53,8 @@ DIMENSIONS = {
     "terminals": ("dwh_dim_terminals", "terminal_id",
                   ["terminal_type", "terminal_city", "terminal_address"], "stg_terminals"),
 }
+# Per terminal and day the range of its stored transactions' ids, written by each load.
+FACT_DAYS = "trans_day date, terminal string, first_id string, last_id string"
 CLIENT_SIDE = ("dwh_dim_clients", "dwh_dim_accounts", "dwh_dim_cards")
 
 
@@ -227,11 +230,16 @@ class DailyLoader:
                  .join(terms.select(F.col("terminal_id").alias("terminal")), "terminal",
                        "left_semi"))
         first = first_per_key(known, "trans_id", FACT_ORDER)
-        # Of all stored ids only those the day names again are compared.
-        again = self.wh.read("dwh_fact_transactions").select("trans_id").join(
-            staged.select("trans_id"), "trans_id", "left_semi")
-        written["dwh_fact_transactions"] = self.wh.write(
-            "dwh_fact_transactions", append_unseen(again, first, ["trans_id"]), load_id)
+        # A stored row can only have one of these ids if its day has ids in their range.
+        ranges = staged.groupBy(F.to_date("trans_date")).agg(
+            F.min("trans_id").alias("low"), F.max("trans_id").alias("high")).where("low is not null").collect()
+        meets = reduce(Column.__or__, ((F.col("last_id") >= r.low) & (F.col("first_id") <= r.high) for r in ranges), F.lit(False))
+        days = [r[0] for r in self.wh.read_scratch("fact_days", FACT_DAYS).where(meets).select("trans_day").distinct().collect()]
+        again = self.wh.facts(incremental.on_days(days)).select("trans_id").join(staged.select("trans_id"), "trans_id", "left_semi")
+        written[FACTS] = self.wh.write(FACTS, append_unseen(again, first, ["trans_id"]), load_id)
+        self.wh.write_scratch("fact_days", self.wh.read_path(FACTS, written[FACTS]).groupBy(
+            F.to_date("trans_date").alias("trans_day"), "terminal").agg(
+            F.min("trans_id").alias("first_id"), F.max("trans_id").alias("last_id")), load_id, written)
 
     def _card_profiles(self, state: WarehouseState, load_id: int, written: dict[str, str]) -> DataFrame:
         """Card profiles, stored once for as long as their three tables stay the same."""
@@ -245,20 +253,20 @@ class DailyLoader:
         def now(table: str) -> DataFrame:
             return self._current(table, written)
 
-        new_facts = now("dwh_fact_transactions")
-        all_facts = self.wh.read("dwh_fact_transactions").unionByName(new_facts)
+        new_facts = now(FACTS)
         blacklist = self.wh.read("dwh_fact_passport_blacklist").unionByName(
             now("dwh_fact_passport_blacklist"))
         state = WarehouseState(now("dwh_dim_clients"), now("dwh_dim_accounts"),
                                now("dwh_dim_cards"), now("dwh_dim_terminals"), blacklist,
-                               all_facts)
+                               self.wh.facts(also=written[FACTS]))
         if self.judge_all:
             events = state.events(policy=self.skew)
         else:
             events = incremental.load_events(
-                state, new_facts, now("dwh_fact_passport_blacklist"), load_ts, self.skew,
-                lambda name, df: self.wh.write_scratch(name, df, load_id, written),
-                self._card_profiles(state, load_id, written), any(t in written for t in CLIENT_SIDE))
+                state, {name: self.wh.read(table) for name, (table, *_) in DIMENSIONS.items() if table in written},
+                lambda where: self.wh.facts(where, also=written[FACTS]), self.wh.read_scratch("fact_days", FACT_DAYS),
+                new_facts, now("dwh_fact_passport_blacklist"), load_ts, self._card_profiles(state, load_id, written),
+                self.skew, lambda name, df: self.wh.write_scratch(name, df, load_id, written))
         report = self.wh.read("rep_fraud")
         written["rep_fraud"] = self.wh.write(
             "rep_fraud", fraud.append_events(report, events, load_ts), load_id)

@@ -9,6 +9,8 @@ the same load id. Nothing is ever overwritten or deleted.
 * Snapshot tables (dimensions, marks, staging) are read from the latest commit that
   wrote them.
 * Append tables (facts, report) are the union of every commit that wrote them.
+* Transactions lie in partitions by day and by a hash of the card, so that a load can
+  read only the days and cards it reaches.
 * A reset is a commit record too: tables it names read as empty until written again.
 * The processed-batch ledger is derived from the commit records themselves.
 """
@@ -19,7 +21,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +31,12 @@ APPEND_TABLES = {"dwh_fact_transactions", "dwh_fact_passport_blacklist", "rep_fr
 # Tables a reset empties: file staging, both facts, terminals, the report, the ledger.
 RESET_TABLES = ("stg_transactions", "stg_terminals", "stg_passport_blacklist",
                 "dwh_fact_transactions", "dwh_fact_passport_blacklist", "dwh_dim_terminals",
-                "rep_fraud", "meta_file_load")
+                "rep_fraud", "meta_file_load", "fact_days")
+# Partitions of the transaction fact. Stored folders rely on the number of card parts.
+FACTS = "dwh_fact_transactions"
+CARD_PARTS = 8
+FACT_LAYOUT = (T.StructType().add("trans_day", T.DateType()).add("card_part", T.IntegerType())
+               .add("load", T.LongType()).add("attempt", T.StringType()))
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
@@ -41,6 +48,11 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def card_part() -> Column:
+    """The partition that holds a card's transactions."""
+    return F.pmod(F.xxhash64("card_num"), F.lit(CARD_PARTS)).cast("int")
+
+
 @dataclass(frozen=True)
 class Commit:
     load_id: int
@@ -116,8 +128,12 @@ class Warehouse:
         """Write ``df`` as this load's version of ``table``; returns the folder."""
         path = self.new_folder(table, f"load={load_id}")
         schema = schemas.TABLES[table]
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
-            .write.mode("errorifexists").parquet(path)
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if table == FACTS:
+            out = out.withColumn("trans_day", F.to_date("trans_date")).withColumn("card_part", card_part())
+            out.hint("rebalance", "trans_day", "card_part").write.partitionBy("trans_day", "card_part").parquet(path)
+        else:
+            out.write.mode("errorifexists").parquet(path)
         return path
 
     def write_scratch(self, name: str, df: DataFrame, load_id: int,
@@ -137,6 +153,30 @@ class Warehouse:
         history = self._since_reset(table)
         return history[-1].written[table] if history else None
 
+    def facts(self, where: Column | None = None, also: str | None = None) -> DataFrame:
+        """Stored transactions of the partitions that ``where`` selects.
+
+        It is a condition on ``trans_day`` and ``card_part``, which Spark applies to folders
+        before it reads any file. ``also`` is a folder that no commit names yet.
+        """
+        folders = [c.written[FACTS] for c in self._since_reset(FACTS)] + ([also] if also else [])
+        schema = schemas.TABLES[FACTS]
+        bases: dict[str, list[str]] = {}  # a branch also reads folders of the warehouse it came from
+        for folder in folders:
+            bases.setdefault(folder.rpartition("/load=")[0], []).append(folder)
+        found = None
+        for base, some in bases.items():
+            rows = (self.spark.read.schema(T.StructType([*schema.fields, *FACT_LAYOUT.fields]))
+                    .option("basePath", base).parquet(*some))
+            rows = (rows if where is None else rows.where(where)).select(schema.fieldNames())
+            found = rows if found is None else found.unionByName(rows)
+        return self.empty(FACTS) if found is None else found
+
+    def read_scratch(self, name: str, schema: str) -> DataFrame:
+        """All that committed loads since the last reset stored under ``name``."""
+        folders = [c.written[name] for c in self._since_reset(name)]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def read_path(self, table: str, path: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[table]).parquet(path)
 
@@ -144,6 +184,8 @@ class Warehouse:
         """The committed contents of ``table``."""
         if table == "meta_file_load":
             return self.ledger()
+        if table == FACTS:
+            return self.facts()
         history = self._since_reset(table)
         if not history:
             return self.empty(table)

@@ -223,3 +223,24 @@ def test_incremental_report_equals_full_rejudge(spark):
             loader.load_day(token)
         reports.append(rows_of_spark(Warehouse(spark, wh.root).read("rep_fraud")))
     assert reports[0] == reports[1] and sum(reports[0].values()) > 0
+
+
+def test_a_load_reads_only_the_days_it_reaches(spark, inputs, monkeypatch):
+    wh = new_warehouse(spark)
+    loader = loads.DailyLoader(wh, inputs)
+    loader.load_day("01032024", source_day=D(2024, 3, 2))
+    read, facts = [], wh.facts
+
+    def recorded(where=None, also=None):
+        rows = facts(where, also)
+        if where is not None:
+            read.append(rows)
+        return rows
+
+    monkeypatch.setattr(wh, "facts", recorded)
+    loader.load_day("02032024", source_day=D(2024, 3, 2))
+    for rows in read:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "trans_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    # The day names one stored id again; its own transaction reaches no hour of the day before.
+    assert [rows.count() for rows in read] == [5, 1]
