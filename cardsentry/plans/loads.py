@@ -147,12 +147,15 @@ class DailyLoader:
         for (_, table), path in zip(parts, paths):
             written[table] = path
 
-    def _extract(self, source_day: dt.date | None, load_id: int,
-                 written: dict[str, str], result: DayResult) -> dict[str, dt.datetime]:
+    def _extract(self, source_day: dt.date | None) -> dict[str, tuple[DataFrame | None, dt.datetime]]:
+        """Per source the rows changed since its mark (None if there can't be any) and the next mark.
+
+        Where files were checked, the rows must keep the column rules too.
+        """
         marks = {r.source_table: r.last_update_dt
                  for r in self.wh.read("meta_source_load").collect()}
 
-        def one(source: str) -> tuple[str | None, dt.datetime]:
+        def one(source: str) -> tuple[DataFrame | None, dt.datetime]:
             versions = self.inputs.source(source)
             mark = marks.get(source, schemas.SEED_MARK)
             if self.live_source or (source, source_day) not in self._latest:
@@ -167,16 +170,15 @@ class DailyLoader:
                 require_none(column_violations(rows, source, [renamed.get(c, c) for c in required],
                                                {renamed.get(c, c): n for c, n in limits.items()}),
                              "source rows break a column rule")
-            return self.wh.write(DIMENSIONS[source][3], rows, load_id), \
-                (mark if latest is None else latest)
+            return rows, (mark if latest is None else latest)
+
+        return dict(zip(schemas.SOURCES, in_parallel([(lambda s=source: one(s)) for source in schemas.SOURCES])))
 
-        done = in_parallel([(lambda s=source: one(s)) for source in schemas.SOURCES])
-        new_marks: dict[str, dt.datetime] = {}
-        for source, (path, mark) in zip(schemas.SOURCES, done):
-            if path:
-                written[DIMENSIONS[source][3]] = path
-            new_marks[source] = mark
-        return new_marks
+    def _stage_sources(self, extracts: dict[str, tuple[DataFrame | None, dt.datetime]], load_id: int,
+                       written: dict[str, str]) -> None:
+        tables = {DIMENSIONS[source][3]: rows for source, (rows, _) in extracts.items() if rows is not None}
+        written.update(zip(tables, in_parallel(
+            [(lambda t=table, r=rows: self.wh.write(t, r, load_id)) for table, rows in tables.items()])))
 
     def _merge(self, load_ts: dt.datetime, load_id: int, written: dict[str, str],
                result: DayResult) -> None:
@@ -323,9 +325,10 @@ class DailyLoader:
             if stop_after == name:
                 raise LoadInterrupted(f"{token} stopped after {name}")
 
+        extracts = self._extract(source_day)
         self._stage(token, load_id, written)
         step("stage")
-        marks = self._extract(source_day, load_id, written, result)
+        self._stage_sources(extracts, load_id, written)
         step("extract")
         self._merge(load_ts, load_id, written, result)
         step("merge")
@@ -333,7 +336,7 @@ class DailyLoader:
         step("facts")
         self._report(load_ts, load_id, written)
         step("report")
-        self._marks(marks, load_ts, load_id, written)
+        self._marks({source: mark for source, (_, mark) in extracts.items()}, load_ts, load_id, written)
         step("marks")
         unchanged = [DIMENSIONS[s][3] for s in schemas.SOURCES if DIMENSIONS[s][3] not in written]
         self.wh.commit(load_id, "day", written, file_token=token, processed_dt=load_ts, cleared=unchanged)

@@ -19,6 +19,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+from collections.abc import Iterator
 from functools import reduce
 from xml.etree import ElementTree
 
@@ -33,6 +34,7 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _EXCEL_EPOCH = dt.date(1899, 12, 30)
+_LAST_SERIAL = (dt.date(9999, 12, 31) - _EXCEL_EPOCH).days
 
 
 def read_transaction_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -55,43 +57,52 @@ def _column_index(ref: str) -> int:
     return reduce(lambda acc, ch: acc * 26 + (ord(ch) - 64), letters, 0) - 1
 
 
-def sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cells of a workbook's first sheet as text, row by row (blank cells are None)."""
+def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements of one tag, each freed once the next is asked for."""
+    with book.open(part) as stream:
+        inside: list[ElementTree.Element] = []
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            if event == "start":
+                inside.append(element)
+                continue
+            inside.pop()
+            if element.tag == f"{{{_NS['m']}}}{tag}":
+                yield element
+                inside[-1].clear()
+
+
+def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Cells of a workbook's first sheet as text, row by row (blank cells are None).
+
+    The sheet is read as a stream: only its shared texts and one row are held.
+    """
     book = zipfile.ZipFile(io.BytesIO(content))
     names = set(book.namelist())
+    texts = f"{{{_NS['m']}}}t"
     shared: list[str] = []
     if "xl/sharedStrings.xml" in names:
-        root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-        for si in root.findall("m:si", _NS):
-            shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
+        shared = ["".join(t.text or "" for t in si.iter(texts)) for si in _elements(book, "xl/sharedStrings.xml", "si")]
     sheet = "xl/worksheets/sheet1.xml"
     if "xl/workbook.xml" in names and "xl/_rels/workbook.xml.rels" in names:
-        wb = ElementTree.fromstring(book.read("xl/workbook.xml"))
-        first = wb.find("m:sheets/m:sheet", _NS)
+        first = ElementTree.fromstring(book.read("xl/workbook.xml")).find("m:sheets/m:sheet", _NS)
         rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
         rid = first.get(f"{{{_NS['r']}}}id") if first is not None else None
         for rel in rels.findall("p:Relationship", _NS):
             if rel.get("Id") == rid:
                 target = rel.get("Target").lstrip("/")
                 sheet = target if target.startswith("xl/") else f"xl/{target}"
-    root = ElementTree.fromstring(book.read(sheet))
-    rows: list[list[str | None]] = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
+    for row in _elements(book, sheet, "row"):
         cells: dict[int, str | None] = {}
         for i, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            idx = _column_index(ref) if ref else i
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
+            ref, kind, v = c.get("r"), c.get("t"), c.find("m:v", _NS)
             if kind == "s" and v is not None:
-                cells[idx] = shared[int(v.text)]
+                value = shared[int(v.text)]
             elif kind == "inlineStr":
-                cells[idx] = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
+                value = "".join(t.text or "" for t in c.iter(texts))
             else:
-                cells[idx] = v.text if v is not None else None
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+                value = v.text if v is not None else None
+            cells[_column_index(ref) if ref else i] = value
+        yield [cells.get(i) for i in range(max(cells, default=-1) + 1)]
 
 
 def _as_text(value: str | None) -> str | None:
@@ -104,12 +115,20 @@ def _as_text(value: str | None) -> str | None:
 
 
 def _as_date(value: str | None) -> str | None:
-    """A workbook date: an Excel serial number or ISO text → ``yyyy-MM-dd``."""
-    if value is None or value.strip() == "":
+    """A workbook date as ``yyyy-MM-dd``: a serial number, or ISO text with or without a time.
+
+    Anything else, such as a number beyond the last serial day, is no date and gives None.
+    """
+    text = (value or "").strip()
+    if re.fullmatch(r"\d+(\.\d+)?", text):
+        days = int(text.partition(".")[0])
+        return (_EXCEL_EPOCH + dt.timedelta(days=days)).isoformat() if days <= _LAST_SERIAL else None
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)?", text):
+        return None
+    try:
+        return dt.datetime.fromisoformat(text).date().isoformat()
+    except ValueError:
         return None
-    if re.fullmatch(r"\d+(\.\d+)?", value.strip()):
-        return (_EXCEL_EPOCH + dt.timedelta(days=int(float(value)))).isoformat()
-    return value.strip()[:10]
 
 
 def read_workbooks(spark: SparkSession, paths: list[str], columns: list[str],
@@ -127,13 +146,11 @@ def read_workbooks(spark: SparkSession, paths: list[str], columns: list[str],
             for path, content in zip(batch.column("path").to_pylist(),
                                      batch.column("content").to_pylist()):
                 rows = sheet_rows(content)
-                if not rows:
-                    continue
-                header = [(h or "").strip() for h in rows[0]]
+                header = [(h or "").strip() for h in next(rows, [])]
                 where = {h: i for i, h in enumerate(header)}
                 token = re.search(TOKEN_IN_NAME, path)
                 data = {c: [] for c in out_cols}
-                for r in rows[1:]:
+                for r in rows:
                     if all(v is None for v in r):
                         continue
                     for c in columns:

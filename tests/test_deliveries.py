@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
 import os
 import tempfile
+import tracemalloc
 
 import pytest
 
 from cardsentry.plans import loads
 from cardsentry.plans.warehouse import Warehouse
 from cardsentry.sources import deliveries
+from cardsentry.sources.files import _as_date, sheet_rows
 from tests.test_files import write_xlsx
 
 HEADER = "transaction_id;transaction_date;amount;card_num;oper_type;oper_result;terminal"
@@ -71,3 +75,33 @@ def test_a_day_loads_whole_or_not_at_all(spark, folder):
         (10, "p1", "A B"), (11, "p1", "A B")]
     again = loads.load_files(wh, files, sources)
     assert again.loaded == [] and wh.loaded_tokens() == {"01032024"}
+
+
+def test_text_fields_equal_the_csv_reader(spark):
+    lines = ['a;b;c', '"a;b";c;', '"x ""y"" z";5" wide;z', ';;', '"";" q ";\\', "; é ;\t;"]
+    text = "\n".join([f"n{i};{line};x" for i, line in enumerate(lines)])
+    content = (HEADER + "\n" + text).encode()
+    files = spark.createDataFrame([("f", "transactions", "t", content), ("g", "transactions", "t", b"\xff" + content)],
+                                  "file_path string, kind string, file_token string, content binary")
+    got = deliveries.text_rows(files).collect()
+    assert {r.file_path: r.readable for r in got if r.cells is None} == {"f": True, "g": False}
+    want = [[v or None for v in (row + [""] * 7)[:7]] for row in csv.reader(io.StringIO(text), delimiter=";")]
+    assert sorted((r.cells for r in got if r.cells), key=str) == sorted(want, key=str)
+
+
+def test_only_whole_dates_are_dates():
+    dates = {"45351": "2024-02-29", "45351.5": "2024-02-29", "2024-02-20": "2024-02-20", " 2024-02-20 10:15:00 ": "2024-02-20",
+             "2024-02-20xyz": None, "20240220": None, "2024-02-31": None, "99999999999999999999": None, "soon": None, "": None}
+    assert {text: _as_date(text) for text in dates} == dates
+
+
+def test_a_long_sheet_is_read_as_a_stream():
+    path = os.path.join(tempfile.mkdtemp(), "long.xlsx")
+    write_xlsx(path, [["date", "passport"]] + [[45351, f"p{i % 100}"] for i in range(60_000)], shared=False)
+    with open(path, "rb") as f:
+        content = f.read()
+    tracemalloc.start()
+    assert sum(1 for _ in sheet_rows(content)) == 60_001
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3_000_000

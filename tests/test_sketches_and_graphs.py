@@ -8,6 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from cardsentry import jobs
+from cardsentry.operators import graph
 from cardsentry.operators.graph import normalise_phone
 from cardsentry.plans.state import deduplicated_transactions
 from cardsentry.sources.inputs import read_inputs
