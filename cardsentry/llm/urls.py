@@ -10,6 +10,7 @@ turn then gives the exact answer for each known key, with no join per page.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,8 +94,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], listed: DataFrame
     ``rules`` are ``(verdict, "host/path")``. A rule fits its host and all subdomains if
     the address's path starts with the rule's; the longest one wins. Addresses without
     a rule are blocked if their host and path, joined, are in ``listed`` (``key``), and
-    else allowed. Up to ``max_listed`` listed addresses (about 60 MB of filter) are
-    looked up in a :class:`Cascade`, more of them by a join.
+    else allowed. They are looked up in a :class:`Cascade` of about ``max_listed`` listed
+    addresses at most (some 60 MB of filter). More of them are dealt by a hash into several
+    cascades, each of which judges the pages whose addresses it was made for.
 
     Returns the id, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``. A
     null address, or one without ``://``, has an empty host and path and is allowed
@@ -107,10 +109,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], listed: DataFrame
     seen = rows.select("key").distinct()
     universe = stored(seen.join(listed.withColumn("listed", F.lit(True)), "key", "left")
                       .select("key", F.coalesce("listed", F.lit(False)).alias("listed")), "keys")
-    if universe.where("listed").count() <= max_listed:
-        rows = rows.withColumn("listed", Cascade(universe).contains(F.col("key")))
-    else:
-        rows = rows.join(universe, "key")
+    parts = -(-universe.where("listed").count() // max_listed) or 1
+    part = F.pmod(F.xxhash64("key"), F.lit(parts))
+    rows = reduce(DataFrame.unionByName, (
+        rows.where(part == i).withColumn("listed", Cascade(universe.where(part == i)).contains(F.col("key")))
+        for i in range(parts)))
 
     rule = verdict = None
     for said, text in sorted(rules, key=lambda r: -len(r[1])):
