@@ -15,9 +15,9 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.llm.sizes import small
 from cardsentry.session import scratch_path, stored
 
-ROWS_PER_FILE = 200_000
 PART_BYTES = 64 << 20
 
 
@@ -89,6 +89,9 @@ def reshard(documents: DataFrame, old_col: str, shards: int, folder: str | None
             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spread the documents evenly over ``shards``, moving the fewest bytes.
 
+    Sizes are told apart by classes half a power of two wide. Rows of one old shard and class
+    count alike, so what moves exceeds the least possible by that width at most.
+
     ``old_col`` names the present shard of each row; null is a shard of its own. The
     fullest old shards keep a place among the new ones. Row counts of the new shards
     differ by one at most.
@@ -120,9 +123,10 @@ def reshard(documents: DataFrame, old_col: str, shards: int, folder: str | None
     changed = {s for (block, shard) in plan if block[0] != shard for s in (block[0], shard)}
     whole = [names[i] for i in names if i < shards and i not in changed]
 
-    # Each block's rows, in order, go to its shards in turn; each shard's slots fill in turn.
+    # Each block's rows, in order, go to its shards in turn, the one that they are in last;
+    # each shard's slots fill in turn.
     begin, slot, ranges = defaultdict(int), defaultdict(int), []
-    for ((i, k), shard), n in sorted(plan.items()):
+    for ((i, k), shard), n in sorted(plan.items(), key=lambda move: (move[0][0], move[0][1] == move[0][0][0], move[0][1])):
         at = begin[i, k]
         ranges.append((names[i], i, k, at, at + n, shard, slot[shard]))
         begin[i, k] += n
@@ -144,13 +148,16 @@ def reshard(documents: DataFrame, old_col: str, shards: int, folder: str | None
     offsets = (rows.groupBy(part).agg(F.count(F.lit(1)).alias("n"))
                .select(*part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
     offsets = stored(offsets, "offsets")
+    offsets = small(offsets, offsets.count())
     rank = F.col("rank") + F.col("offset")
     move = F.filter("moves", lambda m: (m["begin"] <= rank) & (rank < m["end"]))[0]
 
     def place(some: DataFrame) -> DataFrame:
+        # The window needs no further shuffle, and what it ranks is written where it is.
+        some = some.repartition("old", "part")
         ranked = some.withColumn("rank", F.row_number().over(Window.partitionBy(part).orderBy("size", "row")) - 1)
         placed = (ranked.alias("r").join(F.broadcast(moves).alias("m"), F.expr("r.old <=> m.old and r.class = m.class"))
-                  .join(F.broadcast(offsets).alias("o"),
+                  .join(offsets.alias("o"),
                         F.expr("r.old <=> o.old and r.class = o.class and r.part = o.part"))
                   .select("doc", "old_shard", rank.alias("place"), move.alias("move")))
         return placed.select(
@@ -163,8 +170,7 @@ def reshard(documents: DataFrame, old_col: str, shards: int, folder: str | None
     if changed:
         folder = folder or scratch_path(spark, "shards")
         moved = place(rows.where(~stays))
-        (moved.repartition("shard", F.floor(F.col("slot") / ROWS_PER_FILE)).sortWithinPartitions("shard", "slot")
-         .write.partitionBy("shard").parquet(folder))
+        moved.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
         back = spark.read.schema(moved.schema).parquet(folder)
         out = out.unionByName(back) if whole else back
     text = F.coalesce(F.col(text_col), F.lit(""))

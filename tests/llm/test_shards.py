@@ -79,3 +79,10 @@ def test_few_repeated_and_no_rows(documents):
     got = reshard(docs, "source", 40).collect()
     assert len({r["shard"] for r in got}) == 3 and {r["slot"] for r in got} == {0}
     assert reshard(docs.limit(0), "source", 40).count() == 0
+
+
+def test_the_smallest_rows_move(spark, documents):
+    # All are of one class of sizes. Two thirds must move, and the smallest are cheapest.
+    docs = documents(["x" * (1100 + 7 * i) for i in range(30)]).withColumn("source", F.when(F.col("doc_id") < 100, "a"))
+    moved = sorted(r["size"] for r in reshard(docs, "source", 3).collect() if r["shard"] != r["old_shard"])
+    assert moved == [1116 + 7 * i for i in range(20)]
