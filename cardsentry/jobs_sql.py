@@ -82,11 +82,11 @@ facts AS (
       AND card_num IN (SELECT card_num FROM cards)
       AND terminal IN (SELECT terminal_id FROM terminals)) WHERE rn = 1),
 holders AS (
-  SELECT card_num, valid_to, passport_num, passport_valid_to, phone,
-         array_to_string(list_filter([last_name, first_name, patronymic], lambda x: x IS NOT NULL), ' ') AS fio
+  SELECT card_num, valid_to, passport_num, passport_valid_to,
+         concat_ws(' ', last_name, first_name, patronymic) AS fio, phone
   FROM cards JOIN accounts USING (account_num) JOIN clients ON client_id = client),
 tx AS (
-  SELECT facts.*, terminal_city, holders.* EXCLUDE (card_num, phone), phone
+  SELECT facts.*, terminal_city, holders.* EXCLUDE (card_num)
   FROM facts JOIN holders USING (card_num) LEFT JOIN terminals ON terminal_id = terminal),
 listings AS (SELECT passport_num, min(entry_dt) AS listed_dt FROM blacklist GROUP BY ALL),
 -- Every dated transaction with the latest success before it and with itself and the three before it.
@@ -451,10 +451,8 @@ WHERE flagged_share > (SELECT 2.5 * quantile_cont(flagged_share, 0.75) - 1.5 * q
 RETRO_BLACKLIST_EVENTS_SQL = ONE_SHOT + """
 , pub AS (SELECT passport_num, entry_dt, min(strptime(file_token, '%d%m%Y')::DATE) AS published
           FROM sblack WHERE passport_num IS NOT NULL GROUP BY 1, 2),
-flagged AS (SELECT * FROM tx WHERE trans_date IS NOT NULL
-              AND (passport_valid_to IS NULL OR trans_date::DATE <= passport_valid_to)
-              AND EXISTS (SELECT 1 FROM blacklist b WHERE b.passport_num = tx.passport_num
-                          AND b.entry_dt <= tx.trans_date::DATE))
+flagged AS (SELECT * FROM tx JOIN listings USING (passport_num)
+            WHERE listed_dt <= trans_date::DATE AND coalesce(trans_date::DATE <= passport_valid_to, true))
 SELECT f.trans_id, f.trans_date AS event_dt, f.passport_num AS passport, min(p.published) AS first_listed
 FROM flagged f JOIN pub p ON p.passport_num = f.passport_num AND p.entry_dt <= f.trans_date::DATE
 GROUP BY 1, 2, 3 HAVING min(p.published) > f.trans_date::DATE
