@@ -41,7 +41,7 @@ def find_secrets(documents: DataFrame, reach: int = 200, id_col: str = "doc_id",
     """One row per document: counts and spans of what looks like a credential.
 
     ``reach`` is the largest gap, in code points, between parts that belong together;
-    they must also stand in one paragraph (no blank line between them).
+    they must also stand in one paragraph (no blank line between them) and not overlap.
 
     Returns the id, ``n_assign``, ``n_access``, ``n_hex``, ``n_linked`` (weak parts
     reported because another role is near), ``base_sha256`` of the first three kinds'
@@ -79,18 +79,33 @@ def find_secrets(documents: DataFrame, reach: int = 200, id_col: str = "doc_id",
     parts = parts.withColumn("scope", F.count(F.when(kind == BREAK, 1)).over(by_start))
 
     scope = Window.partitionBy("row", "scope")
-    before = scope.orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    after = scope.orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
-
-    def gap(these) -> F.Column:
-        """Distance to the nearest of ``these`` before or after; overlapping: below 0."""
-        return F.least(F.col("start") - F.max(F.when(these, F.col("end"))).over(before),
-                       F.min(F.when(these, F.col("start"))).over(after) - F.col("end"))
-
-    near = {role: F.coalesce(gap(kind.isin([k for k, x in enumerate(KINDS) if x[1] == role]))
-                             <= reach, F.lit(False)) for role in ROLES}
+    same = Window.partitionBy("row", "scope", "kind").orderBy("start")
+    parts = parts.select("*", F.lag("end").over(same).alias("earlier"), F.lead("start").over(same).alias("later"))
+
+    def ahead(*order) -> Window:
+        return scope.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    before, after = ahead("start", "kind"), ahead(F.desc("end"), F.desc("kind"))
+
+    def gap(k: int) -> F.Column:
+        """Distance to the nearest match of a kind that doesn't overlap this part.
+
+        Matches of one kind never overlap, so only the nearest on each side can reach into
+        this part; then the one beyond it counts.
+        """
+        last = F.max(F.when(kind == k, F.struct("end", "earlier"))).over(before)
+        following = F.min(F.when(kind == k, F.struct("start", "later"))).over(after)
+        return F.least(
+            F.col("start") - F.when(last["end"] <= F.col("start"), last["end"]).otherwise(last["earlier"]),
+            F.when(following["start"] >= F.col("end"), following["start"]).otherwise(following["later"]) - F.col("end"))
+
+    near = {role: F.coalesce(F.array_min(F.array(*(gap(k) for k, x in enumerate(KINDS) if x[1] == role))) <= reach,
+                             F.lit(False)) for role in ROLES}
+    base = kind < ALONE
+    covered = ((F.max(F.when(base, F.col("end"))).over(before) > F.col("start"))
+               | (F.min(F.when(base, F.col("start"))).over(ahead(F.desc("start"), F.desc("kind"))) < F.col("end")))
     parts = parts.select("*", *(near[r].alias(f"near_{r}") for r in ROLES),
-                         F.coalesce(gap(kind < ALONE) < 0, F.lit(False)).alias("covered"))
+                         F.coalesce(covered, F.lit(False)).alias("covered"))
     linked = ~F.col("covered") & (
         F.when(kind == 3, F.col("near_login") | F.col("near_endpoint"))
         .when(kind.isin(4, 5), F.col("near_secret")).otherwise(False))
