@@ -20,6 +20,7 @@ from cardsentry import schemas
 from cardsentry.functions.cleaning import token_date
 from cardsentry.operators import (activity, checks, fraud, graph, learning, quality, scoring,
                                   sketches, tuning)
+from cardsentry.operators import summaries as terminal_summaries
 from cardsentry.plans import costs, dimensions, hindsight, incremental, loads
 from cardsentry.plans.state import (SPAN_END, SPAN_START, WarehouseState,
                                     deduplicated_transactions, latest_terminals, one_shot_state)
@@ -351,6 +352,12 @@ def approx_heavy_cards(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_cards(_dedup(spark, folder))
 
 
+def terminal_week_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each terminal's last seven days, from daily summaries that are stored first."""
+    summaries = stored(terminal_summaries.daily_summaries(deduplicated_transactions(read_inputs(spark, folder))), "summaries")
+    return terminal_summaries.rolling_profiles(summaries)
+
+
 def sample_for_review(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """A reproducible sample: 1% of successes, 10% of the rest."""
     return sketches.sample_for_review(_dedup(spark, folder), seed)
