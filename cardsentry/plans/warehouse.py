@@ -34,7 +34,7 @@ RESET_TABLES = ("stg_transactions", "stg_terminals", "stg_passport_blacklist",
                 "rep_fraud", "meta_file_load", "fact_days")
 # Partitions of the transaction fact. Stored folders rely on the number of card parts.
 FACTS = "dwh_fact_transactions"
-CARD_PARTS = 8
+CARD_PARTS = 4
 FACT_LAYOUT = (T.StructType().add("trans_day", T.DateType()).add("card_part", T.IntegerType())
                .add("load", T.LongType()).add("attempt", T.StringType()))
 
