@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cardsentry import schemas
 from cardsentry.functions.cleaning import token_date
-from cardsentry.operators import (activity, checks, fraud, graph, learning, quality, scoring,
-                                  sketches, tuning)
+from cardsentry.operators import (activity, blocking, checks, fraud, graph, holders, learning,
+                                  proximity, quality, scoring, sequences, sketches, tuning)
 from cardsentry.operators import summaries as terminal_summaries
 from cardsentry.plans import costs, dimensions, hindsight, incremental, loads
 from cardsentry.plans.state import (SPAN_END, SPAN_START, WarehouseState,
@@ -329,6 +329,32 @@ def terminal_fraud_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.terminal_hotspots(_state(spark, folder).judged(untimed=True))
 
 
+def sequence_rules(spark: SparkSession, folder: str,
+                   rules: tuple[sequences.SequenceRule, ...] = sequences.DEFAULT_RULES) -> DataFrame:
+    """Transactions that complete a pattern over their card's sequence; rules are given as data."""
+    policy = sequences.halo_policy(rules)
+    return sequences.sequence_matches(_state(spark, folder).sequenced(policy), rules, policy)
+
+
+def blocking_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What each rule would have stopped, had it blocked the card for a day."""
+    raw = read_inputs(spark, folder)
+    return blocking.blocking_backtest(one_shot_state(raw).judged(), raw.cases)
+
+
+def fraud_proximity(spark: SparkSession, folder: str) -> DataFrame:
+    """How close every card, client and terminal is to cards with confirmed fraud."""
+    raw = read_inputs(spark, folder)
+    used = stored(one_shot_state(raw).enriched().select("trans_id", "card_num", "client_id", "terminal"), "used")
+    return proximity.fraud_proximity(used, raw.cases)
+
+
+def card_holder_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Who held each card when, with account, contract end, passport and phone."""
+    raw = read_inputs(spark, folder)
+    return holders.card_holder_history(raw.clients, raw.accounts, raw.cards)
+
+
 def hindsight_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events that exist, or are missing, only because today's data judge old transactions."""
     raw = read_inputs(spark, folder)

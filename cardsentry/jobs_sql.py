@@ -658,3 +658,80 @@ SELECT transaction_id, file_token, reasons FROM (
   FROM card_transactions)
 WHERE len(reasons) > 0
 """
+
+
+# ---- following up fraud ------------------------------------------------------------
+
+# Each row's letter tells its type and result; patterns are matched on the last six letters.
+SEQUENCE_RULES_SQL = ONE_SHOT + """
+, spelt AS (
+  SELECT card_num, trans_id, trans_date,
+         string_agg(CASE WHEN oper_result <> 'SUCCESS' THEN '-' WHEN oper_type = 'DEPOSIT' THEN 'D'
+                         WHEN oper_type = 'WITHDRAW' THEN 'W' ELSE '-' END, '') OVER six AS letters,
+         list({'id': trans_id, 'at': trans_date}) OVER six AS last
+  FROM (SELECT * REPLACE (coalesce(oper_result, '') AS oper_result) FROM tx WHERE trans_date IS NOT NULL)
+  WINDOW six AS (PARTITION BY card_num ORDER BY trans_date, trans_id ROWS 5 PRECEDING)),
+cash AS (SELECT *, length(regexp_extract(letters, 'DW{1,5}$')) AS n FROM spelt),
+guess AS (
+  SELECT *, lag(trans_id, 3) OVER (PARTITION BY card_num ORDER BY trans_date, trans_id) AS first_trans_id
+  FROM tx WHERE trans_date IS NOT NULL)
+SELECT 'cash_out' AS rule, trans_id, card_num, trans_date AS event_dt, last[-n].id AS first_trans_id, n AS chain_rows
+FROM cash WHERE n > 0 AND trans_date <= last[-n].at + INTERVAL 1 HOUR
+UNION ALL
+SELECT 'amount_guessing', trans_id, card_num, trans_date, first_trans_id, 4
+FROM guess WHERE trans_id IN (SELECT trans_id FROM chain_hits WHERE trans_date <= t3 + INTERVAL 20 MINUTE)
+"""
+
+BLOCKING_BACKTEST_SQL = ONE_SHOT.replace("WITH", "WITH RECURSIVE", 1) + """
+, names AS (SELECT unnest(['passport', 'contract', 'city_hop', 'amount_guessing', 'any']) AS rule),
+flagged AS MATERIALIZED (
+  SELECT DISTINCT unnest(['any', CASE WHEN event_type LIKE '%паспорту' THEN 'passport'
+                                      WHEN event_type LIKE '%договоре' THEN 'contract'
+                                      WHEN event_type LIKE '%часа' THEN 'city_hop' ELSE 'amount_guessing' END]) AS rule,
+         card_num, {'at': event_dt, 'id': trans_id} AS row
+  FROM all_events),
+starts AS (
+  SELECT rule, card_num, min(row) AS row FROM flagged GROUP BY ALL
+  UNION ALL
+  SELECT s.rule, s.card_num, min(f.row) FROM starts s JOIN flagged f USING (rule, card_num)
+  WHERE f.row.at > s.row.at + INTERVAL 24 HOUR GROUP BY ALL),
+cased AS (SELECT trans_id, card_num, trans_date, amt, oper_result,
+                 trans_id IN (SELECT transaction_id FROM fraud_cases WHERE is_fraud = 1) AS bad
+          FROM tx WHERE trans_date IS NOT NULL),
+stopped AS (
+  SELECT DISTINCT s.rule, c.* FROM cased c JOIN starts s USING (card_num)
+  WHERE s.row < {'at': trans_date, 'id': trans_id} AND trans_date <= s.row.at + INTERVAL 24 HOUR)
+SELECT rule, (SELECT count(*) FROM starts s WHERE s.rule = names.rule) AS blocks, count(trans_id) AS blocked_tx,
+       coalesce(sum(amt) FILTER (WHERE oper_result = 'SUCCESS'), 0)::DECIMAL(28,2) AS blocked_amount,
+       count(*) FILTER (WHERE bad) AS prevented_fraud,
+       (SELECT count(*) FROM cased WHERE bad) - count(*) FILTER (WHERE bad) AS missed_fraud
+FROM names LEFT JOIN stopped USING (rule) GROUP BY rule
+"""
+
+
+def _dated(table: str, key: str) -> str:
+    return f"""SELECT DISTINCT {key} AS key, coalesce(update_dt, create_dt, DATE '0001-01-01') AS since,
+                      * EXCLUDE ({key}, create_dt, update_dt) FROM {table}"""
+
+
+# A card's values can only change on days when one of its cards', accounts' or clients' rows does.
+CARD_HOLDER_HISTORY_SQL = f"""
+WITH c AS ({_dated('src_cards', 'card_num')}), a AS ({_dated('src_accounts', 'account')}),
+p AS ({_dated('src_clients', 'client_id')}),
+days AS (
+  SELECT key AS card_num, since AS day FROM c
+  UNION SELECT c.key, a.since FROM c JOIN a ON a.key = c.account
+  UNION SELECT c.key, p.since FROM c JOIN a ON a.key = c.account JOIN p ON p.key = a.client),
+told AS (
+  SELECT d.card_num, d.day, {{'account_num': c.account, 'contract_end': a.valid_to, 'client_id': a.client,
+         'passport_num': p.passport_num, 'passport_valid_to': p.passport_valid_to, 'phone': p.phone}} AS v
+  FROM days d ASOF JOIN c ON c.key = d.card_num AND d.day >= c.since
+  ASOF LEFT JOIN a ON a.key = c.account AND d.day >= a.since
+  ASOF LEFT JOIN p ON p.key = a.client AND d.day >= p.since),
+runs AS (
+  SELECT * FROM told WINDOW w AS (PARTITION BY card_num ORDER BY day)
+  QUALIFY row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w)
+SELECT card_num, nullif(day, DATE '0001-01-01') AS valid_from,
+       (lead(day) OVER (PARTITION BY card_num ORDER BY day) - INTERVAL 1 DAY)::DATE AS valid_to, v.*
+FROM runs
+"""

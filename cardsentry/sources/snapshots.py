@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsentry.schemas import SEED_MARK
@@ -103,3 +103,17 @@ def effective_on(versions: DataFrame, source: str, day: dt.date) -> DataFrame:
     for old, new in renames.items():
         rows = rows.withColumnRenamed(old, new)
     return rows
+
+
+def version_intervals(versions: DataFrame, source: str) -> DataFrame:
+    """Every row version with the days on which :func:`source_snapshot` returns it.
+
+    ``key`` is the source's key. ``since`` is the version's first day, NULL for an undated
+    one, which was always there; ``until`` is the day on which the next one replaces it.
+    """
+    key, columns, _ = SOURCE_LAYOUT[source]
+    payload = [c for c in columns if c != key]
+    dated = (versions.groupBy(F.col(key).alias("key"), _changed(versions).alias("since"))
+             .agg(F.max(F.struct(*payload)).alias("v")))
+    following = F.lead("since").over(Window.partitionBy("key").orderBy(F.asc_nulls_first("since")))
+    return dated.select("key", "since", following.alias("until"), "v.*")

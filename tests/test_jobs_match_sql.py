@@ -43,6 +43,9 @@ CASES = {
     "retro_blacklist_events": jobs_sql.RETRO_BLACKLIST_EVENTS_SQL,
     "chain_length_sensitivity": jobs_sql.CHAIN_LENGTH_SENSITIVITY_SQL,
     "terminal_fraud_hotspots": jobs_sql.TERMINAL_FRAUD_HOTSPOTS_SQL,
+    "sequence_rules": jobs_sql.SEQUENCE_RULES_SQL,
+    "blocking_backtest": jobs_sql.BLOCKING_BACKTEST_SQL,
+    "card_holder_history": jobs_sql.CARD_HOLDER_HISTORY_SQL,
     "rule_precision_from_cases": jobs_sql.RULE_PRECISION_FROM_CASES_SQL,
     "fraud_report_append": jobs_sql.FRAUD_REPORT_APPEND_SQL,
     "fraud_report_incremental": jobs_sql.FRAUD_REPORT_INCREMENTAL_SQL,
