@@ -31,19 +31,23 @@ def _lines(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _halves(line: Column, words: Column) -> Column:
     """Hashes of a line's first and last words, just under half of them each.
 
-    Lines of n and n + 1 words agree in one of the two halvings, whichever n is.
+    Lines of n and n + 1 words agree in one of the two halvings, whichever n is. Lines have at
+    least three words; a halving that leaves no word would join all of those with three.
     """
-    sizes = F.array_distinct(F.array(F.floor(words / 2), F.floor((words + 1) / 2)))
+    sizes = F.array_distinct(F.array(F.greatest(F.floor(words / 2), F.lit(2)), F.floor((words + 1) / 2)))
     return F.flatten(F.transform(sizes, lambda h: F.array(*(
         F.xxhash64(F.lit(side), h, F.call_function("substring_index", line, F.lit(" "), (side * (h - 1)).cast("int")))
         for side in (1, -1)))))
 
 
 def _suspects(distinct: DataFrame) -> DataFrame:
-    """Lines that share a half with another line."""
-    met = (distinct.select("first", F.explode("halves").alias("half"))
-           .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("half"))))
-    return met.where("n > 1").select("first").distinct()
+    """Lines that share a half with another line.
+
+    Halves are counted before they are shuffled, so one that many lines share is no burden.
+    """
+    met = distinct.select("first", F.explode("halves").alias("half"))
+    shared = stored(met.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half"), "shared")
+    return met.join(small(shared, shared.count()), "half", "left_semi").select("first").distinct()
 
 
 def _without(words: Column, at: Column) -> Column:
