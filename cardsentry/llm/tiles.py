@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.sizes import small
 from cardsentry.operators.graph import connected_components
+from cardsentry.session import stored
 
 
 def groups(linked: np.ndarray) -> np.ndarray:
@@ -37,8 +38,11 @@ def compare_tiles(items: DataFrame, link: Callable[[pa.Table], np.ndarray], tile
     ``link`` gives the boolean matrix of which of a table's items are linked. ``links``
     counts linked items with their copies; ``other`` is an item of the same group.
     """
-    cells = items.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / tile_items).cast("int").alias("tiles"))
-    dealt = (items.join(cells, "cell")
+    # Only cells of several tiles are looked up, so a large cell's items spread before they move.
+    large = stored(items.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / tile_items).cast("int").alias("tiles"))
+                   .where("tiles > 1"), "large-cells")
+    dealt = (items.join(small(large, large.count()), "cell", "left")
+             .withColumn("tiles", F.coalesce("tiles", F.lit(1)))
              .withColumn("tile", F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .withColumn("low", F.least("tile", "with")).withColumn("high", F.greatest("tile", "with"))
