@@ -21,7 +21,7 @@ from cardsentry.functions.cleaning import token_date
 from cardsentry.operators import (activity, blocking, checks, fraud, graph, holders, learning,
                                   proximity, quality, scoring, sequences, sketches, tuning)
 from cardsentry.operators import summaries as terminal_summaries
-from cardsentry.plans import costs, dimensions, hindsight, incremental, loads
+from cardsentry.plans import costs, dimensions, hindsight, incremental, loads, reconcile
 from cardsentry.plans.state import (SPAN_END, SPAN_START, WarehouseState,
                                     deduplicated_transactions, latest_terminals, one_shot_state)
 from cardsentry.plans.warehouse import Warehouse
@@ -502,26 +502,27 @@ def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged lines of loaded days that the fact load dropped, and why.
+    """Staged lines of loaded days that the fact load dropped, and why."""
+    wh, _ = caught_up(spark, folder)
+    return (reconcile.with_references(wh, scan_transactions(spark, folder)).where(F.col("reason").isNotNull())
+            .select("trans_id", "file_token", "card_num", "terminal", "reason"))
 
-    Dimensions never lose keys and keep each key's first load time, so a card or
-    terminal was known to a day's load exactly when its ``create_dt`` is not after
-    that load's time. One join per dimension replaces a loop over days.
-    """
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every delivered transaction line, in lines and money per file."""
     wh, _ = caught_up(spark, folder)
-    ledger = wh.ledger().select("file_token", F.col("processed_dt").alias("_load_ts"))
-    staged = scans.scan_transactions(read_inputs(spark, folder).transactions).join(
-        ledger, "file_token")
-    cards = wh.read("dwh_dim_cards").select("card_num", F.col("create_dt").alias("_card_since"))
-    terms = wh.read("dwh_dim_terminals").select(F.col("terminal_id").alias("terminal"),
-                                                F.col("create_dt").alias("_term_since"))
-    rows = staged.join(cards, "card_num", "left").join(terms, "terminal", "left")
-    card_ok = F.coalesce(F.col("_card_since") <= F.col("_load_ts"), F.lit(False))
-    term_ok = F.coalesce(F.col("_term_since") <= F.col("_load_ts"), F.lit(False))
-    reason = (F.when(~card_ok & ~term_ok, F.lit("unknown_card_and_terminal"))
-              .when(~card_ok, F.lit("unknown_card")).when(~term_ok, F.lit("unknown_terminal")))
-    return (rows.select("trans_id", "file_token", "card_num", "terminal", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return reconcile.reconcile(wh, scan_transactions(spark, folder))
+
+
+def recover_missed_transactions(spark: SparkSession, folder: str,
+                                report_dt: dt.datetime = dt.datetime(2024, 3, 17)) -> DataFrame:
+    """Fraud events found by storing what the catch-up dropped or never loaded.
+
+    Runs on a branch, so the caught-up warehouse stays as it is for other jobs.
+    """
+    base, _ = caught_up(spark, folder)
+    wh = base.branch(scratch_path(spark, "warehouse-recovered"))
+    return loads.DailyLoader(wh, read_inputs(spark, folder)).recover_missed(report_dt)
 
 
 def load_cost_by_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -735,3 +735,30 @@ SELECT card_num, nullif(day, DATE '0001-01-01') AS valid_from,
        (lead(day) OVER (PARTITION BY card_num ORDER BY day) - INTERVAL 1 DAY)::DATE AS valid_to, v.*
 FROM runs
 """
+
+# Lines meet the fact in the order of their days; the first known one of an id is stored.
+LOAD_RECONCILIATION_SQL = f"""
+WITH loaded AS (SELECT file_token, batch_date FROM ({COMPLETE_BATCHES_SQL})),
+cards AS ({_snapshot('src_cards', 'card_num', '2024-03-15')}),
+terminals AS (SELECT terminal_id, min(batch_date) AS since
+              FROM ({SCAN_TERMINALS_SQL}) JOIN loaded USING (file_token) GROUP BY terminal_id),
+lines AS (
+  SELECT l.*, batch_date, CASE
+           WHEN batch_date IS NULL THEN 'not_loaded'
+           WHEN trans_id IS NULL THEN 'no_id'
+           WHEN cards.card_num IS NULL OR since IS NULL OR since > batch_date THEN 'unknown_reference' END AS settled
+  FROM ({SCAN_TRANSACTIONS_SQL}) l LEFT JOIN loaded USING (file_token)
+  LEFT JOIN cards ON cards.card_num = l.card_num LEFT JOIN terminals ON terminal_id = terminal),
+known AS (
+  SELECT file_token, amt, row_number() OVER deliveries AS place,
+         row(trans_date, l.card_num, oper_type, amt, oper_result, terminal) AS said, first_value(said) OVER deliveries AS kept
+  FROM lines l WHERE settled IS NULL
+  WINDOW deliveries AS (PARTITION BY trans_id ORDER BY batch_date, trans_date NULLS LAST, card_num NULLS LAST,
+                        oper_type NULLS LAST, amt NULLS LAST, oper_result NULLS LAST, terminal NULLS LAST))
+SELECT file_token, outcome, count(*) AS lines, coalesce(sum(amt), 0)::DECIMAL(28,2) AS amount
+FROM (SELECT file_token, amt, settled AS outcome FROM lines WHERE settled IS NOT NULL
+      UNION ALL
+      SELECT file_token, amt, CASE WHEN place = 1 THEN 'stored' WHEN said IS NOT DISTINCT FROM kept THEN 'repeat'
+                                   ELSE 'conflict' END FROM known)
+GROUP BY ALL
+"""

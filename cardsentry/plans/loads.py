@@ -33,7 +33,7 @@ from cardsentry.operators.checks import (LoadError, check_references, check_uniq
                                          column_violations, require_none)
 from cardsentry.operators.merge import append_unseen, first_per_key, scd1_merge
 from cardsentry.plans import incremental
-from cardsentry.plans.state import FACT_ORDER, WarehouseState
+from cardsentry.plans.state import FACT_ORDER, WarehouseState, first_delivery, known_lines
 from cardsentry.plans.warehouse import FACTS, Warehouse
 from cardsentry.session import stored
 from cardsentry.sources import deliveries, scans
@@ -238,7 +238,10 @@ class DailyLoader:
         meets = reduce(Column.__or__, ((F.col("last_id") >= r.low) & (F.col("first_id") <= r.high) for r in ranges), F.lit(False))
         days = [r[0] for r in self.wh.read_scratch("fact_days", FACT_DAYS).where(meets).select("trans_day").distinct().collect()]
         again = self.wh.facts(incremental.on_days(days)).select("trans_id").join(staged.select("trans_id"), "trans_id", "left_semi")
-        written[FACTS] = self.wh.write(FACTS, append_unseen(again, first, ["trans_id"]), load_id)
+        self._store_facts(append_unseen(again, first, ["trans_id"]), load_id, written)
+
+    def _store_facts(self, facts: DataFrame, load_id: int, written: dict[str, str]) -> None:
+        written[FACTS] = self.wh.write(FACTS, facts, load_id)
         self.wh.write_scratch("fact_days", self.wh.read_path(FACTS, written[FACTS]).groupBy(
             F.to_date("trans_date").alias("trans_day"), "terminal").agg(
             F.min("trans_id").alias("first_id"), F.max("trans_id").alias("last_id")), load_id, written)
@@ -269,11 +272,14 @@ class DailyLoader:
                 lambda where: self.wh.facts(where, also=written[FACTS]), self.wh.read_scratch("fact_days", FACT_DAYS),
                 new_facts, now("dwh_fact_passport_blacklist"), load_ts, self._card_profiles(state, load_id, written),
                 self.skew, lambda name, df: self.wh.write_scratch(name, df, load_id, written))
+        self._store_events(events, load_ts, load_id, written)
+
+    def _store_events(self, events: DataFrame, load_ts: dt.datetime, load_id: int, written: dict[str, str]) -> None:
         report = self.wh.read("rep_fraud")
         written["rep_fraud"] = self.wh.write(
             "rep_fraud", fraud.append_events(report, events, load_ts), load_id)
         # Checked on the written rows, which stay unpublished if the check fails.
-        require_none(now("rep_fraud").where(F.col("passport").isNull()),
+        require_none(self._current("rep_fraud", written).where(F.col("passport").isNull()),
                      "event without a passport")
 
     def _marks(self, marks: dict[str, dt.datetime], load_ts: dt.datetime, load_id: int,
@@ -300,6 +306,27 @@ class DailyLoader:
         self._append_blacklist(load_id, written)
         self.wh.commit(load_id, "blacklist", written, file_token=token)
 
+    def recover_missed(self, report_ts: dt.datetime) -> DataFrame:
+        """Store the transactions that no load stored though their card and terminal are known by now.
+
+        A load drops lines that name an unknown card or terminal and never looks at them again,
+        and files of incomplete days are not loaded at all. This reads every file's lines; of an
+        id delivered more than once the earliest day's line counts. Then all rules judge all
+        stored transactions, since a recovered one may also turn its card's next one into an
+        event. Returns the events that the report lacked. Everything is published at once, and
+        a second run adds nothing.
+        """
+        load_id = self.wh.next_load_id()
+        written: dict[str, str] = {}
+        dims = [self.wh.read(f"dwh_dim_{name}") for name in ("clients", "accounts", "cards", "terminals")]
+        lines = self._scanned["transactions"].where(F.col("trans_id").isNotNull())
+        missed = append_unseen(self.wh.facts(), known_lines(lines, *dims[2:]), ["trans_id"])
+        self._store_facts(first_delivery(missed), load_id, written)
+        state = WarehouseState(*dims, self.wh.read("dwh_fact_passport_blacklist"), self.wh.facts(also=written[FACTS]))
+        self._store_events(state.events(policy=self.skew), report_ts, load_id, written)
+        self.wh.commit(load_id, "recovery", written, processed_dt=report_ts)
+        return self.wh.read_path("rep_fraud", written["rep_fraud"])
+
     # ---- the day --------------------------------------------------------------------
     def load_day(self, token: str, load_ts: dt.datetime | None = None,
                  source_day: dt.date | None = None,

@@ -153,11 +153,13 @@ class Warehouse:
         history = self._since_reset(table)
         return history[-1].written[table] if history else None
 
-    def facts(self, where: Column | None = None, also: str | None = None) -> DataFrame:
+    def facts(self, where: Column | None = None, also: str | None = None,
+              keep: tuple[str, ...] = ()) -> DataFrame:
         """Stored transactions of the partitions that ``where`` selects.
 
         It is a condition on ``trans_day`` and ``card_part``, which Spark applies to folders
-        before it reads any file. ``also`` is a folder that no commit names yet.
+        before it reads any file. ``also`` is a folder that no commit names yet. ``keep``
+        names columns of the layout to return too, such as ``load``.
         """
         folders = [c.written[FACTS] for c in self._since_reset(FACTS)] + ([also] if also else [])
         schema = schemas.TABLES[FACTS]
@@ -168,9 +170,11 @@ class Warehouse:
         for base, some in bases.items():
             rows = (self.spark.read.schema(T.StructType([*schema.fields, *FACT_LAYOUT.fields]))
                     .option("basePath", base).parquet(*some))
-            rows = (rows if where is None else rows.where(where)).select(schema.fieldNames())
+            rows = (rows if where is None else rows.where(where)).select(*schema.fieldNames(), *keep)
             found = rows if found is None else found.unionByName(rows)
-        return self.empty(FACTS) if found is None else found
+        if found is None:
+            return self.spark.createDataFrame([], T.StructType([*schema.fields, *(FACT_LAYOUT[c] for c in keep)]))
+        return found
 
     def read_scratch(self, name: str, schema: str) -> DataFrame:
         """All that committed loads since the last reset stored under ``name``."""
