@@ -85,10 +85,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
     anchors = (prefixes.join(used, "word", "left").groupBy("item", "begin")
                .agg(F.min(F.struct(F.coalesce("used", F.lit(0)).alias("used"), "at", "word")).alias("rarest"))
                .where("rarest.used > 0").select("item", "rarest.at", "rarest.word").distinct())
-    aligned = (places.join(anchors, "word")
-               .select("key", "item", (F.col("place") - F.col("at")).alias("begin")).distinct())
+    # A document carries an item's words once, however often the item may begin in it.
+    aligned = (places.join(anchors, "word").groupBy("key", "item")
+               .agg(F.collect_set(F.col("place") - F.col("at")).alias("begins")))
     candidates = (aligned.join(items, "item").groupBy("key")
-                  .agg(F.collect_list(F.struct("begin", "id", "n", "words")).alias("tries")))
+                  .agg(F.collect_list(F.struct("begins", "id", "n", "words")).alias("tries")))
     candidates = stored(candidates, "alignments")
 
     rows = (documents.select(F.xxhash64(id_col).alias("_key"), F.col(id_col).alias("_id"),
@@ -98,10 +99,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
 
     def occurring(t: Column) -> Column:
         """Places in the document where a whole window of the aligned item stands."""
-        begins = F.transform(F.sequence(F.lit(0), F.size(t["words"]) - t["n"]), lambda s: t["begin"] + s)
-        return F.filter(begins, lambda p: (p >= 0) & (
-            F.slice("_words", F.greatest(p, F.lit(0)) + 1, t["n"])
-            == F.slice(t["words"], p - t["begin"] + 1, t["n"])))
+        windows = F.sequence(F.lit(0), F.size(t["words"]) - t["n"])
+        return F.flatten(F.transform(t["begins"], lambda b: F.filter(
+            F.transform(windows, lambda s: b + s), lambda p: (p >= 0) & (
+                F.slice("_words", F.greatest(p, F.lit(0)) + 1, t["n"]) == F.slice(t["words"], p - b + 1, t["n"])))))
 
     found = F.filter(F.transform("tries", lambda t: F.struct(
         t["id"].alias("id"), t["n"].alias("n"), occurring(t).alias("places"))),

@@ -51,3 +51,10 @@ def test_empty_tables_and_shared_ids(spark, documents):
     assert sorted(r["n_hit"] for r in find_contamination(docs, bench, keep=("text", "lang")).collect()) == [0, 3, 3]
     assert find_contamination(docs, bench.limit(0)).where("contaminated").count() == 0
     assert find_contamination(docs.limit(0), bench).count() == 0
+
+
+def test_a_long_text_full_of_one_short_item(spark, documents):
+    bench = spark.createDataFrame([(1, "spam"), (2, "spam " * 12), (3, "other words")], "item_id long, text string")
+    docs = documents(["spam " * 20000, "spam ham"])
+    got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["n_items"]) for r in find_contamination(docs, bench).collect()}
+    assert got == {0: (20000, 20000, 2), 1: (2, 1, 1)}
