@@ -116,6 +116,59 @@ def test_catch_up_then_rerun_changes_nothing(spark, inputs):
     assert second.stored_cards == held.select("card_num").distinct().count()
 
 
+def with_later_days(spark, raw):
+    """Two more days: a terminal moves, an older transaction arrives late and completes a city
+    hop, a new terminal appears, and the passport is listed from an earlier day. All made up."""
+    tx = spark.createDataFrame([
+        ("8", "2024-03-02 09:30:00", "20,00", "C1", "PAYMENT", "SUCCESS", "T2", "03032024"),
+        ("9", "2024-03-03 09:00:00", "90,00", "C1", "PAYMENT", "SUCCESS", "T3", "03032024"),
+        ("9", "2024-03-03 09:00:00", "91,00", "C1", "PAYMENT", "SUCCESS", "T1", "04032024"),
+        ("10", "2024-03-04 09:00:00", "15,00", "C1", "PAYMENT", "SUCCESS", "T3", "04032024")], TX)
+    terms = spark.createDataFrame([
+        ("T1", "POS", "Gamma", "addr 1", "03032024"), ("T2", "ATM", "Beta", "addr 2", "03032024"),
+        ("T1", "POS", "Gamma", "addr 5", "04032024"), ("T3", "ATM", "Beta", "addr 3", "04032024")], raw.terminals.schema)
+    black = spark.createDataFrame([(D(2024, 1, 5), "P1", "04032024")], raw.blacklist.schema)
+    landing = spark.createDataFrame([
+        (f"{kind}_{token}", 10, dt.datetime(2024, 3, 5)) for kind, token in (
+            (kind, f"{day}032024.{ext}") for day in ("03", "04")
+            for kind, ext in (("transactions", "txt"), ("terminals", "xlsx"), ("passport_blacklist", "xlsx")))],
+        raw.landing.schema)
+    return replace(raw, transactions=raw.transactions.unionByName(tx), terminals=raw.terminals.unionByName(terms),
+                   blacklist=raw.blacklist.unionByName(black), landing=raw.landing.unionByName(landing))
+
+
+def test_many_days_load_together_like_one_by_one(spark, inputs, monkeypatch):
+    raw, source_day = with_later_days(spark, inputs), D(2024, 3, 4)
+    tokens = ["01032024", "02032024", "03032024", "04032024"]
+    single = new_warehouse(spark)
+    loader = loads.DailyLoader(single, raw)
+    for token in tokens:
+        loader.load_day(token, source_day=source_day)
+
+    alone, load_day = [], loads.DailyLoader.load_day
+    monkeypatch.setattr(loads.DailyLoader, "load_day",
+                        lambda self, token, **kw: alone.append(token) or load_day(self, token, **kw))
+    together = new_warehouse(spark)
+    run = loads.catch_up(loads.DailyLoader(together, raw), raw.landing, source_day=source_day)
+    assert run.loaded == tokens and alone == tokens[:1]   # only the first day finds source changes
+    assert snapshot(together) == snapshot(single)
+    assert rows_of_spark(costs.load_costs(together)) == rows_of_spark(costs.load_costs(single))
+    # The state before any of the days can still be gone back to.
+    before = [wh.branch(tempfile.mkdtemp() + "/wh", before_token=tokens[3]) for wh in (together, single)]
+    assert snapshot(before[0]) == snapshot(before[1])
+
+
+def test_a_failing_day_among_many_keeps_those_before(spark, inputs):
+    raw = with_later_days(spark, inputs)
+    # A workbook that names a terminal twice, made up for this test.
+    twice = raw.terminals.where("file_token = '03032024'")
+    wh = new_warehouse(spark)
+    run = loads.catch_up(loads.DailyLoader(wh, replace(raw, terminals=raw.terminals.unionByName(twice))),
+                         raw.landing, source_day=D(2024, 3, 4))
+    assert run.loaded == ["01032024", "02032024"] and run.failed == "03032024"
+    assert Warehouse(spark, wh.root).loaded_tokens() == {"01032024", "02032024"}
+
+
 @pytest.mark.parametrize("step", ["stage", "merge", "facts", "report", "marks"])
 def test_interrupted_day_is_invisible_and_retried(spark, inputs, step):
     whole = new_warehouse(spark)
