@@ -54,6 +54,12 @@ def test_scd1_applying_a_batch_twice_changes_nothing(spark, rows):
     assert {r.status for r in outcomes.collect()} == {"untouched"}
 
 
+def test_first_per_key_sorts_no_rows_before_the_shuffle(spark):
+    rows = spark.range(10).selectExpr("cast(id as string) as trans_id", "id as amt")
+    plan = first_per_key(rows, "trans_id", ["amt"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "WindowGroupLimit" not in plan
+
+
 def test_append_unseen_and_first_per_key(spark):
     stored = spark.createDataFrame([("1", 10)], "trans_id string, amt int")
     rows = spark.createDataFrame([("1", 99), ("2", 5), ("2", 3), (None, 1)],
