@@ -108,11 +108,11 @@ def sequence_matches(enriched: DataFrame, rules: tuple[SequenceRule, ...] = DEFA
     """
     rows = enriched.where(F.col("trans_date").isNotNull()).select(
         "card_num", "trans_date", "trans_id", "amt", "oper_type", "oper_result",
-        *(c for c in enriched.columns if c == "seq_seconds"))
-    w = Window.partitionBy("card_num", "seq_bucket").orderBy("trans_date", "trans_id")
+        *(c for c in enriched.columns if c in fraud.SEQUENCE_COLUMNS))
+    w = fraud.sequence_window()
     before = w.rowsBetween(Window.unboundedPreceding, 0)
     last = F.lag("amt").over(w)
-    rows = (fraud.with_sequence_buckets(rows, policy or halo_policy(rules))
+    rows = (fraud.sequenced(rows, policy or halo_policy(rules))
             .withColumn("no", F.row_number().over(w))
             .withColumn("me", F.struct("no", F.col("trans_date").alias("at"), F.col("trans_id").alias("id")))
             .withColumn("falls", F.coalesce(F.col("amt") < last, F.lit(False)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.operators import fraud
@@ -21,12 +21,12 @@ def chain_length_events(enriched: DataFrame, lengths: tuple[int, ...] = (2, 3, 4
     """
     rows = (enriched.where(F.col("trans_date").isNotNull())
             .select("card_num", "trans_date", "trans_id", "amt", "oper_result",
-                    *(c for c in enriched.columns if c == "seq_seconds")))
-    w = Window.partitionBy("card_num", "seq_bucket").orderBy("trans_date", "trans_id")
+                    *(c for c in enriched.columns if c in fraud.SEQUENCE_COLUMNS)))
+    w = fraud.sequence_window()
     before = [F.struct("oper_result", "amt", "trans_date")] + [
         F.lag(F.struct("oper_result", "amt", "trans_date"), k).over(w)
         for k in range(1, max(lengths) + 1)]
-    runs = (fraud.with_sequence_buckets(rows, policy)
+    runs = (fraud.sequenced(rows, policy)
             .select("seq_halo", *(c.alias(f"r{k}") for k, c in enumerate(before)))
             .where(~F.col("seq_halo") & (F.col("r0.oper_result") == SUCCESS)))
 

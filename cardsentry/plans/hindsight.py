@@ -89,13 +89,14 @@ def hindsight_events(inputs: RawInputs, state: WarehouseState,
     facts = stored(state.facts.where(F.col("trans_date").isNotNull())
                    .join(profiles.select("card_num"), "card_num", "left_semi"), "judged-facts")
     widths = fraud.bucket_widths(facts, policy)
-    now = fraud.enrich(facts, profiles.join(widths, "card_num", "left"), state.terminals)
+    facts = fraud.sequenced(facts, policy, widths)
+    now = fraud.enrich(facts, fraud.per_slot(profiles, widths), state.terminals)
 
     day = F.to_date("trans_date")
     held = (day >= F.col("since")) & (day < F.col("until"))
-    then = (facts.join(card_history(inputs, state.blacklist), "card_num").where(held).drop("since", "until")
-            .join(terminal_ranges(scan_terminals(inputs.terminals)), "terminal").where(held)
-            .drop("since", "until").join(widths, "card_num", "left"))
+    then = (facts.join(terminal_ranges(scan_terminals(inputs.terminals)), "terminal").where(held).drop("since", "until")
+            .join(fraud.per_slot(card_history(inputs, state.blacklist), widths), ["card_num", "seq_slot"]).where(held)
+            .drop("since", "until"))
 
     def events(rows: DataFrame, side: str) -> DataFrame:
         return (fraud.judge(rows, policy)
