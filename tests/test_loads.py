@@ -158,6 +158,26 @@ def test_many_days_load_together_like_one_by_one(spark, inputs, monkeypatch):
     assert snapshot(before[0]) == snapshot(before[1])
 
 
+def test_days_loaded_together_judge_again_only_what_new_rows_reach(spark, inputs, monkeypatch):
+    raw, source_day = with_later_days(spark, inputs), D(2024, 3, 4)
+    wh = new_warehouse(spark)
+    loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=source_day)
+    again = {}
+    for day in wh.day_loads()[1:]:
+        ids = [{r.trans_id for r in spark.read.parquet(day.written[name]).collect()} if name in day.written else set()
+               for name in ("judged_rows", "dwh_fact_transactions")]
+        assert not ids[0] & ids[1]   # a load's own rows are not stored a second time
+        again[day.file_token] = ids[0]
+    assert again["02032024"] == set() and "7" in again["03032024"]   # 8 arrives late, after 7
+
+    report, alone, load_day = rows_of_spark(wh.read("rep_fraud")), [], loads.DailyLoader.load_day
+    monkeypatch.setattr(loads.DailyLoader, "load_day",
+                        lambda self, token, **kw: alone.append(token) or load_day(self, token, **kw))
+    wh.reset()
+    loads.catch_up(loads.DailyLoader(wh, raw), raw.landing, source_day=source_day)
+    assert alone == [] and rows_of_spark(wh.read("rep_fraud")) == report   # unchanged sources: no day loads alone
+
+
 def test_a_failing_day_among_many_keeps_those_before(spark, inputs):
     raw = with_later_days(spark, inputs)
     # A workbook that names a terminal twice, made up for this test.
